@@ -12,13 +12,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Marker hashed in place of a NULL key part, so that NULL and '' differ.
-_NULL_MARK = "_dbt_utils_surrogate_key_null_"
+_NULL_MARK = "__null_key_part__"
 
 
 def col_(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_ws(c) -> Column:
+    """Remove leading and trailing white space (spaces, tabs, line breaks).
+
+    ``trim`` removes only the space character, and raw city names also end in
+    tabs.
+    """
+    return F.regexp_replace(col_(c), r"^\s+|\s+$", "")
+
+
 def title_case(c) -> Column:
     """Trim, lower-case, then upper-case every letter that starts the text or
     follows a character that is neither a letter nor a digit.
@@ -26,7 +35,7 @@ def title_case(c) -> Column:
     ``initcap`` only capitalises after white space, so 'mogi-guacu' would stay
     'Mogi-guacu'; this keeps 'Mogi-Guacu' and 'Name / Xx'.
     """
-    chars = F.split(F.lower(F.trim(col_(c))), "")
+    chars = F.split(F.lower(strip_ws(c)), "")
     return F.array_join(
         F.transform(
             chars,

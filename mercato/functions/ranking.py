@@ -25,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.session import checkpointed
+
 DEFAULT_ROWS_PER_RANGE = 2_000_000
 SAMPLES_PER_RANGE = 40
 
@@ -111,11 +113,15 @@ def global_rank(
     """Add a 1-based ``row_number`` over the total order ``keys``.
 
     Optionally adds the row count of the whole input (``total_col``) and the
-    running sum of ``running_sum`` up to and including the row, in that order.
+    running sum of ``running_sum`` up to and including the row, in that order,
+    with the sum over all rows in ``<running_sum_col>_total``.
     """
     key_exprs = _ascending_exprs(df, keys)
     key_names = [f"_rk{i}" for i in range(len(keys))]
-    keyed = df.select("*", *key_exprs)
+    # The input is read four times (count, sample, range sums, ranking); a
+    # reliable checkpoint computes it once and cuts the lineage, so a lost
+    # executor re-reads stored files instead of recomputing the upstream plan.
+    keyed = checkpointed(df.select("*", *key_exprs))
     n_rows = keyed.count()
     n_ranges = max(1, math.ceil(n_rows / max(1, rows_per_range)))
     bounds = _range_boundaries(keyed, key_names, n_rows, n_ranges, seed)
@@ -133,7 +139,10 @@ def global_rank(
         F.coalesce(F.sum("_range_rows").over(before), F.lit(0)).alias("_row_offset"),
         F.sum("_range_rows").over(everything).alias("_all_rows"),
         *(
-            [F.sum("_range_sum").over(before).alias("_sum_offset")]
+            [
+                F.sum("_range_sum").over(before).alias("_sum_offset"),
+                F.sum("_range_sum").over(everything).alias("_all_sum"),
+            ]
             if running_sum is not None
             else []
         ),
@@ -150,9 +159,9 @@ def global_rank(
         local = F.sum(running_sum).over(run)
         out = out.withColumn(
             running_sum_col, F.when(sum_offset.isNull(), local).otherwise(sum_offset + local)
-        )
+        ).withColumn(running_sum_col + "_total", F.col("_all_sum"))
     drop = key_names + ["_range", "_row_offset", "_all_rows"] + (
-        ["_sum_offset"] if running_sum is not None else []
+        ["_sum_offset", "_all_sum"] if running_sum is not None else []
     )
     return out.drop(*drop)
 
@@ -186,3 +195,52 @@ def with_ntile(
     return ranked.withColumn(out_col, exact_ntile("_nt_rank", "_nt_total", buckets)).drop(
         "_nt_rank", "_nt_total"
     )
+
+
+def rank_within(
+    df: DataFrame,
+    group_col: str,
+    keys: list[SortKey],
+    rank_col: str,
+    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+) -> DataFrame:
+    """1-based ``row_number`` within each ``group_col`` value over ``keys``.
+
+    A plain window partitioned by the group puts a whole group (a month of
+    products, say) in one task. Instead the rows get one exact global rank
+    over (group, keys); each group's rank offset is its smallest global rank
+    less one, taken from a one-row-per-group aggregate that is broadcast.
+    """
+    ranked = global_rank(df, [asc(group_col), *keys], "_global_rank", None, rows_per_range=rows_per_range)
+    offsets = ranked.groupBy(group_col).agg((F.min("_global_rank") - 1).alias("_group_offset"))
+    return (
+        ranked.join(F.broadcast(offsets), group_col)
+        .withColumn(rank_col, (F.col("_global_rank") - F.col("_group_offset")).cast("int"))
+        .drop("_global_rank", "_group_offset")
+    )
+
+
+def percent_rank_distributed(
+    df: DataFrame, value_col: str, id_col: str, out_col: str, descending: bool = False
+) -> DataFrame:
+    """``percent_rank`` over ``value_col`` without a single-partition window.
+
+    (rank - 1) / (n - 1) with ties sharing their lowest rank, 0 when n = 1;
+    NULL values sort first and so rank 0. The rank of a tie group is its
+    smallest exact global row number, taken from a per-value aggregate.
+    """
+    key = "_pr_value"
+    value = F.col(value_col).cast("double")
+    keyed = df.withColumn(key, F.coalesce(-value if descending else value, F.lit(float("-inf"))))
+    ranked = global_rank(keyed, [asc(key), asc(id_col)], "_pr_row", "_pr_n")
+    first_rows = ranked.groupBy(key).agg(F.min("_pr_row").alias("_pr_first"))
+    return (
+        ranked.join(first_rows, key)
+        .withColumn(
+            out_col,
+            F.when(F.col("_pr_n") <= 1, F.lit(0.0)).otherwise(
+                (F.col("_pr_first") - 1) / (F.col("_pr_n") - 1)
+            ),
+        )
+        .drop(key, "_pr_row", "_pr_n", "_pr_first")
+    )

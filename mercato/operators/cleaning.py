@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import (
-    int_rounded, padded_zip, round_half_up_decimal, title_case, ts_ntz,
+    int_rounded, padded_zip, round_half_up_decimal, strip_ws, title_case, ts_ntz,
 )
 
 MONEY = "decimal(10,2)"
@@ -25,7 +25,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
         F.col("customer_unique_id"),
         padded_zip("customer_zip_code_prefix").alias("zip_code"),
         title_case("customer_city").alias("city"),
-        F.upper(F.trim("customer_state")).alias("state"),
+        F.upper(strip_ws("customer_state")).alias("state"),
     )
 
 
@@ -42,7 +42,7 @@ def clean_geolocation(raw: DataFrame) -> DataFrame:
             "geolocation_lat",
             "geolocation_lng",
             title_case("geolocation_city").alias("city"),
-            F.upper(F.trim("geolocation_state")).alias("state"),
+            F.upper(strip_ws("geolocation_state")).alias("state"),
         )
         .groupBy("zip_code")
         .agg(
@@ -57,10 +57,10 @@ def clean_geolocation(raw: DataFrame) -> DataFrame:
 def clean_order_items(raw: DataFrame) -> DataFrame:
     """One row per unit sold; verbatim repeats are kept for the key test."""
     return raw.select(
-        F.trim("order_id").alias("order_id"),
+        strip_ws("order_id").alias("order_id"),
         F.col("order_item_id").cast("int").alias("order_item_id"),
-        F.trim("product_id").alias("product_id"),
-        F.trim("seller_id").alias("seller_id"),
+        strip_ws("product_id").alias("product_id"),
+        strip_ws("seller_id").alias("seller_id"),
         F.to_date(ts_ntz("shipping_limit_date")).alias("shipping_deadline"),
         round_half_up_decimal("price").alias("price"),
         round_half_up_decimal("freight_value").alias("freight_value"),
@@ -69,9 +69,9 @@ def clean_order_items(raw: DataFrame) -> DataFrame:
 
 def clean_payments(raw: DataFrame) -> DataFrame:
     return raw.select(
-        F.trim("order_id").alias("order_id"),
+        strip_ws("order_id").alias("order_id"),
         F.col("payment_sequential").cast("int").alias("payment_sequential"),
-        F.trim("payment_type").alias("payment_type"),
+        strip_ws("payment_type").alias("payment_type"),
         F.col("payment_installments").cast("int").alias("payment_installments"),
         round_half_up_decimal("payment_value").alias("payment_value"),
     )
@@ -91,11 +91,11 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
         .withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") == 1)
         .select(
-            F.trim("review_id").alias("review_id"),
-            F.trim("order_id").alias("order_id"),
+            strip_ws("review_id").alias("review_id"),
+            strip_ws("order_id").alias("order_id"),
             F.col("review_score").cast("int").alias("score"),
-            F.trim("review_comment_title").alias("comment_title"),
-            F.trim("review_comment_message").alias("comment_message"),
+            strip_ws("review_comment_title").alias("comment_title"),
+            strip_ws("review_comment_message").alias("comment_message"),
             F.to_date(ts_ntz("review_creation_date")).alias("creation_date"),
             F.col("_answered").alias("answer_date"),
         )
@@ -105,9 +105,9 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
 def clean_orders(raw: DataFrame) -> DataFrame:
     """Trimmed ids and status (case kept); purchase time cut to a date."""
     return raw.select(
-        F.trim("order_id").alias("order_id"),
-        F.trim("customer_id").alias("customer_id"),
-        F.trim("order_status").alias("order_status"),
+        strip_ws("order_id").alias("order_id"),
+        strip_ws("customer_id").alias("customer_id"),
+        strip_ws("order_status").alias("order_status"),
         F.to_date(ts_ntz("order_purchase_timestamp")).alias("order_date"),
         ts_ntz("order_approved_at").alias("order_approved_at"),
         ts_ntz("order_delivered_carrier_date").alias("delivered_carrier_date"),
@@ -118,8 +118,8 @@ def clean_orders(raw: DataFrame) -> DataFrame:
 
 def clean_category_translation(raw: DataFrame) -> DataFrame:
     return raw.select(
-        F.trim("product_category_name").alias("product_category"),
-        F.trim("product_category_name_english").alias("product_category_english"),
+        strip_ws("product_category_name").alias("product_category"),
+        strip_ws("product_category_name_english").alias("product_category_english"),
     )
 
 
@@ -135,8 +135,8 @@ def clean_products(raw: DataFrame, translation: DataFrame) -> DataFrame:
         .agg(F.max("product_category_english").alias("product_category_english"))
     )
     return raw.select(
-        F.trim("product_id").alias("product_id"),
-        F.trim("product_category_name").alias("product_category"),
+        strip_ws("product_id").alias("product_id"),
+        strip_ws("product_category_name").alias("product_category"),
         int_rounded("product_name_lenght").alias("name_length"),
         int_rounded("product_description_lenght").alias("description_length"),
         int_rounded("product_photos_qty").alias("photos_qty"),
@@ -152,8 +152,8 @@ def clean_products(raw: DataFrame, translation: DataFrame) -> DataFrame:
 
 def clean_sellers(raw: DataFrame) -> DataFrame:
     return raw.select(
-        F.trim("seller_id").alias("seller_id"),
+        strip_ws("seller_id").alias("seller_id"),
         padded_zip("seller_zip_code_prefix").alias("zip_code"),
         title_case("seller_city").alias("city"),
-        F.upper(F.trim("seller_state")).alias("state"),
+        F.upper(strip_ws("seller_state")).alias("state"),
     )

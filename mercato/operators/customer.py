@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.config import Params
 from mercato.functions.columns import (
     as_of_col, ladder, months_between_calendar, safe_div, strict_least,
 )
-from mercato.functions.ranking import DEFAULT_ROWS_PER_RANGE, asc, desc, with_ntile
-from mercato.operators.dimensions import buyers
+from mercato.functions.ranking import DEFAULT_ROWS_PER_RANGE, asc, desc, global_rank, with_ntile
+from mercato.operators.dimensions import buyers, customer_dimension
+from mercato.session import checkpointed
 
 
 def analysis_anchor(enriched_orders: DataFrame) -> dt.date | None:
@@ -155,6 +156,11 @@ def churn_risk(customer_dim: DataFrame, anchor: dt.date, params: Params) -> Data
     )
 
 
+def customer_dimension_from(customers: DataFrame, enriched_orders: DataFrame, params: Params) -> DataFrame:
+    """The customer dimension over a subset of orders (an earlier snapshot)."""
+    return customer_dimension(customers, enriched_orders, params)
+
+
 def monthly_activity(enriched_orders: DataFrame, as_of: dt.date | None) -> DataFrame:
     """Distinct (person, order month) before ``as_of``'s month."""
     cutoff = F.trunc(as_of_col(as_of), "month")
@@ -201,3 +207,242 @@ def cohort_retention(
         F.round(rate, 2).alias("retention_rate"),
         F.round(F.lit(100.0) - rate, 2).alias("churn_rate"),
     )
+
+
+def tier_from_decile(decile) -> "F.Column":
+    """CLV tiers from deciles: 10 Platinum, 8-9 Gold, 5-7 Silver, else Bronze."""
+    d = F.col(decile) if isinstance(decile, str) else decile
+    return F.when(d == 10, "Platinum").when(d >= 8, "Gold").when(d >= 5, "Silver").otherwise("Bronze")
+
+
+def cohort_benchmark_clv(customer_dim: DataFrame, cohort_dim: DataFrame) -> DataFrame:
+    """A buyer's value against the mean value of the first-order-month cohort."""
+    expected = cohort_dim.select("cohort_month", F.col("avg_customer_value").alias("expected_ltv"))
+    base = buyers(customer_dim).select(
+        "customer_unique_id", "total_revenue", F.trunc("first_order_date", "month").alias("cohort_month")
+    ).join(F.broadcast(expected), "cohort_month", "left")
+    revenue = F.col("total_revenue").cast("double")
+    predicted = F.when(F.col("expected_ltv").isNull(), revenue).otherwise(F.greatest(revenue, F.col("expected_ltv")))
+    scored = with_ntile(
+        base.withColumn("predicted_ltv", predicted),
+        [asc("predicted_ltv"), asc("customer_unique_id")], 10, "ltv_decile",
+    )
+    return scored.select(
+        "customer_unique_id", "total_revenue", "expected_ltv", "predicted_ltv",
+        F.round(safe_div("total_revenue", "expected_ltv"), 2).alias("value_vs_cohort"),
+        "ltv_decile", tier_from_decile("ltv_decile").alias("ltv_segment"),
+    )
+
+
+def simple_clv(customer_dim: DataFrame, lifespan_years: float = 3.0, margin: float = 0.3) -> DataFrame:
+    """Order value x yearly purchase frequency x lifespan, and the acquisition
+    budget that margin allows."""
+    tenure_years = F.greatest(F.col("customer_tenure_days") / F.lit(365.0), F.lit(1.0))
+    freq = F.col("total_orders") / tenure_years
+    value = F.round(F.col("average_order_value") * freq * F.lit(float(lifespan_years)), 2)
+    return buyers(customer_dim).select(
+        "customer_unique_id", "average_order_value", freq.alias("purchase_frequency"),
+        value.alias("simple_clv"), F.round(value * F.lit(float(margin)), 2).alias("acquisition_budget"),
+    )
+
+
+def priority_outreach(churn: DataFrame, clv: DataFrame) -> DataFrame:
+    """Critical-risk buyers in the Platinum or Gold tier, by predicted value."""
+    targets = churn.filter(F.col("churn_risk_segment") == "Critical").select(
+        "customer_unique_id", "churn_risk_score", "days_since_last_order"
+    ).join(
+        clv.filter(F.col("clv_segment").isin("Platinum", "Gold")).select(
+            "customer_unique_id", "clv_segment", "predicted_clv"
+        ),
+        "customer_unique_id",
+    )
+    ranked = global_rank(targets, [desc("predicted_clv"), asc("customer_unique_id")], "rank", None)
+    return ranked.select(
+        "customer_unique_id", "churn_risk_score", "days_since_last_order", "clv_segment",
+        "predicted_clv", F.col("rank").cast("int").alias("rank"),
+    )
+
+
+def winback_targets(churn: DataFrame, low_days: int = 91, high_days: int = 180) -> DataFrame:
+    """Churned repeat buyers dormant between ``low_days`` and ``high_days``."""
+    return churn.filter(
+        (F.col("churn_status") == "Churned")
+        & F.col("days_since_last_order").between(low_days, high_days)
+        & (F.col("total_orders") > 1)
+    ).select("customer_unique_id", "last_order_date", "total_orders", "total_revenue", "days_since_last_order")
+
+
+def risk_band_summary(churn: DataFrame) -> DataFrame:
+    return churn.groupBy("churn_risk_segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.round(F.avg("churn_risk_score"), 2).alias("avg_score")
+    )
+
+
+def churn_transitions(prior: DataFrame, current: DataFrame) -> DataFrame:
+    """Per earlier risk band: its people and how many are Active now."""
+    now = current.select("customer_unique_id", (F.col("churn_status") == "Active").alias("_active"))
+    return (
+        prior.select("customer_unique_id", F.col("churn_risk_segment").alias("prior_segment"))
+        .join(now, "customer_unique_id", "left")
+        .groupBy("prior_segment")
+        .agg(F.count(F.lit(1)).alias("prior_customers"), F.count_if(F.col("_active")).alias("now_active"))
+        .withColumn("reactivation_pct", pct("now_active", "prior_customers"))
+    )
+
+
+def engagement_decline(enriched_orders: DataFrame, anchor: dt.date, window_days: int = 90) -> DataFrame:
+    """Recent (the ``window_days`` days ending on the anchor) against earlier
+    purchase rate and mean order value per buyer."""
+    start = F.date_sub(F.lit(anchor), window_days - 1)
+    recent = F.col("order_date") >= start
+    per = enriched_orders.groupBy("customer_unique_id").agg(
+        F.min("order_date").alias("_first"),
+        F.count_if(recent).alias("recent_orders"),
+        F.count_if(~recent).alias("historical_orders"),
+        F.sum(F.when(recent, F.col("total_payment_value"))).alias("_recent_value"),
+        F.sum(F.when(~recent, F.col("total_payment_value"))).alias("_historical_value"),
+    )
+    recent_rate = F.col("recent_orders") / F.lit(float(window_days))
+    historical_rate = safe_div("historical_orders", F.datediff(start, "_first"))
+    recent_aov = F.when(F.col("recent_orders") > 0, safe_div("_recent_value", "recent_orders"))
+    historical_aov = F.when(F.col("historical_orders") > 0, safe_div("_historical_value", "historical_orders"))
+    return per.select(
+        "customer_unique_id", "recent_orders", "historical_orders",
+        recent_rate.alias("recent_rate"), historical_rate.alias("historical_rate"),
+        (recent_aov - historical_aov).alias("order_value_change"),
+        (recent_rate < historical_rate).alias("is_declining"),
+    )
+
+
+HISTOGRAM_EDGES = {
+    "value": [50.0, 100.0, 200.0, 500.0],
+    "score": [20.0, 50.0, 80.0],
+    "dormancy": [30.0, 60.0, 90.0, 180.0],
+}
+
+
+def _binned(df: DataFrame, measure: str, value_col: str, edges: list[float]) -> DataFrame:
+    v = F.col(value_col).cast("double")
+    index = F.lit(0)
+    for e in edges:
+        index = index + F.when(v >= e, 1).otherwise(0)
+    low = F.element_at(F.array(*[F.lit(e) for e in edges]), index)
+    return (
+        df.filter(v.isNotNull())
+        .groupBy(index.cast("int").alias("bin_index"))
+        .agg(F.count(F.lit(1)).alias("customers"))
+        .select(
+            F.lit(measure).alias("measure"), "bin_index",
+            F.when(F.col("bin_index") > 0, F.element_at(F.array(*[F.lit(e) for e in edges]), F.col("bin_index")))
+            .cast("double").alias("bin_low"),
+            "customers",
+        )
+    )
+
+
+def customer_histograms(clv: DataFrame, churn: DataFrame) -> DataFrame:
+    """Buyer counts in fixed lower-inclusive bins of value, risk score and dormancy."""
+    parts = [
+        _binned(clv, "value", "historical_clv", HISTOGRAM_EDGES["value"]),
+        _binned(churn, "score", "churn_risk_score", HISTOGRAM_EDGES["score"]),
+        _binned(churn, "dormancy", "days_since_last_order", HISTOGRAM_EDGES["dormancy"]),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def satisfaction_by_churn(churn: DataFrame) -> DataFrame:
+    counts = churn.groupBy("churn_status", "customer_nps_segment").agg(F.count(F.lit(1)).alias("customers"))
+    totals = churn.groupBy("churn_status").agg(F.count(F.lit(1)).alias("_status_total"))
+    return counts.join(F.broadcast(totals), "churn_status").select(
+        "churn_status", "customer_nps_segment", "customers",
+        pct("customers", "_status_total").alias("share_pct"),
+    )
+
+
+def clv_by_cohort(clv: DataFrame, customer_dim: DataFrame) -> DataFrame:
+    """Mean historical value per first-order month and the top decile's value."""
+    cohorts = buyers(customer_dim).select(
+        "customer_unique_id", F.trunc("first_order_date", "month").alias("cohort_month")
+    )
+    return (
+        clv.join(cohorts, "customer_unique_id")
+        .groupBy("cohort_month")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.avg(F.col("historical_clv").cast("double")).alias("avg_historical_clv"),
+            F.coalesce(
+                F.sum(F.when(F.col("clv_decile") == 10, F.col("historical_clv"))), F.lit(0)
+            ).cast("decimal(20,2)").alias("top_decile_value"),
+        )
+    )
+
+
+def top_customers(customer_dim: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` buyers with the greatest lifetime revenue, ties by id.
+
+    ``orderBy().limit()`` is planned as a distributed top-k: each task keeps
+    its own best ``k`` and only those reach the final merge.
+    """
+    top = buyers(customer_dim).orderBy(F.col("total_revenue").desc(), F.col("customer_unique_id").asc()).limit(k)
+    w = Window.orderBy(F.col("total_revenue").desc(), F.col("customer_unique_id").asc())
+    return top.select(
+        F.row_number().over(w).cast("int").alias("rank"), "customer_unique_id", "total_orders", "total_revenue"
+    )
+
+
+def reactivation_rate(enriched_orders: DataFrame, gap_days: int = 90) -> DataFrame:
+    """Per calendar month: buyers who ordered again more than ``gap_days``
+    after their previous order, against buyers whose last order before the
+    month started was that long ago.
+
+    The previous order date comes from an exact global rank over
+    (buyer, date) and an equi-join on rank - 1, not from a per-buyer window,
+    so a buyer with a huge order history is not sorted in one task.
+    """
+    days = enriched_orders.select("customer_unique_id", "order_date").distinct()
+    ranked = global_rank(days, [asc("customer_unique_id"), asc("order_date")], "_r", None)
+    prev = ranked.select(
+        F.col("customer_unique_id").alias("_p_buyer"), (F.col("_r") + 1).alias("_r"),
+        F.col("order_date").alias("prev_date"),
+    )
+    nxt = ranked.select(
+        F.col("customer_unique_id").alias("_n_buyer"), (F.col("_r") - 1).alias("_r"),
+        F.col("order_date").alias("next_date"),
+    )
+    linked = (
+        ranked.join(prev, "_r", "left")
+        .join(nxt, "_r", "left")
+        .select(
+            "customer_unique_id", "order_date",
+            F.when(F.col("_p_buyer") == F.col("customer_unique_id"), F.col("prev_date")).alias("prev_date"),
+            F.when(F.col("_n_buyer") == F.col("customer_unique_id"), F.col("next_date")).alias("next_date"),
+        )
+    )
+    linked = checkpointed(linked)
+    reactivations = (
+        linked.filter(F.datediff("order_date", "prev_date") > gap_days)
+        .groupBy(F.trunc("order_date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("reactivations"),
+            F.count_distinct("customer_unique_id").alias("reactivated_customers"),
+        )
+    )
+    last_month = linked.agg(F.trunc(F.max("order_date"), "month")).first()[0]
+    # A buyer whose order dates are p then d (d open-ended for the last one) is
+    # eligible in every month whose first day lies in (p + gap, d].
+    first_eligible = F.add_months(F.trunc(F.date_add("order_date", gap_days), "month"), 1)
+    last_eligible = F.coalesce(F.trunc("next_date", "month"), F.lit(last_month))
+    eligible = (
+        linked.filter(first_eligible <= last_eligible)
+        .select(
+            "customer_unique_id",
+            F.explode(F.sequence(first_eligible, last_eligible, F.expr("interval 1 month"))).alias("month"),
+        )
+        .groupBy("month")
+        .agg(F.count(F.lit(1)).alias("eligible_customers"))
+    )
+    return reactivations.join(eligible, "month", "left").select(
+        "month", "reactivations", "reactivated_customers",
+        F.coalesce("eligible_customers", F.lit(0)).cast("bigint").alias("eligible_customers"),
+        safe_div("reactivated_customers", "eligible_customers").alias("rate"),
+    )

@@ -25,10 +25,15 @@ def keyed_date(c, bounds):
     return F.when(d.between(F.lit(lo), F.lit(hi)), date_key(d))
 
 
-def order_facts(enriched_orders: DataFrame, clean_orders: DataFrame) -> DataFrame:
+def order_facts(enriched_orders: DataFrame, bounds, with_buyer: bool = False) -> DataFrame:
+    """One row per enriched order; ``bounds`` is the calendar's (first, last) day.
+
+    ``with_buyer`` keeps ``customer_unique_id`` for measures that count buyers.
+    """
     delivered_on = F.to_date("delivered_customer_date")
-    b = calendar_bounds(clean_orders)
+    b = bounds
     return enriched_orders.select(
+        *(["customer_unique_id"] if with_buyer else []),
         surrogate_key("order_id").alias("order_key"),
         "order_id",
         surrogate_key("customer_unique_id").alias("customer_key"),
@@ -55,11 +60,10 @@ def order_facts(enriched_orders: DataFrame, clean_orders: DataFrame) -> DataFram
     )
 
 
-def order_item_facts(
-    enriched_items: DataFrame, enriched_orders: DataFrame, clean_orders: DataFrame
-) -> DataFrame:
+def order_item_facts(enriched_items: DataFrame, enriched_orders: DataFrame, bounds) -> DataFrame:
+    """One row per enriched item row; keys hash the business ids."""
     buyer = enriched_orders.select("order_id", "customer_unique_id")
-    b = calendar_bounds(clean_orders)
+    b = bounds
     return enriched_items.join(buyer, "order_id", "left").select(
         surrogate_key("order_id", "order_item_id").alias("order_item_key"),
         "order_id",
