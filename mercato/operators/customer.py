@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mercato.config import Params
 from mercato.functions.columns import (
-    as_of_col, ladder, months_between_calendar, safe_div, strict_least,
+    as_of_col, ladder, months_between_calendar, pct, safe_div, strict_least,
 )
 from mercato.functions.ranking import DEFAULT_ROWS_PER_RANGE, asc, desc, global_rank, with_ntile
 from mercato.operators.dimensions import buyers, customer_dimension

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from mercato.functions.columns import date_key, pct, safe_div, year_month
 from mercato.functions.ranking import asc, desc, global_rank
 
+# Money sums keep two decimals: per group 20 digits, running totals 30.
+MONEY_SUM = "decimal(20,2)"
+RUNNING_SUM = "decimal(30,2)"
+
 
 # ---------------------------------------------------------------- funnel
 def _seconds_between(start, end):
@@ -83,8 +87,8 @@ def daily_activity(enriched_orders: DataFrame, calendar: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("total_orders"),
         F.count_if(F.col("order_status") == "delivered").alias("delivered_orders"),
         F.count_if(F.col("order_status") == "canceled").alias("canceled_orders"),
-        F.sum("total_price").alias("total_revenue"),
-        F.sum("total_freight_value").alias("total_freight"),
+        F.sum("total_price").cast(MONEY_SUM).alias("total_revenue"),
+        F.sum("total_freight_value").cast(MONEY_SUM).alias("total_freight"),
         F.sum("review_count").alias("total_reviews"),
         F.sum("total_score").alias("_score_sum"),
     )
@@ -145,9 +149,9 @@ def daily_revenue(enriched_orders: DataFrame, calendar: DataFrame) -> DataFrame:
         F.col("revenue_prev_week"), F.col("revenue_prev_month"), F.col("revenue_prev_year"),
         F.avg(F.col("revenue").cast("double")).over(by_date.rowsBetween(-6, 0)).alias("rolling_avg_revenue_7d"),
         F.avg(F.col("revenue").cast("double")).over(by_date.rowsBetween(-27, 0)).alias("rolling_avg_revenue_28d"),
-        F.sum("revenue").over(running).alias("cumulative_revenue"),
-        F.sum("revenue").over(Window.partitionBy("year").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)).alias("ytd_revenue"),
-        F.sum("revenue").over(Window.partitionBy("year", "month").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)).alias("mtd_revenue"),
+        F.sum("revenue").over(running).cast(RUNNING_SUM).alias("cumulative_revenue"),
+        F.sum("revenue").over(Window.partitionBy("year").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)).cast(RUNNING_SUM).alias("ytd_revenue"),
+        F.sum("revenue").over(Window.partitionBy("year", "month").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)).cast(RUNNING_SUM).alias("mtd_revenue"),
         F.round(F.lit(100.0) * safe_div(F.col("revenue") - F.col("revenue_prev_month"), "revenue_prev_month"), 2).alias("revenue_growth_mom_pct"),
     )
 
@@ -193,7 +197,7 @@ def revenue_time_series(enriched_orders: DataFrame, calendar: DataFrame) -> Data
             Window.unboundedPreceding, Window.currentRow
         )
         total_orders = F.sum("orders").over(w)
-        total_revenue = F.sum("revenue").over(w)
+        total_revenue = F.sum("revenue").over(w).cast(RUNNING_SUM)
         cols += [
             total_orders.alias(f"{name}_orders"),
             total_revenue.alias(f"{name}_revenue"),
@@ -271,7 +275,7 @@ def payment_analysis(payments: DataFrame, orders: DataFrame) -> DataFrame:
             F.min("order_date").alias("_first_day"),
             F.count(F.lit(1)).alias("total_transactions"),
             F.count_distinct("order_id").alias("total_orders"),
-            F.sum("payment_value").alias("total_payment_value"),
+            F.sum("payment_value").cast(MONEY_SUM).alias("total_payment_value"),
             F.avg(F.col("payment_value").cast("double")).alias("average_payment_value"),
             F.avg(F.col("payment_installments").cast("double")).alias("average_installments"),
             F.max("payment_installments").alias("max_installments"),

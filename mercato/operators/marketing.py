@@ -55,9 +55,9 @@ def geo_performance(enriched_orders: DataFrame) -> DataFrame:
             F.count_if(F.col("order_status") == "delivered").alias("delivered_orders"),
             F.count_if(F.col("order_status") == "canceled").alias("canceled_orders"),
             F.count_distinct("city").alias("unique_cities"),
-            F.sum("total_price").alias("total_price"),
-            F.sum("total_freight_value").alias("total_freight"),
-            F.sum("total_payment_value").alias("total_payment_value"),
+            F.sum("total_price").cast("decimal(20,2)").alias("total_price"),
+            F.sum("total_freight_value").cast("decimal(20,2)").alias("total_freight"),
+            F.sum("total_payment_value").cast("decimal(20,2)").alias("total_payment_value"),
             F.avg(F.col("total_payment_value").cast("double")).alias("average_order_value"),
             F.sum("review_count").alias("total_reviews"),
             F.avg("avg_score").alias("average_review_score"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import safe_div, year_month
+from mercato.operators.finance import MONEY_SUM, RUNNING_SUM
 
 
 def _fraction_or_zero(num, den):
@@ -31,11 +32,11 @@ def monthly_sales_kpis(facts_with_buyer: DataFrame) -> DataFrame:
         facts_with_buyer.withColumn("year_month", year_month("order_date"))
         .groupBy("year_month")
         .agg(
-            F.sum("total_payment_value").alias("total_revenue"),
+            F.sum("total_payment_value").cast(MONEY_SUM).alias("total_revenue"),
             F.count(F.lit(1)).alias("total_orders"),
             F.count_distinct("customer_unique_id").alias("total_customers"),
             F.avg("review_score").alias("average_review_score"),
-            F.sum("total_freight_value").alias("total_freight"),
+            F.sum("total_freight_value").cast(MONEY_SUM).alias("total_freight"),
             F.count_if(delivered).alias("_delivered"),
             F.count_if(delivered & F.col("is_on_time_delivery")).alias("_on_time"),
         )
@@ -56,7 +57,7 @@ def _arrow(c):
 def period_over_period_kpis(facts_with_buyer: DataFrame) -> DataFrame:
     """Monthly revenue, orders and buyers against one and twelve months earlier."""
     monthly = facts_with_buyer.groupBy(F.trunc("order_date", "month").alias("month")).agg(
-        F.sum("total_payment_value").alias("revenue"),
+        F.sum("total_payment_value").cast(MONEY_SUM).alias("revenue"),
         F.count(F.lit(1)).alias("orders"),
         F.count_distinct("customer_unique_id").alias("customers"),
     )
@@ -96,7 +97,7 @@ def period_over_period_kpis(facts_with_buyer: DataFrame) -> DataFrame:
 def period_to_date_revenue(order_facts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Daily payments with year-, quarter-, month-to-date and cumulative totals."""
     per_day = order_facts.groupBy(F.col("order_date").alias("date")).agg(
-        F.sum("total_payment_value").alias("_revenue"), F.count(F.lit(1)).alias("_orders")
+        F.sum("total_payment_value").cast(MONEY_SUM).alias("_revenue"), F.count(F.lit(1)).alias("_orders")
     )
     days = calendar.select("date", "year", "quarter_number", "month").join(per_day, "date", "left").select(
         "date", "year", "quarter_number", "month",
@@ -111,10 +112,10 @@ def period_to_date_revenue(order_facts: DataFrame, calendar: DataFrame) -> DataF
 
     return days.select(
         "date", "day_revenue",
-        F.sum("day_revenue").over(running("year")).alias("ytd_revenue"),
-        F.sum("day_revenue").over(running("year", "quarter_number")).alias("qtd_revenue"),
-        F.sum("day_revenue").over(running("year", "month")).alias("mtd_revenue"),
-        F.sum("day_revenue").over(running()).alias("cumulative_revenue"),
+        F.sum("day_revenue").over(running("year")).cast(RUNNING_SUM).alias("ytd_revenue"),
+        F.sum("day_revenue").over(running("year", "quarter_number")).cast(RUNNING_SUM).alias("qtd_revenue"),
+        F.sum("day_revenue").over(running("year", "month")).cast(RUNNING_SUM).alias("mtd_revenue"),
+        F.sum("day_revenue").over(running()).cast(RUNNING_SUM).alias("cumulative_revenue"),
         F.sum("_orders").over(running()).cast("bigint").alias("cumulative_orders"),
     )
 
@@ -125,7 +126,7 @@ def delivery_date_revenue(order_facts: DataFrame) -> DataFrame:
     return (
         order_facts.filter(F.col("delivery_date_key").isNotNull())
         .groupBy(F.date_format(delivered, "yyyy-MM").alias("year_month"))
-        .agg(F.sum("total_payment_value").alias("revenue"), F.count(F.lit(1)).alias("orders"))
+        .agg(F.sum("total_payment_value").cast(MONEY_SUM).alias("revenue"), F.count(F.lit(1)).alias("orders"))
     )
 
 
