@@ -48,23 +48,45 @@ def desc(c: str) -> SortKey:
 
 
 def _ascending_exprs(df: DataFrame, keys: list[SortKey]) -> list[Column]:
-    """Sort keys rewritten so that ascending order on them is the wanted order.
-
-    Descending numeric keys are negated; descending text keys are not
-    supported (no operator needs them).
+    """Sort keys rewritten so that ascending order on them is the wanted order,
+    with SQL's default NULL placement: first when ascending, last when
+    descending.
+
+    Each key becomes a NULL flag (NULLs first: 0, else 1; NULLs last: the
+    reverse) followed by the value, negated when descending, so that no key
+    column holds a NULL. Descending text keys are not supported (no operator
+    needs them).
     """
     out = []
     for i, k in enumerate(keys):
         c = F.col(k.column)
+        dtype = df.schema[k.column].dataType
         if k.descending:
-            dtype = df.schema[k.column].dataType.simpleString()
-            if dtype == "string":
+            if dtype.simpleString() == "string":
                 raise ValueError("descending text sort keys are not supported")
-            c = -c
-        out.append(c.alias(f"_rk{i}"))
+            flag = F.when(c.isNull(), 1).otherwise(0)
+            value = -c
+        else:
+            flag = F.when(c.isNull(), 0).otherwise(1)
+            value = c
+        out.append(flag.alias(f"_rk{i}n"))
+        out.append(F.coalesce(value, F.lit(_zero_of(dtype)).cast(dtype)).alias(f"_rk{i}"))
     return out
 
 
+def _zero_of(dtype):
+    name = dtype.simpleString()
+    if name == "string":
+        return ""
+    if name == "date":
+        return "1970-01-01"
+    if name.startswith("timestamp"):
+        return "1970-01-01 00:00:00"
+    if name == "boolean":
+        return False
+    return 0
+
+
 def _range_boundaries(keyed: DataFrame, key_names: list[str], n_rows: int, n_ranges: int, seed: int):
     if n_ranges <= 1 or n_rows == 0:
         return []
@@ -117,7 +139,7 @@ def global_rank(
     with the sum over all rows in ``<running_sum_col>_total``.
     """
     key_exprs = _ascending_exprs(df, keys)
-    key_names = [f"_rk{i}" for i in range(len(keys))]
+    key_names = [name for i in range(len(keys)) for name in (f"_rk{i}n", f"_rk{i}")]
     # The input is read four times (count, sample, range sums, ranking); a
     # reliable checkpoint computes it once and cuts the lineage, so a lost
     # executor re-reads stored files instead of recomputing the upstream plan.
@@ -212,9 +234,12 @@ def rank_within(
     less one, taken from a one-row-per-group aggregate that is broadcast.
     """
     ranked = global_rank(df, [asc(group_col), *keys], "_global_rank", None, rows_per_range=rows_per_range)
-    offsets = ranked.groupBy(group_col).agg((F.min("_global_rank") - 1).alias("_group_offset"))
+    offsets = ranked.groupBy(F.col(group_col).alias("_group")).agg(
+        (F.min("_global_rank") - 1).alias("_group_offset")
+    )
     return (
-        ranked.join(F.broadcast(offsets), group_col)
+        ranked.join(F.broadcast(offsets), F.col(group_col).eqNullSafe(F.col("_group")))
+        .drop("_group")
         .withColumn(rank_col, (F.col("_global_rank") - F.col("_group_offset")).cast("int"))
         .drop("_global_rank", "_group_offset")
     )

@@ -136,7 +136,10 @@ def cohort_dimension(customer_dim: DataFrame) -> DataFrame:
             "cohort_month",
             F.date_format("cohort_month", "MMM yyyy").alias("cohort_month_name"),
             F.year("cohort_month").alias("cohort_year"),
-            F.format_string("%d-Q%d", F.year("cohort_month"), F.quarter("cohort_month")).alias("year_quarter"),
+            F.when(
+                F.col("cohort_month").isNotNull(),
+                F.format_string("%d-Q%d", F.year("cohort_month"), F.quarter("cohort_month")),
+            ).alias("year_quarter"),
             "cohort_size",
             "total_cohort_orders",
             "total_cohort_revenue",
