@@ -6,7 +6,6 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mercato.sources.schemas import RAW_SCHEMAS
 
@@ -16,11 +15,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table; declared columns are selected and cast by name so a
-    physical type drift (int for long, say) cannot change downstream types."""
-    schema = RAW_SCHEMAS[name]
-    df = spark.read.parquet(table_path(data_dir, name))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Read one raw table with its declared schema.
+
+    Nothing is inferred: the reader skips the footer scan that schema
+    inference needs, and only the declared columns reach the plan, so column
+    pruning and filter pushdown apply to them as usual.
+    """
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 @dataclass
