@@ -12,17 +12,21 @@ dynamic partition overwrite.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from mercato.session import shared_dir
 
 
-@dataclass(frozen=True)
+@dataclass
 class TableStore:
     spark: SparkSession
     root: str
+    # Schemas of the tables written through this store: an empty table has no
+    # data file to read a schema from.
+    schemas: dict = field(default_factory=dict)
 
     @classmethod
     def create(cls, spark: SparkSession, purpose: str, base: str | None = None) -> "TableStore":
@@ -40,8 +44,17 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self.schemas[name] = self._stored_schema(df, partition_by)
         return self.read(name)
 
+    @staticmethod
+    def _stored_schema(df: DataFrame, partition_by):
+        """Columns as they read back: partition columns move to the end."""
+        parts = partition_by or []
+        fields = [f for f in df.schema.fields if f.name not in parts]
+        fields += [df.schema[p] for p in parts]
+        return StructType(fields)
+
     def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
         """Rewrite only the partitions that ``df`` has rows for."""
         (
@@ -66,6 +79,7 @@ class TableStore:
 
     def read(self, name: str, schema=None) -> DataFrame:
         reader = self.spark.read
+        schema = schema or self.schemas.get(name)
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
