@@ -45,12 +45,17 @@ def log_gamma(z: np.ndarray) -> np.ndarray:
 
 
 def log_gamma_col(z: Column) -> Column:
-    """:func:`log_gamma` as a Spark expression (stays in generated code)."""
-    shifted = z
+    """:func:`log_gamma` as a Spark expression (stays in generated code).
+
+    The shift count k = ceil(8 - z) (0 when z >= 8) is computed once, so the
+    expression grows linearly: ln Gamma(z) = ln Gamma(z + k) - sum of ln(z + j)
+    for j < k.
+    """
+    k = F.when(z < 8, F.ceil(F.lit(8.0) - z)).otherwise(F.lit(0))
     acc = F.lit(0.0)
-    for _ in range(8):
-        acc = acc - F.when(shifted < 8, F.log(shifted)).otherwise(F.lit(0.0))
-        shifted = F.when(shifted < 8, shifted + 1.0).otherwise(shifted)
+    for j in range(8):
+        acc = acc - F.when(F.lit(j) < k, F.log(z + float(j))).otherwise(F.lit(0.0))
+    shifted = z + k
     inv = F.lit(1.0) / shifted
     inv2 = inv * inv
     series = inv * (F.lit(1 / 12) - inv2 * (F.lit(1 / 360) - inv2 * (F.lit(1 / 1260) - inv2 / 1680)))
