@@ -292,3 +292,94 @@ def trend_report(series: DataFrame) -> DataFrame:
         F.col("qtd_revenue").alias("quarter_cumulative_revenue"),
         "cumulative_revenue", "revenue_growth_mom_pct", "revenue_growth_yoy_pct",
     )
+
+
+# ---------------------------------------------------------------- retention and time-series cards
+RETENTION_CHECKPOINTS = (1, 3, 6)
+
+
+def retention_kpis(retention: DataFrame) -> DataFrame:
+    """One row of retention cards over the cohort-by-period table.
+
+    A period's rate sums active people over the sizes of the cohorts that
+    have a row at that period (cohorts without activity are left out of both).
+    """
+    def period_rate(k: int):
+        at = F.col("period_number") == k
+        return safe_div(
+            F.sum(F.when(at, F.col("active_customers"))), F.sum(F.when(at, F.col("cohort_size")))
+        )
+
+    later = F.col("period_number") > 0
+    cards = retention.agg(
+        F.count_distinct("cohort_month").alias("total_cohorts"),
+        F.sum(F.when(F.col("period_number") == 0, F.col("cohort_size"))).cast("bigint").alias("cohort_size"),
+        F.sum(F.when(later, F.col("active_customers"))).cast("bigint").alias("retained_customers"),
+        safe_div(F.sum(F.when(later, F.col("active_customers"))), F.sum(F.when(later, F.col("cohort_size"))))
+        .alias("retention_rate"),
+        *[period_rate(k).alias(f"p{k}_retention_rate") for k in RETENTION_CHECKPOINTS],
+        F.max_by("cohort_size", "cohort_month").alias("latest_cohort_size"),
+    )
+    return cards.select(
+        "total_cohorts", "cohort_size", "retained_customers", "retention_rate",
+        (F.lit(1.0) - F.col("retention_rate")).alias("cohort_churn_rate"),
+        *[f"p{k}_retention_rate" for k in RETENTION_CHECKPOINTS],
+        (F.col("p1_retention_rate") - F.col("p6_retention_rate")).alias("avg_p1_p6_drop"),
+        F.col("latest_cohort_size").cast("bigint"),
+    )
+
+
+def time_series_kpis(series: DataFrame) -> DataFrame:
+    """Per month of the daily series: revenue and orders, the month's mean
+    7, 28 and 90-day moving averages and week-over-week growth, and month-
+    and year-over-year growth (fractions) of the monthly revenue."""
+    monthly = series.groupBy(F.trunc("date", "month").alias("month")).agg(
+        F.sum("total_revenue").cast(MONEY_SUM).alias("revenue"),
+        F.sum("total_orders").cast("bigint").alias("orders"),
+        F.avg("rolling_avg_revenue_7d").alias("avg_7d_ma_revenue"),
+        F.avg("rolling_avg_revenue_28d").alias("avg_28d_ma_revenue"),
+        F.avg("rolling_avg_revenue_90d").alias("avg_90d_ma_revenue"),
+        F.avg("revenue_growth_wow_pct").alias("avg_revenue_wow_pct"),
+    )
+    prior = monthly.select(F.col("month").alias("_m"), F.col("revenue").alias("_r"))
+    month_before = prior.select(F.add_months("_m", 1).alias("month"), F.col("_r").alias("prior_month_revenue"))
+    year_before = prior.select(F.add_months("_m", 12).alias("month"), F.col("_r").alias("prior_year_revenue"))
+    out = monthly.join(month_before, "month", "left").join(year_before, "month", "left")
+    return out.select(
+        "month", "revenue", "orders", "avg_7d_ma_revenue", "avg_28d_ma_revenue", "avg_90d_ma_revenue",
+        "avg_revenue_wow_pct",
+        safe_div(F.col("revenue") - F.col("prior_month_revenue"), "prior_month_revenue").alias("revenue_mom"),
+        safe_div(F.col("revenue") - F.col("prior_year_revenue"), "prior_year_revenue").alias("revenue_yoy"),
+    )
+
+
+def _board(df: DataFrame, board: str, item, value, k: int, tie) -> DataFrame:
+    """Top ``k`` rows by ``value`` (ties by ``tie``) as (board, rank, item, value);
+    ``orderBy().limit()`` is a distributed top-k."""
+    top = df.select(item.alias("item"), value.cast("double").alias("value"), tie.alias("_tie")).filter(
+        F.col("value").isNotNull()
+    ).orderBy(F.col("value").desc(), F.col("_tie").asc()).limit(k)
+    w = Window.orderBy(F.col("value").desc(), F.col("_tie").asc())
+    return top.select(F.lit(board).alias("board"), F.row_number().over(w).cast("int").alias("rank"), "item", "value")
+
+
+def leaderboards(buyers: DataFrame, churn: DataFrame, categories: DataFrame, basket: DataFrame,
+                 geo: DataFrame, k: int = 10) -> DataFrame:
+    """Dashboard top-``k`` lists: buyers by revenue, At Risk buyers by revenue,
+    categories by revenue, product pairs by lift and states by revenue."""
+    c = F.col
+    by_category = categories.groupBy("product_category").agg(F.sum("total_revenue").alias("revenue"))
+    by_state = geo.groupBy("state").agg(F.sum("total_revenue").alias("revenue"))
+    boards = [
+        _board(buyers, "customers_by_revenue", c("customer_unique_id"), c("total_revenue"), k, c("customer_unique_id")),
+        _board(churn.filter(c("churn_status") == "At Risk"), "at_risk_customers", c("customer_unique_id"),
+               c("total_revenue"), k, c("customer_unique_id")),
+        _board(by_category, "categories_by_revenue", c("product_category"), c("revenue"), k, c("product_category")),
+        _board(basket, "pairs_by_lift", F.concat_ws(" + ", "product_a", "product_b"), c("lift"), k,
+               F.concat_ws(" + ", "product_a", "product_b")),
+        _board(by_state, "states_by_revenue", c("state"), c("revenue"), k, c("state")),
+    ]
+    out = boards[0]
+    for b in boards[1:]:
+        out = out.unionByName(b)
+    return out

@@ -163,3 +163,8 @@ def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_purchase_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single and repeat buyers per order year."""
     return measures.repeat_purchase_kpis(Warehouse(spark, data_dir).facts_with_buyer)
+
+
+def retention_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention cards: cohorts, sizes, overall and period 1, 3 and 6 retention."""
+    return measures.retention_kpis(Warehouse(spark, data_dir).cohort_retention)

@@ -164,3 +164,14 @@ def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue with moving averages, quarter-to-date revenue and growth."""
     return measures.trend_report(Warehouse(spark, data_dir).time_series)
+
+
+def time_series_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue cards from the daily series: sums, mean moving averages and growth."""
+    return measures.time_series_kpis(Warehouse(spark, data_dir).time_series)
+
+
+def leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten buyers, at-risk buyers, categories, product pairs and states."""
+    w = Warehouse(spark, data_dir)
+    return measures.leaderboards(w.buyers, w.churn, w.category_performance, w.market_basket, w.geo_performance, 10)
