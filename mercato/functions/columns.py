@@ -19,32 +19,53 @@ def col_(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def value_col(v) -> Column:
+    """A Column for ``v``: Columns (scalar subqueries included) pass through,
+    Python values become literals."""
+    return v if isinstance(v, Column) else F.lit(v)
+
+
+def scalar(df, expr: Column) -> Column:
+    """``expr`` aggregated over ``df`` as a scalar subquery.
+
+    The value stays in the plan rather than being fetched to the driver, so
+    the query that uses it is one execution and an input it shares with the
+    main plan is computed once (exchange reuse).
+    """
+    return df.agg(expr).scalar()
+
+
+# Characters removed by :func:`strip_ws`: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+# A control character that never occurs in text data; it marks the spaces
+# that :func:`title_case` inserts and removes again.
+_MARK = "\u0002"
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks).
 
     ``trim`` removes only the space character, and raw city names also end in
-    tabs.
+    tabs; ``btrim`` with an explicit set stays a plain string scan.
     """
-    return F.regexp_replace(col_(c), r"^\s+|\s+$", "")
+    return F.btrim(col_(c), F.lit(WHITE_SPACE))
 
 
 def title_case(c) -> Column:
-    """Trim, lower-case, then upper-case every letter that starts the text or
+    """Strip, lower-case, then upper-case every letter that starts the text or
     follows a character that is neither a letter nor a digit.
 
-    ``initcap`` only capitalises after white space, so 'mogi-guacu' would stay
-    'Mogi-guacu'; this keeps 'Mogi-Guacu' and 'Name / Xx'.
+    ``initcap`` only capitalises after a space, so 'mogi-guacu' would stay
+    'Mogi-guacu'. A marked space is inserted after every other character,
+    ``initcap`` capitalises the letters after them, and the marks are removed:
+    'Mogi-Guacu', 'Name / Xx'. (For the four Latin digraph letters such as
+    'ǆ' this gives the title-case form 'ǅ' rather than 'Ǆ'.)
     """
-    chars = F.split(F.lower(strip_ws(c)), "")
-    return F.array_join(
-        F.transform(
-            chars,
-            lambda ch, i: F.when(
-                (i == 0) | ~F.element_at(chars, i).rlike(r"^[\p{L}\p{Nd}]$"), F.upper(ch)
-            ).otherwise(ch),
-        ),
-        "",
-    )
+    lowered = F.lower(strip_ws(c))
+    marked = F.regexp_replace(lowered, r"([^\p{L}\p{Nd}])", "$1" + _MARK + " ")
+    return F.regexp_replace(F.initcap(marked), _MARK + " ", "")
 
 
 def padded_zip(c) -> Column:

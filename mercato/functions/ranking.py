@@ -131,19 +131,23 @@ def global_rank(
     running_sum_col: str = "_running_sum",
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     seed: int = 17,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add a 1-based ``row_number`` over the total order ``keys``.
 
     Optionally adds the row count of the whole input (``total_col``) and the
     running sum of ``running_sum`` up to and including the row, in that order,
-    with the sum over all rows in ``<running_sum_col>_total``.
+    with the sum over all rows in ``<running_sum_col>_total``. ``materialize``
+    False skips the checkpoint when the input is already stored.
     """
     key_exprs = _ascending_exprs(df, keys)
     key_names = [name for i in range(len(keys)) for name in (f"_rk{i}n", f"_rk{i}")]
     # The input is read four times (count, sample, range sums, ranking); a
     # reliable checkpoint computes it once and cuts the lineage, so a lost
     # executor re-reads stored files instead of recomputing the upstream plan.
-    keyed = checkpointed(df.select("*", *key_exprs))
+    keyed = df.select("*", *key_exprs)
+    if materialize:
+        keyed = checkpointed(keyed)
     n_rows = keyed.count()
     n_ranges = max(1, math.ceil(n_rows / max(1, rows_per_range)))
     bounds = _range_boundaries(keyed, key_names, n_rows, n_ranges, seed)
@@ -225,6 +229,8 @@ def rank_within(
     keys: list[SortKey],
     rank_col: str,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    size_col: str | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """1-based ``row_number`` within each ``group_col`` value over ``keys``.
 
@@ -233,16 +239,20 @@ def rank_within(
     over (group, keys); each group's rank offset is its smallest global rank
     less one, taken from a one-row-per-group aggregate that is broadcast.
     """
-    ranked = global_rank(df, [asc(group_col), *keys], "_global_rank", None, rows_per_range=rows_per_range)
+    ranked = global_rank(
+        df, [asc(group_col), *keys], "_global_rank", None, rows_per_range=rows_per_range, materialize=materialize
+    )
     offsets = ranked.groupBy(F.col(group_col).alias("_group")).agg(
-        (F.min("_global_rank") - 1).alias("_group_offset")
+        (F.min("_global_rank") - 1).alias("_group_offset"), F.count(F.lit(1)).alias("_group_size")
     )
-    return (
+    out = (
         ranked.join(F.broadcast(offsets), F.col(group_col).eqNullSafe(F.col("_group")))
         .drop("_group")
         .withColumn(rank_col, (F.col("_global_rank") - F.col("_group_offset")).cast("int"))
-        .drop("_global_rank", "_group_offset")
     )
+    if size_col:
+        out = out.withColumnRenamed("_group_size", size_col)
+    return out.drop("_global_rank", "_group_offset", "_group_size")
 
 
 def percent_rank_distributed(

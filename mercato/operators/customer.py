@@ -9,32 +9,33 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.config import Params
 from mercato.functions.columns import (
-    as_of_col, ladder, months_between_calendar, pct, safe_div, strict_least,
+    as_of_col, ladder, months_between_calendar, pct, safe_div, scalar, strict_least, value_col,
 )
 from mercato.functions.ranking import DEFAULT_ROWS_PER_RANGE, asc, desc, global_rank, with_ntile
 from mercato.operators.dimensions import buyers, customer_dimension
 from mercato.session import checkpointed
 
 
-def analysis_anchor(enriched_orders: DataFrame) -> dt.date | None:
-    """The latest order date: "now" for recency-based marts (a single scalar)."""
-    return enriched_orders.agg(F.max("order_date")).first()[0]
+def analysis_anchor(enriched_orders: DataFrame) -> Column:
+    """The latest order date: "now" for recency-based marts (a scalar subquery)."""
+    return scalar(enriched_orders, F.max("order_date"))
 
 
 def rfm_segments(
-    customer_dim: DataFrame, anchor: dt.date, rows_per_range: int = DEFAULT_ROWS_PER_RANGE
+    customer_dim: DataFrame, anchor: dt.date | Column, rows_per_range: int = DEFAULT_ROWS_PER_RANGE
 ) -> DataFrame:
     base = buyers(customer_dim).select(
         "customer_unique_id",
-        F.datediff(F.lit(anchor), "last_order_date").alias("recency"),
+        F.datediff(value_col(anchor), "last_order_date").alias("recency"),
         F.col("total_orders").alias("frequency"),
         F.col("total_revenue").alias("monetary"),
     )
+    # Recency ranks descending (most recent gets 5); ties go by person id.
     scored = with_ntile(base, [desc("recency"), asc("customer_unique_id")], 5, "r_score", rows_per_range)
     scored = with_ntile(scored, [asc("frequency"), asc("customer_unique_id")], 5, "f_score", rows_per_range)
     scored = with_ntile(scored, [asc("monetary"), asc("customer_unique_id")], 5, "m_score", rows_per_range)
@@ -58,7 +59,7 @@ def rfm_segments(
 
 def customer_lifetime_value(
     customer_dim: DataFrame,
-    anchor: dt.date,
+    anchor: dt.date | Column,
     params: Params,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
 ) -> DataFrame:
@@ -71,8 +72,8 @@ def customer_lifetime_value(
         F.col("total_revenue").alias("historical_clv"),
         "average_order_value",
         "customer_tenure_days",
-        F.datediff(F.lit(anchor), "last_order_date").alias("days_since_last_order"),
-        F.datediff(F.lit(anchor), "first_order_date").alias("customer_age_days"),
+        F.datediff(value_col(anchor), "last_order_date").alias("days_since_last_order"),
+        F.datediff(value_col(anchor), "first_order_date").alias("customer_age_days"),
     )
     own_gap = F.when(
         F.col("total_orders") > 1, F.col("customer_tenure_days") / (F.col("total_orders") - 1)
@@ -82,11 +83,12 @@ def customer_lifetime_value(
     cohort_avgs = base.groupBy("cohort_month").agg(
         F.avg(own_gap).alias("_cohort_gap"), F.avg("average_order_value").alias("_cohort_aov")
     )
-    global_gap, global_aov = base.agg(F.avg(own_gap), F.avg("average_order_value")).first()
+    global_gap = scalar(base, F.avg(own_gap))
+    global_aov = scalar(base, F.avg("average_order_value"))
     fallback = cohort_avgs.select(
         "cohort_month",
-        F.coalesce("_cohort_gap", F.lit(global_gap).cast("double")).alias("_fb_gap"),
-        F.coalesce("_cohort_aov", F.lit(global_aov).cast("double")).alias("_fb_aov"),
+        F.coalesce("_cohort_gap", global_gap.cast("double")).alias("_fb_gap"),
+        F.coalesce("_cohort_aov", global_aov.cast("double")).alias("_fb_aov"),
     )
     n = F.col("total_orders")
     gap = F.when(n > 1, own_gap).otherwise(F.col("_fb_gap"))
@@ -128,8 +130,8 @@ def customer_lifetime_value(
     )
 
 
-def churn_risk(customer_dim: DataFrame, anchor: dt.date, params: Params) -> DataFrame:
-    days = F.datediff(F.lit(anchor), "last_order_date")
+def churn_risk(customer_dim: DataFrame, anchor: dt.date | Column, params: Params) -> DataFrame:
+    days = F.datediff(value_col(anchor), "last_order_date")
     status = (
         F.when(days > params.churned_days, "Churned")
         .when(days > params.at_risk_days, "At Risk")
@@ -290,10 +292,10 @@ def churn_transitions(prior: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def engagement_decline(enriched_orders: DataFrame, anchor: dt.date, window_days: int = 90) -> DataFrame:
+def engagement_decline(enriched_orders: DataFrame, anchor: dt.date | Column, window_days: int = 90) -> DataFrame:
     """Recent (the ``window_days`` days ending on the anchor) against earlier
     purchase rate and mean order value per buyer."""
-    start = F.date_sub(F.lit(anchor), window_days - 1)
+    start = F.date_sub(value_col(anchor), window_days - 1)
     recent = F.col("order_date") >= start
     per = enriched_orders.groupBy("customer_unique_id").agg(
         F.min("order_date").alias("_first"),
@@ -427,11 +429,11 @@ def reactivation_rate(enriched_orders: DataFrame, gap_days: int = 90) -> DataFra
             F.count_distinct("customer_unique_id").alias("reactivated_customers"),
         )
     )
-    last_month = linked.agg(F.trunc(F.max("order_date"), "month")).first()[0]
+    last_month = scalar(linked, F.trunc(F.max("order_date"), "month"))
     # A buyer whose order dates are p then d (d open-ended for the last one) is
     # eligible in every month whose first day lies in (p + gap, d].
     first_eligible = F.add_months(F.trunc(F.date_add("order_date", gap_days), "month"), 1)
-    last_eligible = F.coalesce(F.trunc("next_date", "month"), F.lit(last_month))
+    last_eligible = F.coalesce(F.trunc("next_date", "month"), last_month)
     eligible = (
         linked.filter(first_eligible <= last_eligible)
         .select(

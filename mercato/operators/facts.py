@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import date_key, surrogate_key
+from mercato.functions.columns import date_key, scalar, surrogate_key, value_col
 
 
 def calendar_bounds(orders: DataFrame):
-    """First and last order date: the calendar's range (one small aggregate)."""
-    row = orders.agg(F.min("order_date"), F.max("order_date")).first()
-    return row[0], row[1]
+    """First and last order date, the calendar's range, as scalar subqueries."""
+    return scalar(orders, F.min("order_date")), scalar(orders, F.max("order_date"))
 
 
 def keyed_date(c, bounds):
@@ -22,7 +21,7 @@ def keyed_date(c, bounds):
     """
     d = F.to_date(F.col(c)) if isinstance(c, str) else F.to_date(c)
     lo, hi = bounds
-    return F.when(d.between(F.lit(lo), F.lit(hi)), date_key(d))
+    return F.when(d.between(value_col(lo), value_col(hi)), date_key(d))
 
 
 def order_facts(enriched_orders: DataFrame, bounds, with_buyer: bool = False) -> DataFrame:

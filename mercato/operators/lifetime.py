@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from mercato.functions.columns import value_col
 from mercato.session import checkpointed
 
 MAX_IN_MEMORY_ROWS = 2_000_000
@@ -167,12 +168,12 @@ def _fit(neg_loglik, start) -> np.ndarray:
 
 
 # ---------------------------------------------------------------- Spark side
-def buyer_summaries(enriched_orders: DataFrame, anchor: dt.date) -> DataFrame:
+def buyer_summaries(enriched_orders: DataFrame, anchor: dt.date | Column) -> DataFrame:
     """Per buyer: x (distinct purchase days - 1), t_x, T and mean order value."""
     return enriched_orders.groupBy("customer_unique_id").agg(
         (F.count_distinct("order_date") - 1).cast("int").alias("x"),
         F.datediff(F.max("order_date"), F.min("order_date")).alias("tx"),
-        F.datediff(F.lit(anchor), F.min("order_date")).alias("T"),
+        F.datediff(value_col(anchor), F.min("order_date")).alias("T"),
         F.avg(F.col("total_payment_value").cast("double")).alias("m"),
     )
 
@@ -223,7 +224,7 @@ def expected_purchases(params, horizon: float, x, tx, T) -> np.ndarray:
     return numerator / (1 + tail)
 
 
-def bgnbd_clv(enriched_orders: DataFrame, anchor: dt.date, horizon_days: int = 365) -> DataFrame:
+def bgnbd_clv(enriched_orders: DataFrame, anchor: dt.date | Column, horizon_days: int = 365) -> DataFrame:
     """Per buyer: frequency, recency and age in days, expected purchases over
     ``horizon_days``, expected mean order value and their product."""
     summaries = checkpointed(buyer_summaries(enriched_orders, anchor))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import date_key, year_month
+from mercato.functions.columns import date_key, scalar, year_month
 from mercato.functions.ranking import asc, desc, rank_within
 
 
@@ -81,7 +81,7 @@ def market_basket(enriched_items: DataFrame, min_pair_count: int = 5) -> DataFra
     """Product pairs (a < b) sharing at least ``min_pair_count`` orders, with
     support, both confidences and lift."""
     lines = baskets(enriched_items)
-    n_orders = lines.agg(F.count_distinct("order_id")).first()[0]
+    n_orders = scalar(lines, F.count_distinct("order_id"))
     product_orders = lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("_orders"), F.max("product_category_english").alias("_category")
     )
@@ -106,7 +106,7 @@ def market_basket(enriched_items: DataFrame, min_pair_count: int = 5) -> DataFra
         F.col("product_id").alias("product_b"), F.col("_category").alias("category_b"),
         F.col("_orders").alias("product_b_order_count"),
     )
-    n = F.lit(float(n_orders or 0))
+    n = n_orders.cast("double")
     pair = F.col("pair_count").cast("double")
     na, nb = F.col("product_a_order_count").cast("double"), F.col("product_b_order_count").cast("double")
     return (

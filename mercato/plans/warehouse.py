@@ -4,12 +4,11 @@ Each property is one model of the warehouse (staging, enriched views,
 dimensions, facts and marts), built from the properties it depends on, so a
 query plans only what it reads and Catalyst sees one logical plan per action.
 Scalars that parameterise later plans (the analysis anchor and the calendar's
-range) are computed once per warehouse as small aggregates.
+range) are scalar subqueries, so they stay inside the plan that uses them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,11 +90,11 @@ class Warehouse:
 
     # ---- scalars -------------------------------------------------------
     @cached_property
-    def calendar_bounds(self) -> tuple[dt.date | None, dt.date | None]:
+    def calendar_bounds(self):
         return facts.calendar_bounds(self.orders)
 
     @cached_property
-    def anchor(self) -> dt.date | None:
+    def anchor(self):
         """Latest order date among enriched orders: "now" for recency marts."""
         return customer.analysis_anchor(self.enriched_orders)
 

@@ -83,3 +83,4 @@ def test_percent_rank_matches_native(spark, skewed, descending):
     g = {r.id: r.pr for r in got.collect()}
     for r in want.collect():
         assert abs(g[r.id] - r.pr) < 1e-12
+
