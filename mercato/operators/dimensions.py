@@ -166,19 +166,28 @@ def product_dimension(
     of that product), then everything is one aggregation by product.
     """
     reviews = enriched_orders.select("order_id", "review_count", "total_score")
-    sales = (
-        enriched_items.join(reviews, "order_id", "left")
-        .groupBy("product_id")
+    # One row per (product, order) first: distinct order counts become plain
+    # counts, and an order's review totals repeat once per item row as in the
+    # per-item definition (so they are multiplied by the item rows).
+    per_order = (
+        enriched_items.groupBy("product_id", "order_id")
         .agg(
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-            F.count_distinct("order_id").alias("total_orders"),
-            F.count(F.lit(1)).alias("total_units_sold"),
-            F.sum(F.col("price") + F.col("freight_value")).cast("decimal(20,2)").alias("total_revenue"),
-            F.count_distinct(F.when(F.col("order_status") == "canceled", F.col("order_id"))).alias("canceled_orders"),
-            F.sum("review_count").alias("total_reviews"),
-            F.sum("total_score").alias("_score_sum"),
+            F.first("order_date").alias("order_date"),
+            F.count(F.lit(1)).alias("_items"),
+            F.sum(F.col("price") + F.col("freight_value")).alias("_revenue"),
+            F.max(F.col("order_status") == "canceled").alias("_canceled"),
         )
+        .join(reviews, "order_id", "left")
+    )
+    sales = per_order.groupBy("product_id").agg(
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("_items").alias("total_units_sold"),
+        F.sum("_revenue").cast("decimal(20,2)").alias("total_revenue"),
+        F.count_if(F.col("_canceled")).alias("canceled_orders"),
+        F.sum(F.col("review_count") * F.col("_items")).alias("total_reviews"),
+        F.sum(F.col("total_score") * F.col("_items")).alias("_score_sum"),
     )
     return products.join(sales, "product_id", "left").select(
         "product_id",
@@ -219,16 +228,38 @@ def seller_dimension(
     today = as_of_col(params.as_of)
     delivered = F.col("order_status") == "delivered"
     delivered_at = F.to_date("delivered_customer_date")
-    sales = enriched_items.groupBy("seller_id").agg(
+    # Delivery means are per item row, so they are carried as sums and counts
+    # through a first aggregation per (seller, order); distinct order counts
+    # then become plain counts, and the marketplace seller's many rows are
+    # combined map-side.
+    per_order = enriched_items.groupBy("seller_id", "order_id").agg(
+        F.first("order_date").alias("order_date"),
+        F.count(F.lit(1)).alias("_items"),
+        F.sum(F.col("price") + F.col("freight_value")).alias("_revenue"),
+        F.max(delivered).alias("_delivered"),
+        *[
+            agg
+            for name, start in (
+                ("delivery", F.col("order_date")),
+                ("transit", F.to_date("delivered_carrier_date")),
+                ("fulfillment", F.to_date("order_approved_at")),
+            )
+            for agg in (
+                F.sum(F.when(delivered, F.datediff(delivered_at, start))).alias(f"_{name}_sum"),
+                F.count(F.when(delivered, F.datediff(delivered_at, start))).alias(f"_{name}_n"),
+            )
+        ],
+    )
+    sales = per_order.groupBy("seller_id").agg(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count(F.lit(1)).alias("total_items_sold"),
-        F.sum(F.col("price") + F.col("freight_value")).cast("decimal(20,2)").alias("total_revenue"),
-        F.count_distinct(F.when(delivered, F.col("order_id"))).alias("successful_orders"),
-        F.avg(F.when(delivered, F.datediff(delivered_at, "order_date"))).alias("average_delivery_days"),
-        F.avg(F.when(delivered, F.datediff(delivered_at, F.to_date("delivered_carrier_date")))).alias("average_shipping_transit_days"),
-        F.avg(F.when(delivered, F.datediff(delivered_at, F.to_date("order_approved_at")))).alias("average_fulfillment_days"),
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("_items").alias("total_items_sold"),
+        F.sum("_revenue").cast("decimal(20,2)").alias("total_revenue"),
+        F.count_if(F.col("_delivered")).alias("successful_orders"),
+        safe_div(F.sum("_delivery_sum"), F.sum("_delivery_n")).alias("average_delivery_days"),
+        safe_div(F.sum("_transit_sum"), F.sum("_transit_n")).alias("average_shipping_transit_days"),
+        safe_div(F.sum("_fulfillment_sum"), F.sum("_fulfillment_n")).alias("average_fulfillment_days"),
     )
     primary = seller_primary_category(enriched_items).drop("items_sold")
     geo = geolocation.select("zip_code", "latitude", "longitude")
