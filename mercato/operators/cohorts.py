@@ -85,7 +85,7 @@ def value_weighted_retention(
 
 def cohort_comparison(retention: DataFrame) -> DataFrame:
     """Retention minus that of the latest earlier cohort with the same period."""
-    w = Window.partitionBy("period_number").orderBy("cohort_month")
+    w = Window.partitionBy("period_number").orderBy(F.col("cohort_month").asc_nulls_last())
     return retention.select(
         "cohort_month", "period_number", "retention_rate",
         F.lag("retention_rate").over(w).alias("previous_cohort_rate"),

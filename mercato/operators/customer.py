@@ -8,6 +8,7 @@ ordered key ranges instead of ranking them in one task.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,17 +86,16 @@ def customer_lifetime_value(
     )
     global_gap = scalar(base, F.avg(own_gap))
     global_aov = scalar(base, F.avg("average_order_value"))
-    fallback = cohort_avgs.select(
-        "cohort_month",
-        F.coalesce("_cohort_gap", global_gap.cast("double")).alias("_fb_gap"),
-        F.coalesce("_cohort_aov", global_aov.cast("double")).alias("_fb_aov"),
-    )
     n = F.col("total_orders")
     gap = F.when(n > 1, own_gap).otherwise(F.col("_fb_gap"))
     lam = F.when(n > 1, safe_div(n - 1, "customer_tenure_days")).otherwise(safe_div(F.lit(1.0), F.col("_fb_gap")))
-    with_rates = base.join(F.broadcast(fallback), "cohort_month", "left").select(
-        "*", gap.alias("gap"), lam.alias("lam")
-    )
+    # The global means apply to buyers whose cohort has no repeat buyer, and
+    # to a NULL cohort month, which matches no cohort row.
+    with_rates = base.join(F.broadcast(cohort_avgs), "cohort_month", "left").select(
+        "*",
+        F.coalesce("_cohort_gap", global_gap.cast("double")).alias("_fb_gap"),
+        F.coalesce("_cohort_aov", global_aov.cast("double")).alias("_fb_aov"),
+    ).select("*", gap.alias("gap"), lam.alias("lam"))
     p = F.exp(-F.col("lam") * F.col("days_since_last_order"))
     expected = strict_least(
         p * safe_div(F.lit(horizon), "gap"),
@@ -244,7 +244,10 @@ def simple_clv(customer_dim: DataFrame, lifespan_years: float = 3.0, margin: flo
     value = F.round(F.col("average_order_value") * freq * F.lit(float(lifespan_years)), 2)
     return buyers(customer_dim).select(
         "customer_unique_id", "average_order_value", freq.alias("purchase_frequency"),
-        value.alias("simple_clv"), F.round(value * F.lit(float(margin)), 2).alias("acquisition_budget"),
+        value.alias("simple_clv"),
+        # The budget scales a 2-decimal amount by a decimal margin: done in
+        # exact decimal arithmetic so that halves round up (204.675 -> 204.68).
+        F.round(value.cast("decimal(20,2)") * F.lit(Decimal(str(margin))), 2).cast("double").alias("acquisition_budget"),
     )
 
 
