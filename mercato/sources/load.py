@@ -60,4 +60,57 @@ def raw_load_audit(spark: SparkSession, data_dir: str, store: TableStore) -> Dat
     return row_count_audit(load_raw_tables(spark, data_dir, store))
 
 
-__all__ = ["RAW_SCHEMAS", "load_raw_tables", "row_count_audit", "raw_load_audit", "MissingSourceError"]
+
+
+def ingest_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """A header CSV file or folder as a raw table.
+
+    With a declared ``schema`` the columns are read by position with those
+    names and types; without one the types are inferred from the data (an
+    extra pass over the files). Column names are lower-cased either way,
+    quoted fields may span lines, and padding inside fields is kept.
+    """
+    reader = (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("mode", "FAILFAST")
+    )
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    df = reader.csv(path)
+    return df.toDF(*[c.strip().lower() for c in df.columns])
+
+
+def ingest_dataset(
+    spark: SparkSession, folder: str, mapping: dict[str, str], store: TableStore, declared: bool = True
+) -> DataFrame:
+    """Load every file named in ``mapping`` (file name -> table name) from
+    ``folder`` into raw tables and report rows per table and in total.
+
+    Every file is checked first, so a missing one stops the load before
+    anything is written.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    missing = []
+    for file_name in mapping:
+        p = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_name}")
+        if not p.getFileSystem(conf).exists(p):
+            missing.append(file_name)
+    if missing:
+        raise MissingSourceError(f"missing source files: {', '.join(missing)}")
+    tables = {}
+    for file_name, table in mapping.items():
+        schema = RAW_SCHEMAS.get(table) if declared else None
+        df = ingest_csv(spark, f"{folder.rstrip('/')}/{file_name}", schema)
+        tables[table] = store.replace(f"raw_{table}", df)
+    return row_count_audit(tables)
+
+
+__all__ = [
+    "RAW_SCHEMAS", "load_raw_tables", "row_count_audit", "raw_load_audit", "ingest_csv", "ingest_dataset",
+    "MissingSourceError",
+]

@@ -94,3 +94,25 @@ def test_backfill_rewrites_only_the_range(spark, scratch):
     assert got == {"k1": 1, "k2": 7, "k3": 1, "k4": 7}
     again = incremental.backfill(store, "facts", fresh, "order_date", d(2017, 11, 1), d(2017, 11, 30))
     assert {r.order_key: r.value for r in again.collect()} == got
+
+
+def test_ingest_dataset_from_csv_round_trip(spark, scratch, sf0001):
+    store = TableStore.create(spark, "csv-load", base=scratch)
+    folder = store.path("files")
+    tables = {"sellers": "olist_sellers.csv", "order_payments": "olist_payments.csv"}
+    originals = {}
+    for table, file_name in tables.items():
+        df = spark.read.parquet(os.path.join(sf0001, f"{table}.parquet"))
+        originals[table] = df
+        (df.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(os.path.join(folder, file_name)))
+    audit = load.ingest_dataset(spark, folder, {f: t for t, f in tables.items()}, store)
+    counts = {r.table_name: r.rows_count for r in audit.collect()}
+    for table, df in originals.items():
+        stored = store.read(f"raw_{table}")
+        assert counts[table.upper()] == df.count()
+        assert_same_rows(rows(stored.collect()), rows(df.collect()), table)
+    inferred = load.ingest_csv(spark, os.path.join(folder, tables["order_payments"]))
+    assert dict(inferred.dtypes)["payment_value"] == "double"
+    with pytest.raises(load.MissingSourceError):
+        load.ingest_dataset(spark, folder, {"absent.csv": "sellers"}, store)
