@@ -39,12 +39,36 @@ def typed_snapshot(order_headers: DataFrame) -> DataFrame:
 
 
 def winning_records(feed: DataFrame) -> DataFrame:
-    """One row per order: its latest record (by changed_at, then change_id)."""
-    record = F.struct(*[F.col(c) for c in ["op", *ORDER_COLUMNS, "changed_at", "change_id"]])
-    order = F.struct("changed_at", "change_id")
+    """One row per order: its latest record (by changed_at, then change_id).
+
+    Copies of one change share every field but the arrival time, so the
+    ordering continues with the earliest arrival and then the record itself,
+    which makes the choice deterministic even for conflicting copies.
+    """
+    fields = ["op", *ORDER_COLUMNS, "changed_at", "change_id"]
+    arrival = F.col("received_at") if "received_at" in feed.columns else F.lit(None).cast("timestamp_ntz")
+    order = F.struct(
+        F.col("changed_at"), F.col("change_id"), (-F.unix_micros(arrival.cast("timestamp"))).alias("_first_arrival"),
+        *[F.col(c) for c in fields],
+    )
+    record = F.struct(*[F.col(c) for c in fields])
     return feed.groupBy(F.col("order_id").alias("_oid")).agg(F.max_by(record, order).alias("w")).select("w.*")
 
 
+def unique_changes(feed: DataFrame) -> DataFrame:
+    """One record per change_id: the first to arrive (the original of any
+    re-sent copy); conflicting copies that arrived together keep the latest
+    changed_at, then the greatest record."""
+    fields = [c for c in feed.columns if c != "change_id"]
+    order = F.struct(
+        (-F.unix_micros(F.col("received_at").cast("timestamp"))).alias("_first_arrival"),
+        *[F.col(c) for c in ["changed_at", *[f for f in fields if f not in ("received_at", "changed_at")]]],
+    )
+    return feed.groupBy("change_id").agg(F.max_by(F.struct(*fields), order).alias("r")).select(
+        "change_id", "r.*"
+    ).select(*feed.columns)
+
+
 def apply_changes(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
     """The snapshot after the log: winning inserts and updates replace or add
     orders, winning deletes remove them, orders without records stay."""
@@ -81,9 +105,7 @@ def status_history(feed: DataFrame) -> DataFrame:
     closes the open interval without opening one. An order has a handful of
     records, so the per-order window is small whatever the feed's size.
     """
-    records = typed_feed(feed).select("order_id", "op", "order_status", "changed_at", "change_id").dropDuplicates(
-        ["change_id"]
-    )
+    records = unique_changes(typed_feed(feed)).select("order_id", "op", "order_status", "changed_at", "change_id")
     w = Window.partitionBy("order_id").orderBy("changed_at", "change_id")
     marked = records.withColumn("_prev_status", F.lag("order_status").over(w))
     kept = marked.filter(

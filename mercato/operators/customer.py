@@ -404,7 +404,13 @@ def reactivation_rate(enriched_orders: DataFrame, gap_days: int = 90) -> DataFra
     (buyer, date) and an equi-join on rank - 1, not from a per-buyer window,
     so a buyer with a huge order history is not sorted in one task.
     """
-    days = enriched_orders.select("customer_unique_id", "order_date").distinct()
+    # Orders of an unknown person or without a date cannot be placed in a
+    # buyer's history and are left out.
+    days = (
+        enriched_orders.select("customer_unique_id", "order_date")
+        .filter(F.col("customer_unique_id").isNotNull() & F.col("order_date").isNotNull())
+        .distinct()
+    )
     ranked = global_rank(days, [asc("customer_unique_id"), asc("order_date")], "_r", None)
     prev = ranked.select(
         F.col("customer_unique_id").alias("_p_buyer"), (F.col("_r") + 1).alias("_r"),

@@ -48,7 +48,10 @@ def merge_upsert(
     keys = updates.select(key).distinct()
     old_months = stored.join(keys, key, "left_semi").select(PARTITION)
     touched = updates.select(PARTITION).union(old_months).distinct()
-    kept = stored.join(touched, PARTITION, "left_semi").join(keys, key, "left_anti")
+    # Null-safe: rows without a date live in the NULL partition.
+    kept = stored.join(touched, stored[PARTITION].eqNullSafe(touched[PARTITION]), "left_semi").join(
+        keys, key, "left_anti"
+    )
     merged = kept.unionByName(updates.select(*stored.columns))
     staging = f"{name}__staging"
     store.replace(staging, merged, partition_by=[PARTITION])

@@ -28,7 +28,10 @@ def apply_order_log(snapshot: DataFrame, feed: DataFrame, store: TableStore) ->
     old_months = stored.join(touched_orders, "order_id", "left_semi").select(MONTH)
     new_rows = _month(winners.filter(F.col("op") != "D").select(*changes.ORDER_COLUMNS))
     touched = old_months.union(new_rows.select(MONTH)).distinct()
-    kept = stored.join(touched, MONTH, "left_semi").join(touched_orders, "order_id", "left_anti")
+    # Null-safe: orders without a purchase time live in the NULL partition.
+    kept = stored.join(touched, stored[MONTH].eqNullSafe(touched[MONTH]), "left_semi").join(
+        touched_orders, "order_id", "left_anti"
+    )
     merged = kept.unionByName(new_rows.select(*stored.columns))
     store.replace(f"{SNAPSHOT}__staging", merged, partition_by=[MONTH])
     result = store.replace_partitions(SNAPSHOT, store.read(f"{SNAPSHOT}__staging"), [MONTH])
