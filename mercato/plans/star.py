@@ -56,9 +56,20 @@ def order_item_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 FACT_PARTITION = incremental.PARTITION
 
 
+# Shared models stored before the marts, in dependency order; each later
+# model reads the stored tables instead of recomputing them from raw data.
+SHARED_MODELS = (
+    "customers", "geolocation", "order_items", "payments", "reviews", "orders", "products", "sellers",
+    "enriched_orders", "enriched_items", "customer_dim",
+)
+
+
 def build_warehouse(w: Warehouse, store: TableStore) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Store every dimension and mart in dependency order (the order facts
-    partitioned by order month), then run the model tests on the stored tables."""
+    """Store the staging tables, the enriched views and the customer dimension,
+    then every dimension and mart in dependency order (the order facts
+    partitioned by order month), and run the model tests on the stored tables."""
+    for name in SHARED_MODELS:
+        w.pin(**{name: store.replace(f"model_{name}", getattr(w, name))})
     stored = {}
     for name, df in w.marts().items():
         if name in ("order_facts", "order_item_facts"):

@@ -40,6 +40,15 @@ class Warehouse:
         for name, df in (raw_overrides or {}).items():
             self.raw._cache[name] = df
 
+    def pin(self, **models: DataFrame) -> "Warehouse":
+        """Use the given DataFrames (typically stored tables) for the named
+        models, so that later models read them instead of recomputing them."""
+        for name, df in models.items():
+            if not isinstance(getattr(type(self), name, None), cached_property):
+                raise AttributeError(f"no model named {name}")
+            self.__dict__[name] = df
+        return self
+
     # ---- staging -------------------------------------------------------
     @cached_property
     def customers(self) -> DataFrame:
