@@ -106,20 +106,25 @@ def _range_boundaries(keyed: DataFrame, key_names: list[str], n_rows: int, n_ran
 
 
 def _range_id(keyed: DataFrame, key_names: list[str], bounds) -> Column:
+    """Index of the key range a row falls in: the number of boundaries below
+    its key. A balanced tree of comparisons finds it in about log2(ranges)
+    comparisons per row."""
     if not bounds:
         return F.lit(0)
     fields = keyed.schema
     key_struct = F.struct(*[F.col(k) for k in key_names])
-    terms = []
-    for b in bounds:
-        lit_struct = F.struct(
-            *[F.lit(v).cast(fields[k].dataType).alias(k) for k, v in zip(key_names, b)]
-        )
-        terms.append(F.when(key_struct > lit_struct, 1).otherwise(0))
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+    lits = [
+        F.struct(*[F.lit(v).cast(fields[k].dataType).alias(k) for k, v in zip(key_names, b)]) for b in bounds
+    ]
+
+    def search(lo: int, hi: int) -> Column:
+        # Rows reaching here lie above bounds[lo - 1] and at or below bounds[hi].
+        if lo > hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key_struct > lits[mid], search(mid + 1, hi)).otherwise(search(lo, mid - 1))
+
+    return search(0, len(lits) - 1)
 
 
 def global_rank(
@@ -237,7 +242,8 @@ def rank_within(
     A plain window partitioned by the group puts a whole group (a month of
     products, say) in one task. Instead the rows get one exact global rank
     over (group, keys); each group's rank offset is its smallest global rank
-    less one, taken from a one-row-per-group aggregate that is broadcast.
+    less one, taken from a one-row-per-group aggregate that is broadcast, so
+    the groups must be few (months, metrics), not one per entity.
     """
     ranked = global_rank(
         df, [asc(group_col), *keys], "_global_rank", None, rows_per_range=rows_per_range, materialize=materialize
