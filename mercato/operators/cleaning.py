@@ -7,7 +7,7 @@ window per review id).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import (
@@ -81,23 +81,31 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
     """Latest answer per review id (as stored, untrimmed).
 
     A NULL answer time ranks above every value; remaining ties go to the
-    smallest order id, so the result does not depend on input order.
+    smallest order id, so the result does not depend on input order. The
+    choice is a ``min_by`` over that ordering, a partial aggregate, so a review
+    id repeated many times is reduced map-side instead of sorted in one task.
     """
-    w = Window.partitionBy("review_id").orderBy(
-        F.col("_answered").desc_nulls_first(), F.col("order_id").asc_nulls_last()
+    answered = ts_ntz("review_answer_timestamp")
+    ordering = F.struct(
+        F.when(answered.isNull(), 0).otherwise(1).alias("_null_last"),
+        (-F.unix_micros(answered.cast("timestamp"))).alias("_latest_first"),
+        F.col("order_id").alias("_order_id"),
+    )
+    record = F.struct(
+        "order_id", "review_score", "review_comment_title", "review_comment_message", "review_creation_date",
+        answered.alias("answered"),
     )
     return (
-        raw.withColumn("_answered", ts_ntz("review_answer_timestamp"))
-        .withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
+        raw.groupBy("review_id")
+        .agg(F.min_by(record, ordering).alias("r"))
         .select(
             strip_ws("review_id").alias("review_id"),
-            strip_ws("order_id").alias("order_id"),
-            F.col("review_score").cast("int").alias("score"),
-            strip_ws("review_comment_title").alias("comment_title"),
-            strip_ws("review_comment_message").alias("comment_message"),
-            F.to_date(ts_ntz("review_creation_date")).alias("creation_date"),
-            F.col("_answered").alias("answer_date"),
+            strip_ws("r.order_id").alias("order_id"),
+            F.col("r.review_score").cast("int").alias("score"),
+            strip_ws("r.review_comment_title").alias("comment_title"),
+            strip_ws("r.review_comment_message").alias("comment_message"),
+            F.to_date(ts_ntz("r.review_creation_date")).alias("creation_date"),
+            F.col("r.answered").alias("answer_date"),
         )
     )
 

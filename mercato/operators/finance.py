@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.columns import date_key, pct, safe_div, year_month
 from mercato.functions.ranking import asc, desc, global_rank
+from mercato.session import checkpointed
 
 # Money sums keep two decimals: per group 20 digits, running totals 30.
 MONEY_SUM = "decimal(20,2)"
@@ -82,7 +83,13 @@ def order_funnel(enriched_orders: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- daily series
 def daily_activity(enriched_orders: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per calendar day: order counts and money, zero on days without orders."""
+    """Per calendar day: order counts and money, zero on days without orders.
+
+    The result has one row per day, however many orders there are, and the
+    series marts read it several times (self-joins for prior periods, several
+    windows), so it is stored once: the reads then cost nothing and the
+    lineage to the order tables is cut.
+    """
     per_day = enriched_orders.groupBy(F.col("order_date").alias("date")).agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.count_if(F.col("order_status") == "delivered").alias("delivered_orders"),
@@ -95,7 +102,7 @@ def daily_activity(enriched_orders: DataFrame, calendar: DataFrame) -> DataFrame
     zero_money = F.lit(0).cast("decimal(20,2)")
     days = calendar.select("date", "date_key", "year", "quarter_number", "month", "iso_year", "week",
                            "iso_year_week")
-    return days.join(per_day, "date", "left").select(
+    return checkpointed(days.join(per_day, "date", "left").select(
         "date", "date_key", "year", "quarter_number", "month", "iso_year", "week", "iso_year_week",
         F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"),
         F.coalesce("delivered_orders", F.lit(0)).cast("bigint").alias("delivered_orders"),
@@ -106,7 +113,7 @@ def daily_activity(enriched_orders: DataFrame, calendar: DataFrame) -> DataFrame
         F.coalesce("total_reviews", F.lit(0)).cast("bigint").alias("total_reviews"),
         safe_div("total_revenue", "total_orders").alias("average_order_value"),
         safe_div("_score_sum", "total_reviews").alias("avg_review_score"),
-    )
+    ))
 
 
 def _shifted(series: DataFrame, shift, names: dict) -> DataFrame:
