@@ -29,6 +29,14 @@ from mercato.session import checkpointed
 
 DEFAULT_ROWS_PER_RANGE = 2_000_000
 SAMPLES_PER_RANGE = 40
+# Session setting that overrides the rows per key range (one task's sort).
+ROWS_PER_RANGE_CONF = "mercato.ranking.rowsPerRange"
+
+
+def _rows_per_range(df: DataFrame, explicit: int | None) -> int:
+    if explicit:
+        return explicit
+    return int(df.sparkSession.conf.get(ROWS_PER_RANGE_CONF, str(DEFAULT_ROWS_PER_RANGE)))
 
 
 @dataclass(frozen=True)
@@ -134,7 +142,7 @@ def global_rank(
     total_col: str | None = "_total",
     running_sum: str | None = None,
     running_sum_col: str = "_running_sum",
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    rows_per_range: int | None = None,
     seed: int = 17,
     materialize: bool = True,
 ) -> DataFrame:
@@ -154,7 +162,7 @@ def global_rank(
     if materialize:
         keyed = checkpointed(keyed)
     n_rows = keyed.count()
-    n_ranges = max(1, math.ceil(n_rows / max(1, rows_per_range)))
+    n_ranges = max(1, math.ceil(n_rows / max(1, _rows_per_range(df, rows_per_range))))
     bounds = _range_boundaries(keyed, key_names, n_rows, n_ranges, seed)
     ranged = keyed.withColumn("_range", _range_id(keyed, key_names, bounds))
 
@@ -219,7 +227,7 @@ def with_ntile(
     keys: list[SortKey],
     buckets: int,
     out_col: str,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    rows_per_range: int | None = None,
 ) -> DataFrame:
     """Add ``out_col`` = exact ``ntile(buckets)`` over ``keys``."""
     ranked = global_rank(df, keys, "_nt_rank", "_nt_total", rows_per_range=rows_per_range)
@@ -233,7 +241,7 @@ def rank_within(
     group_col: str,
     keys: list[SortKey],
     rank_col: str,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    rows_per_range: int | None = None,
     size_col: str | None = None,
     materialize: bool = True,
 ) -> DataFrame:

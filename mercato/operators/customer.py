@@ -17,7 +17,7 @@ from mercato.config import Params
 from mercato.functions.columns import (
     as_of_col, ladder, months_between_calendar, pct, safe_div, scalar, strict_least, value_col,
 )
-from mercato.functions.ranking import DEFAULT_ROWS_PER_RANGE, asc, desc, global_rank, with_ntile
+from mercato.functions.ranking import asc, desc, global_rank, with_ntile
 from mercato.operators.dimensions import buyers, customer_dimension
 from mercato.session import checkpointed
 
@@ -28,7 +28,7 @@ def analysis_anchor(enriched_orders: DataFrame) -> Column:
 
 
 def rfm_segments(
-    customer_dim: DataFrame, anchor: dt.date | Column, rows_per_range: int = DEFAULT_ROWS_PER_RANGE
+    customer_dim: DataFrame, anchor: dt.date | Column, rows_per_range: int | None = None
 ) -> DataFrame:
     base = buyers(customer_dim).select(
         "customer_unique_id",
@@ -62,7 +62,7 @@ def customer_lifetime_value(
     customer_dim: DataFrame,
     anchor: dt.date | Column,
     params: Params,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    rows_per_range: int | None = None,
 ) -> DataFrame:
     """Exponential-decay CLV forecast with cohort and global fallbacks."""
     horizon = float(params.clv_horizon_days)
