@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import as_of_col, months_between_calendar, pct, safe_div
+from mercato.functions.columns import as_of_col, months_between_calendar, pct
 from mercato.operators.customer import cohort_activity, person_cohorts
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mercato.config import Params
 from mercato.functions.columns import (
-    as_of_col, date_key, ladder, months_between_calendar, safe_div, surrogate_key,
+    as_of_col, date_key, ladder, months_between_calendar, safe_div,
 )
 
 

@@ -12,12 +12,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mercato.config import DEFAULT_AS_OF, Params
-from mercato.operators import (
-    cleaning, cohorts, customer, delivery, dimensions, enrich, facts, finance, marketing, measures, trends,
-)
+from mercato.operators import cleaning, customer, dimensions, enrich, facts, finance, marketing
 from mercato.sources.tables import RawTables
 
 

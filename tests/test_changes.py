@@ -15,8 +15,8 @@ STATUSES = ["created", "approved", "shipped", "delivered", "canceled "]
 
 
 def make_feed(n_orders=12, seed=5):
-    """Random feed records: repeated changes per order, re-sent copies, late
-    arrivals, ties on changed_at and deletes."""
+    """Random feed records, made up for the test: repeated changes per order,
+    re-sent copies, late arrivals, ties on changed_at and deletes."""
     rng = random.Random(seed)
     base = dt.datetime(2018, 1, 1)
     recs, cid = [], 0

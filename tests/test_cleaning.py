@@ -6,7 +6,6 @@ import datetime as dt
 
 from mercato.functions.columns import round_half_up_decimal, strip_ws, title_case
 from mercato.operators import cleaning
-from pyspark.sql import functions as F
 
 
 def test_title_case_and_strip(spark):

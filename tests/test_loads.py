@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.operators import incremental
@@ -99,7 +98,7 @@ def test_backfill_rewrites_only_the_range(spark, scratch):
 def test_ingest_dataset_from_csv_round_trip(spark, scratch, sf0001):
     store = TableStore.create(spark, "csv-load", base=scratch)
     folder = store.path("files")
-    tables = {"sellers": "olist_sellers.csv", "order_payments": "olist_payments.csv"}
+    tables = {"sellers": "sellers.csv", "order_payments": "payments.csv"}
     originals = {}
     for table, file_name in tables.items():
         df = spark.read.parquet(os.path.join(sf0001, f"{table}.parquet"))
