@@ -383,3 +383,66 @@ def leaderboards(buyers: DataFrame, churn: DataFrame, categories: DataFrame, bas
     for b in boards[1:]:
         out = out.unionByName(b)
     return out
+
+
+# ---------------------------------------------------------------- executive page and leaderboards
+def executive_summary(facts_with_buyer: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per order month: payments revenue, orders, distinct buyers, order value,
+    and the month's top category by item revenue (ties to the smaller name).
+
+    The top category is a ``min_by`` over (revenue descending, name), a
+    partial aggregate per month rather than a sort of the month's categories.
+    """
+    monthly = facts_with_buyer.groupBy(year_month("order_date").alias("year_month")).agg(
+        F.sum("total_payment_value").cast(MONEY_SUM).alias("revenue"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("customer_unique_id").alias("customers"),
+    )
+    known = categories.filter(F.col("product_category").isNotNull())
+    top = known.groupBy("year_month").agg(
+        F.min_by(
+            F.struct("product_category", "total_revenue"),
+            F.struct((-F.col("total_revenue")).alias("_desc"), F.col("product_category")),
+        ).alias("t")
+    ).select("year_month", F.col("t.product_category").alias("top_category"),
+             F.col("t.total_revenue").alias("top_category_revenue"))
+    return monthly.join(top, "year_month", "left").select(
+        "year_month", "revenue", "orders", "customers",
+        _fraction_or_zero("revenue", "orders").alias("average_order_value"),
+        "top_category", "top_category_revenue",
+    )
+
+
+def category_heatmap(category_pairs: DataFrame, enriched_items: DataFrame) -> DataFrame:
+    """Both directions of every category pair with the orders holding both and
+    the share of the row category's orders that also hold the column category."""
+    per_category = (
+        enriched_items.filter(F.col("product_category_english").isNotNull())
+        .groupBy(F.col("product_category_english").alias("category"))
+        .agg(F.count_distinct("order_id").alias("_category_orders"))
+    )
+    both_ways = category_pairs.select(
+        F.col("category_a").alias("row_category"), F.col("category_b").alias("column_category"), "orders"
+    ).unionByName(category_pairs.select(
+        F.col("category_b").alias("row_category"), F.col("category_a").alias("column_category"), "orders"
+    ))
+    return both_ways.join(
+        per_category, both_ways["row_category"] == per_category["category"]
+    ).select(
+        "row_category", "column_category", F.col("orders").alias("co_orders"),
+        F.round(F.lit(100.0) * safe_div("orders", "_category_orders"), 2).alias("share_of_row_pct"),
+    )
+
+
+def seller_leaderboard(seller_dim: DataFrame, scorecard: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` sellers with the greatest revenue (ties by id) with orders,
+    state, on-time share of delivered orders and mean review."""
+    board = seller_dim.filter(F.col("total_orders") > 0).select(
+        "seller_id", "state", "total_revenue", "total_orders"
+    ).join(scorecard.select("seller_id", "late_delivery_rate", "avg_review"), "seller_id", "left")
+    top = board.orderBy(F.col("total_revenue").desc(), F.col("seller_id").asc()).limit(k)
+    w = Window.orderBy(F.col("total_revenue").desc(), F.col("seller_id").asc())
+    return top.select(
+        F.row_number().over(w).cast("int").alias("rank"), "seller_id", "state", "total_revenue", "total_orders",
+        (F.lit(1.0) - F.col("late_delivery_rate")).alias("on_time_rate"), "avg_review",
+    )

@@ -59,3 +59,9 @@ def basket_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def geo_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders, order value, reviews and delivery rates per state."""
     return measures.geo_report(Warehouse(spark, data_dir).geo_performance)
+
+
+def category_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category-by-category co-purchase counts and shares, both directions."""
+    w = Warehouse(spark, data_dir)
+    return measures.category_heatmap(marketing.category_basket(w.enriched_items), w.enriched_items)

@@ -175,3 +175,17 @@ def leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten buyers, at-risk buyers, categories, product pairs and states."""
     w = Warehouse(spark, data_dir)
     return measures.leaderboards(w.buyers, w.churn, w.category_performance, w.market_basket, w.geo_performance, 10)
+
+
+def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue, orders, buyers, order value and the top category."""
+    w = Warehouse(spark, data_dir)
+    return measures.executive_summary(w.facts_with_buyer, w.category_performance)
+
+
+def seller_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 sellers with the greatest revenue, with on-time rate and review."""
+    w = Warehouse(spark, data_dir)
+    return measures.seller_leaderboard(
+        w.seller_dim, delivery.seller_scorecard(w.seller_dim, w.enriched_items, w.order_facts), 100
+    )

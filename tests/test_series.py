@@ -3,6 +3,8 @@ brute-force pandas versions over the same enriched orders (sf0.01)."""
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -102,3 +104,58 @@ def test_leaderboards(warehouse):
     by_state = states.groupby("state")["total_revenue"].sum().reset_index()
     want_states = by_state.sort_values(["total_revenue", "state"], ascending=[False, True]).head(5)["state"]
     assert list(boards[boards.board == "states_by_revenue"].sort_values("rank")["item"]) == list(want_states)
+
+
+def test_executive_summary(warehouse):
+    got = measures.executive_summary(warehouse.facts_with_buyer, warehouse.category_performance).toPandas()
+    got = got.set_index("year_month")
+    facts = warehouse.facts_with_buyer.select("order_date", "customer_unique_id", "total_payment_value").toPandas()
+    facts["ym"] = pd.to_datetime(facts["order_date"]).dt.strftime("%Y-%m")
+    facts["pay"] = facts["total_payment_value"].astype(float)
+    per = facts.groupby("ym").agg(orders=("pay", "size"), revenue=("pay", "sum"),
+                                  customers=("customer_unique_id", "nunique"))
+    items = warehouse.enriched_items.select("order_date", "product_category_english", "price",
+                                            "freight_value").toPandas().dropna(subset=["product_category_english"])
+    items["ym"] = pd.to_datetime(items["order_date"]).dt.strftime("%Y-%m")
+    items["v"] = items["price"].astype(float) + items["freight_value"].astype(float)
+    cat = items.groupby(["ym", "product_category_english"])["v"].sum().reset_index()
+    for ym, row in per.iterrows():
+        g = got.loc[ym]
+        assert g["orders"] == row["orders"] and g["customers"] == row["customers"]
+        assert abs(float(g["revenue"]) - row["revenue"]) < 1e-6
+        month = cat[cat.ym == ym].sort_values(["v", "product_category_english"], ascending=[False, True])
+        if len(month):
+            assert g["top_category"] == month.iloc[0]["product_category_english"]
+
+
+def test_category_heatmap(warehouse):
+    from mercato.operators import marketing
+
+    got = measures.category_heatmap(marketing.category_basket(warehouse.enriched_items),
+                                    warehouse.enriched_items).toPandas()
+    items = warehouse.enriched_items.select("order_id", "product_category_english").toPandas()
+    items = items.dropna().drop_duplicates()
+    per_order = items.groupby("order_id")["product_category_english"].apply(set)
+    counts, totals = {}, items.groupby("product_category_english")["order_id"].nunique()
+    for cats in per_order:
+        for a in cats:
+            for b in cats:
+                if a != b:
+                    counts[(a, b)] = counts.get((a, b), 0) + 1
+    assert len(got) == len(counts)
+    for r in got.itertuples():
+        assert counts[(r.row_category, r.column_category)] == r.co_orders
+        share = Decimal(100 * r.co_orders) / Decimal(int(totals[r.row_category]))
+        assert r.share_of_row_pct == float(share.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+
+def test_seller_leaderboard(warehouse):
+    from mercato.operators import delivery
+
+    card = delivery.seller_scorecard(warehouse.seller_dim, warehouse.enriched_items, warehouse.order_facts)
+    got = measures.seller_leaderboard(warehouse.seller_dim, card, 10).toPandas().sort_values("rank")
+    dim = warehouse.seller_dim.select("seller_id", "total_revenue", "total_orders").toPandas()
+    dim = dim[dim.total_orders > 0].copy()
+    dim["total_revenue"] = dim["total_revenue"].astype(float)
+    want = dim.sort_values(["total_revenue", "seller_id"], ascending=[False, True]).head(10)
+    assert list(got["seller_id"]) == list(want["seller_id"]) and list(got["rank"]) == list(range(1, 11))
