@@ -145,13 +145,15 @@ def global_rank(
     rows_per_range: int | None = None,
     seed: int = 17,
     materialize: bool = True,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add a 1-based ``row_number`` over the total order ``keys``.
 
     Optionally adds the row count of the whole input (``total_col``) and the
     running sum of ``running_sum`` up to and including the row, in that order,
     with the sum over all rows in ``<running_sum_col>_total``. ``materialize``
-    False skips the checkpoint when the input is already stored.
+    False skips the checkpoint when the input is already stored, and a known
+    ``n_rows`` skips the count.
     """
     key_exprs = _ascending_exprs(df, keys)
     key_names = [name for i in range(len(keys)) for name in (f"_rk{i}n", f"_rk{i}")]
@@ -161,7 +163,8 @@ def global_rank(
     keyed = df.select("*", *key_exprs)
     if materialize:
         keyed = checkpointed(keyed)
-    n_rows = keyed.count()
+    if n_rows is None:
+        n_rows = keyed.count()
     n_ranges = max(1, math.ceil(n_rows / max(1, _rows_per_range(df, rows_per_range))))
     bounds = _range_boundaries(keyed, key_names, n_rows, n_ranges, seed)
     ranged = keyed.withColumn("_range", _range_id(keyed, key_names, bounds))
@@ -293,3 +296,31 @@ def percent_rank_distributed(
         )
         .drop(key, "_pr_row", "_pr_n", "_pr_first")
     )
+
+
+def with_ntiles(
+    df: DataFrame,
+    id_col: str,
+    specs: list[tuple[str, SortKey]],
+    buckets: int,
+    rows_per_range: int | None = None,
+) -> DataFrame:
+    """Several exact ``ntile(buckets)`` columns, each over one sort key with
+    ``id_col`` ascending as the tie-break.
+
+    The input is stored once and counted once; every ranking then reads the
+    stored rows, and the scores are joined back by id.
+    """
+    stored = checkpointed(df)
+    n = stored.count()
+    out = stored
+    for out_col, key in specs:
+        ranked = global_rank(
+            stored.select(id_col, key.column), [key, asc(id_col)], "_nt_rank", "_nt_total",
+            rows_per_range=rows_per_range, materialize=False, n_rows=n,
+        )
+        scores = ranked.select(
+            F.col(id_col).alias("_nt_id"), exact_ntile("_nt_rank", "_nt_total", buckets).alias(out_col)
+        )
+        out = out.join(scores, out[id_col] == scores["_nt_id"]).drop("_nt_id")
+    return out

@@ -17,7 +17,7 @@ from mercato.config import Params
 from mercato.functions.columns import (
     as_of_col, ladder, months_between_calendar, pct, safe_div, scalar, strict_least, value_col,
 )
-from mercato.functions.ranking import asc, desc, global_rank, with_ntile
+from mercato.functions.ranking import asc, desc, global_rank, with_ntile, with_ntiles
 from mercato.operators.dimensions import buyers, customer_dimension
 from mercato.session import checkpointed
 
@@ -37,9 +37,11 @@ def rfm_segments(
         F.col("total_revenue").alias("monetary"),
     )
     # Recency ranks descending (most recent gets 5); ties go by person id.
-    scored = with_ntile(base, [desc("recency"), asc("customer_unique_id")], 5, "r_score", rows_per_range)
-    scored = with_ntile(scored, [asc("frequency"), asc("customer_unique_id")], 5, "f_score", rows_per_range)
-    scored = with_ntile(scored, [asc("monetary"), asc("customer_unique_id")], 5, "m_score", rows_per_range)
+    scored = with_ntiles(
+        base, "customer_unique_id",
+        [("r_score", desc("recency")), ("f_score", asc("frequency")), ("m_score", asc("monetary"))],
+        5, rows_per_range,
+    )
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     segment = (
         F.when((r >= 4) & (f >= 4) & (m >= 4), "Champions")

@@ -84,3 +84,17 @@ def test_percent_rank_matches_native(spark, skewed, descending):
     for r in want.collect():
         assert abs(g[r.id] - r.pr) < 1e-12
 
+
+
+@pytest.mark.parametrize("rows_per_range", [1_000_000, 61])
+def test_several_ntiles_share_one_stored_input(spark, skewed, rows_per_range):
+    from mercato.functions.ranking import with_ntiles
+
+    got = with_ntiles(skewed, "id", [("a", desc("v")), ("b", asc("x")), ("c", asc("v"))], 5, rows_per_range)
+    want = skewed.select(
+        "id",
+        F.ntile(5).over(Window.orderBy(F.col("v").desc(), "id")).alias("a"),
+        F.ntile(5).over(Window.orderBy(F.col("x").asc(), "id")).alias("b"),
+        F.ntile(5).over(Window.orderBy(F.col("v").asc(), "id")).alias("c"),
+    )
+    assert sorted(got.select("id", "a", "b", "c").collect()) == sorted(want.collect())
