@@ -100,7 +100,9 @@ def _range_boundaries(keyed: DataFrame, key_names: list[str], n_rows: int, n_ran
         return []
     wanted = n_ranges * SAMPLES_PER_RANGE
     fraction = min(1.0, wanted / n_rows)
-    sample = keyed.select(*key_names).sample(fraction=fraction, seed=seed).collect()
+    # At most twice the wanted number of keys reach the driver, whatever the
+    # sample's random size.
+    sample = keyed.select(*key_names).sample(fraction=fraction, seed=seed).limit(2 * wanted).collect()
     # NULLs sort first, as in Spark's ascending default.
     rows = sorted(tuple(r) for r in sample if all(v is not None for v in r))
     if not rows:
