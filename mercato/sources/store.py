@@ -3,7 +3,10 @@ partition.
 
 A :class:`TableStore` owns its root: :meth:`TableStore.create` makes a new,
 uniquely named folder under a shared location, and every replace happens
-inside it, so a job never deletes data it did not write itself. Writes go
+inside it, so a job never deletes data it did not write itself. A store
+opened on an existing root replaces only tables it wrote in the same run,
+unless the caller opts in with ``allow_replace=True`` (for example to keep
+loading one fact table incrementally across runs). Writes go
 through Spark's writers, so they are distributed and a failed task is
 retried; partitioned tables are replaced one partition at a time with
 dynamic partition overwrite.
@@ -24,10 +27,18 @@ from mercato.session import shared_dir
 class TableStore:
     spark: SparkSession
     root: str
+    allow_replace: bool = False
     # Schemas of the tables written through this store: an empty table has no
     # data file to read a schema from.
     schemas: dict = field(default_factory=dict)
 
+    def _check_replace(self, name: str) -> None:
+        if name not in self.schemas and not self.allow_replace and self.exists(name):
+            raise FileExistsError(
+                f"{self.path(name)} was not written by this store; open the store with "
+                "allow_replace=True to replace existing tables"
+            )
+
     @classmethod
     def create(cls, spark: SparkSession, purpose: str, base: str | None = None) -> "TableStore":
         """A new store in a fresh folder ``<base>/mercato/<purpose>-<id>``;
@@ -40,6 +51,7 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as table ``name``, replacing all of it, and return the stored table."""
+        self._check_replace(name)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -57,6 +69,7 @@ class TableStore:
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
         """Rewrite only the partitions that ``df`` has rows for."""
+        self._check_replace(name)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -66,7 +66,12 @@ def ingest_order_feed(
     max_files_per_trigger: int | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Process every file landed so far (``availableNow``) and return the live orders."""
+    """Process every file landed so far (``availableNow``) and return the live orders.
+
+    A restart in a new process resumes from ``checkpoint_dir``; open ``store``
+    on the same root with ``allow_replace=True`` so it may update the table
+    written by the earlier run.
+    """
     reader = spark.readStream.schema(feed_schema()).format(file_format)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -115,3 +115,16 @@ def test_ingest_dataset_from_csv_round_trip(spark, scratch, sf0001):
     assert dict(inferred.dtypes)["payment_value"] == "double"
     with pytest.raises(load.MissingSourceError):
         load.ingest_dataset(spark, folder, {"absent.csv": "sellers"}, store)
+
+
+def test_store_replaces_only_its_own_tables(spark, scratch):
+    first = TableStore.create(spark, "own", base=scratch)
+    df = spark.createDataFrame([(1,)], "v int")
+    first.replace("t", df)
+    first.replace("t", df)
+    other = TableStore(spark, first.root)
+    with pytest.raises(FileExistsError):
+        other.replace("t", df)
+    assert other.read("t").count() == 1
+    TableStore(spark, first.root, allow_replace=True).replace("t", spark.createDataFrame([(2,), (3,)], "v int"))
+    assert other.read("t").count() == 2
