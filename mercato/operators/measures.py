@@ -402,7 +402,10 @@ def executive_summary(facts_with_buyer: DataFrame, categories: DataFrame) -> Dat
     top = known.groupBy("year_month").agg(
         F.min_by(
             F.struct("product_category", "total_revenue"),
-            F.struct((-F.col("total_revenue")).alias("_desc"), F.col("product_category")),
+            F.struct(
+                F.col("total_revenue").isNull().alias("_nulls_last"), (-F.col("total_revenue")).alias("_desc"),
+                F.col("product_category"),
+            ),
         ).alias("t")
     ).select("year_month", F.col("t.product_category").alias("top_category"),
              F.col("t.total_revenue").alias("top_category_revenue"))
