@@ -137,6 +137,25 @@ def int_rounded(c) -> Column:
     return F.round(col_(c).cast("double")).cast("int")
 
 
+def ntz_micros(c) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp, from its date
+    and clock fields alone.
+
+    Timestamp differences and casts may pass through the session time zone,
+    where a midnight that daylight saving skips moves by an hour; the date and
+    clock fields of a zone-less timestamp never do.
+    """
+    c = col_(c)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    minutes = days * 1440 + F.hour(c) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
+def ntz_seconds_between(start, end) -> Column:
+    """Seconds from ``start`` to ``end`` (zone-less timestamps), exactly."""
+    return (ntz_micros(end) - ntz_micros(start)) / F.lit(1_000_000.0)
+
+
 def ts_ntz(c) -> Column:
     """'YYYY-MM-DD HH:MM:SS' text to a timestamp without zone; NULL stays NULL."""
     return F.to_timestamp_ntz(col_(c))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.functions.columns import strip_ws, ts_ntz
+from mercato.functions.columns import ntz_micros, strip_ws, ts_ntz
 from mercato.sources.schemas import ORDER_TIME_COLUMNS
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_status", *ORDER_TIME_COLUMNS]
@@ -48,7 +48,7 @@ def winning_records(feed: DataFrame) -> DataFrame:
     fields = ["op", *ORDER_COLUMNS, "changed_at", "change_id"]
     arrival = F.col("received_at") if "received_at" in feed.columns else F.lit(None).cast("timestamp_ntz")
     order = F.struct(
-        F.col("changed_at"), F.col("change_id"), (-F.unix_micros(arrival.cast("timestamp"))).alias("_first_arrival"),
+        F.col("changed_at"), F.col("change_id"), (-ntz_micros(arrival)).alias("_first_arrival"),
         *[F.col(c) for c in fields],
     )
     record = F.struct(*[F.col(c) for c in fields])
@@ -61,7 +61,7 @@ def unique_changes(feed: DataFrame) -> DataFrame:
     changed_at, then the greatest record."""
     fields = [c for c in feed.columns if c != "change_id"]
     order = F.struct(
-        (-F.unix_micros(F.col("received_at").cast("timestamp"))).alias("_first_arrival"),
+        (-ntz_micros("received_at")).alias("_first_arrival"),
         *[F.col(c) for c in ["changed_at", *[f for f in fields if f not in ("received_at", "changed_at")]]],
     )
     return feed.groupBy("change_id").agg(F.max_by(F.struct(*fields), order).alias("r")).select(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import (
-    int_rounded, padded_zip, round_half_up_decimal, strip_ws, title_case, ts_ntz,
+    int_rounded, ntz_micros, padded_zip, round_half_up_decimal, strip_ws, title_case, ts_ntz,
 )
 
 MONEY = "decimal(10,2)"
@@ -88,7 +88,7 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
     answered = ts_ntz("review_answer_timestamp")
     ordering = F.struct(
         F.when(answered.isNull(), 0).otherwise(1).alias("_null_last"),
-        (-F.unix_micros(answered.cast("timestamp"))).alias("_latest_first"),
+        (-ntz_micros(answered)).alias("_latest_first"),
         F.col("order_id").alias("_order_id"),
     )
     record = F.struct(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import date_key, pct, safe_div, year_month
+from mercato.functions.columns import date_key, ntz_seconds_between, pct, safe_div, year_month
 from mercato.functions.ranking import asc, desc, global_rank
 from mercato.session import checkpointed
 
@@ -22,7 +22,7 @@ RUNNING_SUM = "decimal(30,2)"
 
 # ---------------------------------------------------------------- funnel
 def _seconds_between(start, end):
-    return F.timestamp_diff("SECOND", start, end)
+    return ntz_seconds_between(start, end)
 
 
 def order_funnel(enriched_orders: DataFrame) -> DataFrame:
