@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import decontamination, line_dedup, secret_scan, token_store, top_k_search, url_filter
+from mercato.llm import decontamination, line_dedup, near_dedup, secret_scan, token_store, top_k_search, url_filter
 from mercato.llm.text import read_corpus_table
 
 END_OF_DOCUMENT = 2
@@ -39,6 +39,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles; the
+    smallest id of each group is kept."""
+    groups = near_dedup.near_duplicates(read_corpus_table(spark, data_dir, "documents"), words=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the credentials found: counts, spans and a digest of those
     of the base rules."""
