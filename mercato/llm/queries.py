@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import decontamination, line_dedup, near_dedup, secret_scan, token_store, top_k_search, url_filter
+from mercato.llm import decontamination, line_dedup, near_dedup, quality, secret_scan, token_store, top_k_search, url_filter
 from mercato.llm.text import read_corpus_table
 
 END_OF_DOCUMENT = 2
@@ -65,6 +65,14 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents the quality classifier keeps, and why."""
+    judged = quality.judge_quality(
+        read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "labels")
+    )
+    return judged.drop("text_key")
+
+
 def tokenised_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents to a token store and read each back from it."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
