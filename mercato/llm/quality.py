@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.shingles import WordHashes
+from mercato.llm.shingles import WordHashes, shingle_set
 from mercato.session import checkpointed
 
 # Labelled documents the model is fitted on, at most about this many.
@@ -80,12 +80,13 @@ def _sign_words(training: DataFrame) -> frozenset[bytes]:
     def sketch(texts) -> dict:
         known, firsts, words = WordHashes(), [], []
         for text in texts:
-            own = list(signs_in(words_of(text)))
-            words.append([w.decode("latin-1") for w in own])  # any bytes, cut characters too
-            firsts.append(int(known.of(own).min()) >> 1 if own else 0)
+            own = words_of(text)
+            shingles = shingle_set(known.of(own), 5)
+            firsts.append(int(shingles[0]) >> 1 if len(shingles) else 0)
+            words.append([w.decode("latin-1") for w in signs_in(own)])  # any bytes, cut characters too
         return {"words": pa.array(words, pa.list_(pa.string())), "first": pa.array(firsts, pa.int64())}
 
-    # Near copies nearly always share the word with the least hash; one of them counts.
+    # Near copies mostly share the shingle with the least hash; one of them counts.
     documents = _map_texts(training.select("bad", "text"), sketch, "words array<string>, first long")
     documents = checkpointed(documents.groupBy("first").agg(F.max("bad").alias("bad"), F.first("words").alias("words")))
     n_bad, n = documents.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.count(F.lit(1))).first()
