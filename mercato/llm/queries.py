@@ -12,10 +12,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import decontamination, line_dedup, near_dedup, quality, secret_scan, token_store, top_k_search, url_filter
+from mercato.llm import decontamination, line_dedup, near_dedup, quality, secret_scan, source_mixing, token_store, top_k_search, url_filter
 from mercato.llm.text import read_corpus_table
 
 END_OF_DOCUMENT = 2
+# Wanted shares of all tokens per language.
+LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
 
 
 def _digest(text: Column) -> Column:
@@ -39,6 +41,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def labelled_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text and language of the documents in the table of labels."""
+    labels = read_corpus_table(spark, data_dir, "labels").select("doc_id")
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", F.col("lang").alias("domain"))
+    return documents.join(labels, "doc_id", "left_semi").drop("doc_id")
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document to meet the wanted language shares."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return source_mixing.mixing_rates(documents, labelled_languages(spark, data_dir), LANGUAGE_SHARES).drop("text_key")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles; the
     smallest id of each group is kept."""
