@@ -200,3 +200,12 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     return sketches.join(owners, same_set, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
+
+
+def keep_first(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The document with the smallest id of each group of near duplicates,
+    with all its columns. Rows without an id stay; of rows sharing an id and
+    text all stay or none."""
+    copies = near_duplicates(documents.select("doc_id", "text"), words, percent).where("doc_id > component_id")
+    copies = copies.select(F.col("doc_id").alias("_id")).distinct()
+    return documents.join(copies, documents["doc_id"] == F.col("_id"), "left_anti")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mercato.llm import decontamination, line_dedup, near_dedup, quality, secret_scan, source_mixing, token_store, top_k_search, url_filter
 from mercato.llm.text import read_corpus_table
 
+TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 # Wanted shares of all tokens per language.
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
@@ -90,7 +91,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenised_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents to a token store and read each back from it."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     documents = read_corpus_table(spark, data_dir, "documents")
     path = token_store.write_token_store(documents, tokenizer, END_OF_DOCUMENT)
     return token_store.stored_documents(spark.read.schema(token_store.BLOCK_SCHEMA).parquet(path))
