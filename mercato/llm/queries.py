@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import decontamination, line_dedup, near_dedup, quality, secret_scan, source_mixing, token_store, top_k_search, url_filter
+from mercato.llm import decontamination, line_dedup, near_dedup, quality, secret_scan, source_mixing, substring_dedup, token_store, top_k_search, url_filter
 from mercato.llm.text import read_corpus_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -25,6 +25,13 @@ def _digest(text: Column) -> Column:
     return F.sha2(F.encode(text, "UTF-8"), 256)
 
 
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its words, those in passages of earlier documents and a
+    digest of the rest."""
+    kept = substring_dedup.remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", _digest(F.col("kept_text")).alias("kept_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = top_k_search.integer_vectors(read_corpus_table(spark, data_dir, "embeddings"))
