@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.text import ascii_lower, bind
+from mercato.llm.text import ascii_lower, bind, join_row_facts
 
 WINDOW_WORDS = 10
 # ASCII letters and digits and all characters beyond ASCII.
@@ -102,9 +102,4 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The documents that quote no benchmark window, with all their columns."""
     found = find_contamination(documents.select("doc_id", "text"), benchmark, window).where("n_hit > 0")
-    found = found.select(F.col("doc_id").alias("_hit_id"), F.col("text_key").alias("_hit_key"))
-    return documents.join(
-        found,
-        documents["doc_id"].eqNullSafe(F.col("_hit_id")) & (F.xxhash64(documents["text"]) == F.col("_hit_key")),
-        "left_anti",
-    )
+    return join_row_facts(documents, found.select("doc_id", "text_key"), "left_anti").select("row.*")

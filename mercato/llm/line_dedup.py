@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.text import ASCII_SPACES, ascii_lower
+from mercato.llm.text import ASCII_SPACES, ascii_lower, join_row_facts
 
 MIN_LINE_CHARS = 20
 MIN_DOCUMENTS = 3
@@ -81,13 +81,13 @@ def kept_text(text: Column, dropped: Column) -> Column:
 def deduplicate_lines(
     documents: DataFrame, min_chars: int = MIN_LINE_CHARS, min_documents: int = MIN_DOCUMENTS
 ) -> DataFrame:
-    """The documents with ``kept_text``, ``n_lines`` and ``n_dropped`` added."""
+    """The documents with ``n_lines``, ``n_dropped`` and ``kept_text`` added;
+    columns of these names are replaced."""
     found = dropped_lines(documents.select("doc_id", "text"), min_chars, min_documents)
-    found = found.toDF("_id", "_key", "_dropped", "_n")
-    same_row = (documents["doc_id"] == F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_key"))
-    return documents.join(found, same_row, "left").select(
-        *[documents[c] for c in documents.columns],
-        F.size(lines_of(documents["text"])).cast("long").alias("n_lines"),
-        F.coalesce("_n", F.lit(0)).cast("long").alias("n_dropped"),
-        kept_text(documents["text"], F.col("_dropped")).alias("kept_text"),
+    text = F.col("row.text")
+    return join_row_facts(documents, found, "left").select(
+        *[f"row.`{c}`" for c in documents.columns if c not in ("n_lines", "n_dropped", "kept_text")],
+        F.size(lines_of(text)).cast("long").alias("n_lines"),
+        F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
+        kept_text(text, F.col("dropped")).alias("kept_text"),
     )

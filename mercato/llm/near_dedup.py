@@ -207,5 +207,6 @@ def keep_first(documents: DataFrame, words: int = 5, percent: int = 80) -> DataF
     with all its columns. Rows without an id stay; of rows sharing an id and
     text all stay or none."""
     copies = near_duplicates(documents.select("doc_id", "text"), words, percent).where("doc_id > component_id")
-    copies = copies.select(F.col("doc_id").alias("_id")).distinct()
-    return documents.join(copies, documents["doc_id"] == F.col("_id"), "left_anti")
+    copies = copies.select(F.col("doc_id").alias("copy")).distinct()
+    rows = documents.select(F.struct("*").alias("row"))
+    return rows.join(copies, F.col("row.doc_id") == F.col("copy"), "left_anti").select("row.*")

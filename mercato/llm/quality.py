@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.shingles import WordHashes, shingle_set
+from mercato.llm.text import join_row_facts
 from mercato.session import checkpointed
 
 # Labelled documents the model is fitted on, at most about this many.
@@ -191,6 +192,4 @@ def judge_quality(documents: DataFrame, labels: DataFrame, host: str = "source",
 def keep_good(documents: DataFrame, labels: DataFrame, host: str = "source", section: str = "lang") -> DataFrame:
     """The documents that :func:`judge_quality` keeps, with all their columns."""
     rejected = judge_quality(documents, labels, host, section).where("NOT kept")
-    rejected = rejected.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    same_row = documents["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_key"))
-    return documents.join(rejected, same_row, "left_anti")
+    return join_row_facts(documents, rejected.select("doc_id", "text_key"), "left_anti").select("row.*")

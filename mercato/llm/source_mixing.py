@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mercato.llm.text import join_row_facts
 from mercato.session import checkpointed
 
 WORD_BUCKETS = 4096
@@ -115,11 +116,6 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
 
 def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
     """The documents, each as often as its ``copies``, with all their columns."""
-    rates = mixing_rates(documents, labelled, targets).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("copies").alias("_copies")
-    )
-    same_row = documents["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_key"))
-    used = documents.join(rates, same_row).where("_copies > 0")
-    return used.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(
-        *[documents[c] for c in documents.columns]
-    )
+    rates = mixing_rates(documents, labelled, targets).select("doc_id", "text_key", "copies").where("copies > 0")
+    used = join_row_facts(documents, rates, "inner")
+    return used.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -33,3 +33,16 @@ def bind(value: Column, body) -> Column:
     element; as the lambda's own variable it is evaluated once.
     """
     return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def join_row_facts(documents: DataFrame, facts: DataFrame, how: str) -> DataFrame:
+    """Join ``documents`` with per-row ``facts``, whose first two columns are
+    ``doc_id`` and the text's ``xxhash64``.
+
+    The document's columns come as one struct ``row``, so they never clash
+    with those of ``facts``. NULL ids match each other.
+    """
+    facts = facts.toDF("fact_id", "fact_key", *facts.columns[2:])
+    rows = documents.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("fact_id")) & (F.xxhash64("row.text") == F.col("fact_key"))
+    return rows.join(facts, same, how)

@@ -107,7 +107,8 @@ def _rule_index(addresses: DataFrame, rules: list) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: list | None = None) -> DataFrame:
-    """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` added.
+    """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` added; columns
+    of these names are replaced.
 
     Of the site rules that fit, the longest decides and is named in ``rule``.
     Where none fits, ``rule`` is NULL and the page is blocked if a word rule
@@ -129,11 +130,11 @@ def judge_urls(pages: DataFrame, rules: list | None = None) -> DataFrame:
         .groupBy("_url")
         .agg(F.max(F.struct("is_site", "length", "rule", "verdict")).alias("best"))
     )
-    url = F.coalesce(pages["url"], F.lit(""))
-    return pages.join(decided, url == F.col("_url"), "left").select(
-        *[pages[c] for c in pages.columns],
-        host_of(pages["url"]).alias("host"),
-        path_of(pages["url"]).alias("path"),
+    rows = pages.select(F.struct("*").alias("row"))
+    return rows.join(decided, F.coalesce("row.url", F.lit("")) == F.col("_url"), "left").select(
+        *[f"row.`{c}`" for c in pages.columns if c not in ("host", "path", "rule", "verdict")],
+        host_of(F.col("row.url")).alias("host"),
+        path_of(F.col("row.url")).alias("path"),
         F.when(F.col("best.is_site"), F.col("best.rule")).alias("rule"),
         F.coalesce("best.verdict", F.lit("allow")).alias("verdict"),
     )
