@@ -2,16 +2,14 @@
 
 A window with no ``partitionBy`` (``row_number() over (order by x)``,
 ``ntile``, running sums) moves every row into one task. For per-customer or
-per-product tables that is the whole table on one executor. Here the rows are
-split into ordered key ranges instead:
+per-product tables that is the whole table on one executor. Here Spark
+range-partitions the rows by the sort keys instead:
 
-1. a bounded sample of the sort keys gives range boundaries, which become
-   literals in the plan, so bucket assignment is a pure function of the row
-   and survives recomputation after executor loss;
+1. the rows are stored with the number of their range, so that every later
+   step, also one repeated after an executor is lost, sees the same ranges;
 2. one small aggregate gives the row count (and value sum) per range, and a
    window over those few rows gives each range's offset;
-3. the offsets are broadcast (one row per range, a proven bound) and added to
-   a window partitioned by range.
+3. the offsets are added to a window partitioned by range.
 
 Sort keys must end with a unique tie-breaker, so ties on the metric also
 spread across ranges and the order is total.
@@ -19,7 +17,6 @@ spread across ranges and the order is total.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,17 +24,6 @@ from pyspark.sql import functions as F
 
 from mercato.session import checkpointed
 
-DEFAULT_ROWS_PER_RANGE = 2_000_000
-SAMPLES_PER_RANGE = 40
-# Session setting that overrides the rows per key range (one task's sort).
-ROWS_PER_RANGE_CONF = "mercato.ranking.rowsPerRange"
-
-
-def _rows_per_range(df: DataFrame, explicit: int | None) -> int:
-    if explicit:
-        return explicit
-    return int(df.sparkSession.conf.get(ROWS_PER_RANGE_CONF, str(DEFAULT_ROWS_PER_RANGE)))
-
 
 @dataclass(frozen=True)
 class SortKey:
@@ -95,48 +81,6 @@ def _zero_of(dtype):
     return 0
 
 
-def _range_boundaries(keyed: DataFrame, key_names: list[str], n_rows: int, n_ranges: int, seed: int):
-    if n_ranges <= 1 or n_rows == 0:
-        return []
-    wanted = n_ranges * SAMPLES_PER_RANGE
-    fraction = min(1.0, wanted / n_rows)
-    # At most twice the wanted number of keys reach the driver, whatever the
-    # sample's random size.
-    sample = keyed.select(*key_names).sample(fraction=fraction, seed=seed).limit(2 * wanted).collect()
-    # NULLs sort first, as in Spark's ascending default.
-    rows = sorted(tuple(r) for r in sample if all(v is not None for v in r))
-    if not rows:
-        return []
-    bounds = []
-    for j in range(1, n_ranges):
-        b = rows[min(len(rows) - 1, (j * len(rows)) // n_ranges)]
-        if not bounds or b > bounds[-1]:
-            bounds.append(b)
-    return bounds
-
-
-def _range_id(keyed: DataFrame, key_names: list[str], bounds) -> Column:
-    """Index of the key range a row falls in: the number of boundaries below
-    its key. A balanced tree of comparisons finds it in about log2(ranges)
-    comparisons per row."""
-    if not bounds:
-        return F.lit(0)
-    fields = keyed.schema
-    key_struct = F.struct(*[F.col(k) for k in key_names])
-    lits = [
-        F.struct(*[F.lit(v).cast(fields[k].dataType).alias(k) for k, v in zip(key_names, b)]) for b in bounds
-    ]
-
-    def search(lo: int, hi: int) -> Column:
-        # Rows reaching here lie above bounds[lo - 1] and at or below bounds[hi].
-        if lo > hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key_struct > lits[mid], search(mid + 1, hi)).otherwise(search(lo, mid - 1))
-
-    return search(0, len(lits) - 1)
-
-
 def global_rank(
     df: DataFrame,
     keys: list[SortKey],
@@ -144,32 +88,20 @@ def global_rank(
     total_col: str | None = "_total",
     running_sum: str | None = None,
     running_sum_col: str = "_running_sum",
-    rows_per_range: int | None = None,
-    seed: int = 17,
-    materialize: bool = True,
-    n_rows: int | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add a 1-based ``row_number`` over the total order ``keys``.
 
     Optionally adds the row count of the whole input (``total_col``) and the
     running sum of ``running_sum`` up to and including the row, in that order,
-    with the sum over all rows in ``<running_sum_col>_total``. ``materialize``
-    False skips the checkpoint when the input is already stored, and a known
-    ``n_rows`` skips the count.
+    with the sum over all rows in ``<running_sum_col>_total``. ``ranges`` fixes
+    the number of key ranges, which adaptive execution otherwise chooses.
     """
     key_exprs = _ascending_exprs(df, keys)
     key_names = [name for i in range(len(keys)) for name in (f"_rk{i}n", f"_rk{i}")]
-    # The input is read four times (count, sample, range sums, ranking); a
-    # reliable checkpoint computes it once and cuts the lineage, so a lost
-    # executor re-reads stored files instead of recomputing the upstream plan.
     keyed = df.select("*", *key_exprs)
-    if materialize:
-        keyed = checkpointed(keyed)
-    if n_rows is None:
-        n_rows = keyed.count()
-    n_ranges = max(1, math.ceil(n_rows / max(1, _rows_per_range(df, rows_per_range))))
-    bounds = _range_boundaries(keyed, key_names, n_rows, n_ranges, seed)
-    ranged = keyed.withColumn("_range", _range_id(keyed, key_names, bounds))
+    keyed = keyed.repartitionByRange(ranges, *key_names) if ranges else keyed.repartitionByRange(*key_names)
+    ranged = checkpointed(keyed.withColumn("_range", F.spark_partition_id()))
 
     aggs = [F.count(F.lit(1)).alias("_range_rows")]
     if running_sum is not None:
@@ -232,10 +164,10 @@ def with_ntile(
     keys: list[SortKey],
     buckets: int,
     out_col: str,
-    rows_per_range: int | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``out_col`` = exact ``ntile(buckets)`` over ``keys``."""
-    ranked = global_rank(df, keys, "_nt_rank", "_nt_total", rows_per_range=rows_per_range)
+    ranked = global_rank(df, keys, "_nt_rank", "_nt_total", ranges=ranges)
     return ranked.withColumn(out_col, exact_ntile("_nt_rank", "_nt_total", buckets)).drop(
         "_nt_rank", "_nt_total"
     )
@@ -246,9 +178,8 @@ def rank_within(
     group_col: str,
     keys: list[SortKey],
     rank_col: str,
-    rows_per_range: int | None = None,
+    ranges: int | None = None,
     size_col: str | None = None,
-    materialize: bool = True,
 ) -> DataFrame:
     """1-based ``row_number`` within each ``group_col`` value over ``keys``.
 
@@ -259,7 +190,7 @@ def rank_within(
     the groups must be few (months, metrics), not one per entity.
     """
     ranked = global_rank(
-        df, [asc(group_col), *keys], "_global_rank", None, rows_per_range=rows_per_range, materialize=materialize
+        df, [asc(group_col), *keys], "_global_rank", None, ranges=ranges
     )
     offsets = ranked.groupBy(F.col(group_col).alias("_group")).agg(
         (F.min("_global_rank") - 1).alias("_group_offset"), F.count(F.lit(1)).alias("_group_size")
@@ -305,21 +236,19 @@ def with_ntiles(
     id_col: str,
     specs: list[tuple[str, SortKey]],
     buckets: int,
-    rows_per_range: int | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Several exact ``ntile(buckets)`` columns, each over one sort key with
     ``id_col`` ascending as the tie-break.
 
-    The input is stored once and counted once; every ranking then reads the
-    stored rows, and the scores are joined back by id.
+    The input is stored once; every ranking then reads the stored rows, and
+    the scores are joined back by id.
     """
     stored = checkpointed(df)
-    n = stored.count()
     out = stored
     for out_col, key in specs:
         ranked = global_rank(
-            stored.select(id_col, key.column), [key, asc(id_col)], "_nt_rank", "_nt_total",
-            rows_per_range=rows_per_range, materialize=False, n_rows=n,
+            stored.select(id_col, key.column), [key, asc(id_col)], "_nt_rank", "_nt_total", ranges=ranges
         )
         scores = ranked.select(
             F.col(id_col).alias("_nt_id"), exact_ntile("_nt_rank", "_nt_total", buckets).alias(out_col)

@@ -28,7 +28,7 @@ def analysis_anchor(enriched_orders: DataFrame) -> Column:
 
 
 def rfm_segments(
-    customer_dim: DataFrame, anchor: dt.date | Column, rows_per_range: int | None = None
+    customer_dim: DataFrame, anchor: dt.date | Column, ranges: int | None = None
 ) -> DataFrame:
     base = buyers(customer_dim).select(
         "customer_unique_id",
@@ -40,7 +40,7 @@ def rfm_segments(
     scored = with_ntiles(
         base, "customer_unique_id",
         [("r_score", desc("recency")), ("f_score", asc("frequency")), ("m_score", asc("monetary"))],
-        5, rows_per_range,
+        5, ranges,
     )
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     segment = (
@@ -64,7 +64,7 @@ def customer_lifetime_value(
     customer_dim: DataFrame,
     anchor: dt.date | Column,
     params: Params,
-    rows_per_range: int | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Exponential-decay CLV forecast with cohort and global fallbacks."""
     horizon = float(params.clv_horizon_days)
@@ -110,7 +110,7 @@ def customer_lifetime_value(
         "predicted", F.col("historical_clv").cast("double") + F.coalesce("future", F.lit(0.0))
     ).withColumn("_clv_order", F.round("predicted", 6))
     scored = with_ntile(
-        forecast, [asc("_clv_order"), asc("customer_unique_id")], 10, "clv_decile", rows_per_range
+        forecast, [asc("_clv_order"), asc("customer_unique_id")], 10, "clv_decile", ranges
     )
     decile = F.col("clv_decile")
     return scored.select(

@@ -6,7 +6,6 @@ import re
 
 import pytest
 
-from mercato.functions.ranking import ROWS_PER_RANGE_CONF
 from mercato.plans import customer, marketing, sales, star
 from tests.compare import assert_same_rows, rows
 
@@ -35,12 +34,7 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", sorted(ENTITY_QUERIES))
 def test_no_python_udf_and_no_whole_table_window(spark, sf001, name):
-    # Small key ranges, so that distributed ranks use several ranges here too.
-    spark.conf.set(ROWS_PER_RANGE_CONF, "40")
-    try:
-        plan = _plan(ENTITY_QUERIES[name](spark, sf001))
-    finally:
-        spark.conf.unset(ROWS_PER_RANGE_CONF)
+    plan = _plan(ENTITY_QUERIES[name](spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     lines = plan.split("\n")
     for i, line in enumerate(lines):
@@ -58,8 +52,11 @@ def test_results_do_not_depend_on_partition_count(spark, sf001, name):
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "1")
         one = rows(fn(spark, sf001).collect())
+        # Kept apart, the partitions also give the distributed ranks 13 key ranges.
         spark.conf.set("spark.sql.shuffle.partitions", "13")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
         many = rows(fn(spark, sf001).collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert_same_rows(many, one, name)

@@ -34,12 +34,12 @@ def skewed(spark):
     return spark.createDataFrame(_skewed_rows(), "id string, v int, g string, x double")
 
 
-@pytest.mark.parametrize("rows_per_range", [1_000_000, 37])
+@pytest.mark.parametrize("ranges", [1, 14])
 @pytest.mark.parametrize("descending", [False, True])
-def test_ntile_matches_native(spark, skewed, rows_per_range, descending):
+def test_ntile_matches_native(spark, skewed, ranges, descending):
     key = desc("v") if descending else asc("v")
     order = F.col("v").desc() if descending else F.col("v").asc()
-    got = with_ntile(skewed, [key, asc("id")], 5, "b", rows_per_range=rows_per_range)
+    got = with_ntile(skewed, [key, asc("id")], 5, "b", ranges=ranges)
     want = skewed.withColumn("b", F.ntile(5).over(Window.orderBy(order, F.col("id"))))
     assert sorted(got.select("id", "b").collect()) == sorted(want.select("id", "b").collect())
 
@@ -47,14 +47,14 @@ def test_ntile_matches_native(spark, skewed, rows_per_range, descending):
 @pytest.mark.parametrize("n", [1, 2, 3, 9, 10, 11, 23])
 def test_ntile_small_counts(spark, n):
     df = spark.createDataFrame([(f"{i:03d}", i % 2) for i in range(n)], "id string, v int")
-    got = with_ntile(df, [asc("v"), asc("id")], 10, "b", rows_per_range=2)
+    got = with_ntile(df, [asc("v"), asc("id")], 10, "b", ranges=6)
     want = df.withColumn("b", F.ntile(10).over(Window.orderBy("v", "id")))
     assert sorted(got.select("id", "b").collect()) == sorted(want.select("id", "b").collect())
 
 
 def test_running_sum_and_total(spark, skewed):
     got = global_rank(
-        skewed, [desc("x"), asc("id")], "r", "n", running_sum="x", running_sum_col="cum", rows_per_range=50
+        skewed, [desc("x"), asc("id")], "r", "n", running_sum="x", running_sum_col="cum", ranges=10
     )
     w = Window.orderBy(F.col("x").desc(), "id")
     want = skewed.select(
@@ -69,7 +69,7 @@ def test_running_sum_and_total(spark, skewed):
 
 
 def test_rank_within_groups_keeps_null_group(spark, skewed):
-    got = rank_within(skewed, "g", [desc("x"), asc("id")], "rk", rows_per_range=40)
+    got = rank_within(skewed, "g", [desc("x"), asc("id")], "rk", ranges=13)
     want = skewed.withColumn("rk", F.row_number().over(Window.partitionBy("g").orderBy(F.col("x").desc(), "id")))
     assert sorted(got.select("id", "rk").collect()) == sorted(want.select("id", "rk").collect())
 
@@ -86,11 +86,11 @@ def test_percent_rank_matches_native(spark, skewed, descending):
 
 
 
-@pytest.mark.parametrize("rows_per_range", [1_000_000, 61])
-def test_several_ntiles_share_one_stored_input(spark, skewed, rows_per_range):
+@pytest.mark.parametrize("ranges", [1, 9])
+def test_several_ntiles_share_one_stored_input(spark, skewed, ranges):
     from mercato.functions.ranking import with_ntiles
 
-    got = with_ntiles(skewed, "id", [("a", desc("v")), ("b", asc("x")), ("c", asc("v"))], 5, rows_per_range)
+    got = with_ntiles(skewed, "id", [("a", desc("v")), ("b", asc("x")), ("c", asc("v"))], 5, ranges)
     want = skewed.select(
         "id",
         F.ntile(5).over(Window.orderBy(F.col("v").desc(), "id")).alias("a"),
