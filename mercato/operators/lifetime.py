@@ -3,13 +3,11 @@
 
 Spark computes each buyer's summary (x repeat purchase days, recency t_x and
 age T, mean order value m) and compresses it to the distinct summaries with
-their counts, which are the likelihoods' sufficient statistics and are
-bounded by the calendar span rather than by the number of buyers. The
-optimiser sees only those statistics and the parameters: when they fit a
-checked row bound they are fitted in memory, otherwise every likelihood
-evaluation is a Spark aggregate over them. Scoring is again a Spark job: the
-expected purchases are computed once per distinct summary with an Arrow-batched
-pandas UDF and joined back to the buyers.
+their counts, which are all the likelihoods need. The fit is a Newton search:
+each pass over the stored summaries evaluates the likelihood at a handful of
+points at once, from which slope and curvature follow, and only those sums
+reach the driver. Expected purchases are computed once per distinct summary
+and joined back to the buyers.
 """
 
 from __future__ import annotations
@@ -26,7 +24,6 @@ from pyspark.sql.functions import pandas_udf
 from mercato.functions.columns import value_col
 from mercato.session import checkpointed
 
-MAX_IN_MEMORY_ROWS = 2_000_000
 HALF_LOG_2PI = 0.5 * math.log(2 * math.pi)
 
 
@@ -45,24 +42,6 @@ def log_gamma(z: np.ndarray) -> np.ndarray:
     return acc + (z - 0.5) * np.log(z) - z + HALF_LOG_2PI + series
 
 
-def log_gamma_col(z: Column) -> Column:
-    """:func:`log_gamma` as a Spark expression (stays in generated code).
-
-    The shift count k = ceil(8 - z) (0 when z >= 8) is computed once, so the
-    expression grows linearly: ln Gamma(z) = ln Gamma(z + k) - sum of ln(z + j)
-    for j < k.
-    """
-    k = F.when(z < 8, F.ceil(F.lit(8.0) - z)).otherwise(F.lit(0))
-    acc = F.lit(0.0)
-    for j in range(8):
-        acc = acc - F.when(F.lit(j) < k, F.log(z + float(j))).otherwise(F.lit(0.0))
-    shifted = z + k
-    inv = F.lit(1.0) / shifted
-    inv2 = inv * inv
-    series = inv * (F.lit(1 / 12) - inv2 * (F.lit(1 / 360) - inv2 * (F.lit(1 / 1260) - inv2 / 1680)))
-    return acc + (shifted - 0.5) * F.log(shifted) - shifted + F.lit(HALF_LOG_2PI) + series
-
-
 def hyp2f1(a, b, c, z, max_terms: int = 20000, tol: float = 1e-15) -> np.ndarray:
     """Gauss's hypergeometric series 2F1(a, b; c; z) for 0 <= z < 1."""
     a, b, c, z = (np.asarray(v, dtype=float) for v in np.broadcast_arrays(a, b, c, z))
@@ -72,8 +51,8 @@ def hyp2f1(a, b, c, z, max_terms: int = 20000, tol: float = 1e-15) -> np.ndarray
         term = term * (a + j) * (b + j) / ((c + j) * (j + 1)) * z
         total = total + term
         if np.all(np.abs(term) <= tol * np.abs(total)):
-            break
-    return total
+            return total
+    raise ArithmeticError(f"the hypergeometric series did not settle within {max_terms} terms")
 
 
 # ---------------------------------------------------------------- likelihoods
@@ -89,20 +68,6 @@ def bgnbd_loglik(params, x, tx, T, w) -> float:
     return float(np.sum(w * ll))
 
 
-def bgnbd_loglik_col(params) -> Column:
-    """Per-row BG/NBD log-likelihood over columns x, tx, T as a Spark expression."""
-    r, alpha, a, b = (float(p) for p in params)
-    x, tx, T = F.col("x").cast("double"), F.col("tx").cast("double"), F.col("T").cast("double")
-    a1 = log_gamma_col(x + r) - float(log_gamma(np.array([r]))[0]) + r * math.log(alpha)
-    a2 = (float(log_gamma(np.array([a + b]))[0]) + log_gamma_col(x + b) - float(log_gamma(np.array([b]))[0])
-          - log_gamma_col(x + (a + b)))
-    a3 = -(x + r) * F.log(T + alpha)
-    a4 = F.lit(math.log(a)) - F.log(F.greatest(x + (b - 1), F.lit(1e-300))) - (x + r) * F.log(tx + alpha)
-    top = F.when(x > 0, F.greatest(a3, a4)).otherwise(a3)
-    inner = F.exp(a3 - top) + F.when(x > 0, F.exp(a4 - top)).otherwise(F.lit(0.0))
-    return a1 + a2 + top + F.log(inner)
-
-
 def gamma_gamma_loglik(params, x, m, w) -> float:
     p, q, gamma = params
     px = p * x
@@ -111,105 +76,81 @@ def gamma_gamma_loglik(params, x, m, w) -> float:
     return float(np.sum(w * ll))
 
 
-def gamma_gamma_loglik_col(params) -> Column:
-    p, q, gamma = (float(v) for v in params)
-    x, m = F.col("x").cast("double"), F.col("m").cast("double")
-    px = x * p
-    return (log_gamma_col(px + q) - log_gamma_col(px) - float(log_gamma(np.array([q]))[0])
-            + q * math.log(gamma) + (px - 1) * F.log(m) + px * F.log(x) - (px + q) * F.log(x * m + gamma))
-
-
 # ---------------------------------------------------------------- optimiser
-def nelder_mead(f, x0, step: float = 0.5, max_iter: int = 4000, tol: float = 1e-10) -> np.ndarray:
-    """Minimise ``f`` over R^n from ``x0`` (downhill simplex)."""
-    n = len(x0)
-    simplex = [np.asarray(x0, dtype=float)]
-    for i in range(n):
-        v = np.array(x0, dtype=float)
-        v[i] += step
-        simplex.append(v)
-    values = [f(v) for v in simplex]
-    for _ in range(max_iter):
-        order = np.argsort(values)
-        simplex = [simplex[i] for i in order]
-        values = [values[i] for i in order]
-        if abs(values[-1] - values[0]) <= tol * (abs(values[0]) + tol):
-            break
-        centroid = np.mean(simplex[:-1], axis=0)
-        worst = simplex[-1]
-        reflected = centroid + (centroid - worst)
-        fr = f(reflected)
-        if fr < values[0]:
-            expanded = centroid + 2.0 * (centroid - worst)
-            fe = f(expanded)
-            simplex[-1], values[-1] = (expanded, fe) if fe < fr else (reflected, fr)
-        elif fr < values[-2]:
-            simplex[-1], values[-1] = reflected, fr
-        else:
-            contracted = centroid + 0.5 * (worst - centroid) if fr >= values[-1] else centroid + 0.5 * (reflected - centroid)
-            fc = f(contracted)
-            if fc < min(fr, values[-1]):
-                simplex[-1], values[-1] = contracted, fc
-            else:
-                best = simplex[0]
-                simplex = [best] + [best + 0.5 * (v - best) for v in simplex[1:]]
-                values = [values[0]] + [f(v) for v in simplex[1:]]
-    return simplex[int(np.argmin(values))]
-
-
-def _fit(neg_loglik, start) -> np.ndarray:
-    """Fit positive parameters on the log scale, restarting once from the optimum."""
-    def objective(log_params):
-        value = neg_loglik(np.exp(log_params))
-        return value if np.isfinite(value) else 1e300
-    best = nelder_mead(objective, np.log(start))
-    best = nelder_mead(objective, best, step=0.1)
-    return np.exp(best)
+def total_logliks(stats: DataFrame, cols: list[str], loglik, points: np.ndarray) -> np.ndarray:
+    """The log-likelihood of all of ``stats`` at each of ``points``, in one pass."""
+
+    def partial(frames):
+        for frame in frames:
+            arrays = [frame[c].to_numpy(dtype=float) for c in [*cols, "w"]]
+            yield pd.DataFrame({"point": range(len(points)), "value": [loglik(p, *arrays) for p in points]})
+
+    sums = stats.mapInPandas(partial, "point int, value double").groupBy("point").agg(F.sum("value").alias("value"))
+    values = np.full(len(points), -np.inf)
+    for row in sums.collect():
+        values[row["point"]] = row["value"] if np.isfinite(row["value"]) else -np.inf
+    return values
+
+
+def maximise(evaluate, start, step: float = 1e-3, max_passes: int = 100, tol: float = 1e-9) -> np.ndarray:
+    """The positive parameters with the greatest value of ``evaluate``, which
+    takes an array of points. Works on their logarithms, between -15 and 15:
+    where buyers hardly differ, the likelihood grows without end."""
+    at, n = np.log(np.asarray(start, dtype=float)), len(start)
+    unit = np.eye(n) * step
+    pairs = [(i, j) for i in range(n) for j in range(i)]
+    around = np.array([np.zeros(n), *unit, *-unit, *[unit[i] + unit[j] for i, j in pairs]])
+    strides = 0.5 ** np.arange(12)
+    for _ in range(max_passes // 2):
+        values = evaluate(np.exp(at + around))
+        if not np.isfinite(values).all():
+            raise ArithmeticError(f"the likelihood is not finite near {np.exp(at)}")
+        here, up, down = values[0], values[1 : n + 1], values[n + 1 : 2 * n + 1]
+        slope = (up - down) / (2 * step)
+        curve = np.diag((up - 2 * here + down) / step**2)
+        for (i, j), both in zip(pairs, values[2 * n + 1 :]):
+            curve[i, j] = curve[j, i] = (both - up[i] - up[j] + here) / step**2
+        # Uphill also where the surface is not concave; no step beyond a factor of about 7.
+        sizes, directions = np.linalg.eigh(curve)
+        ascent = directions @ ((directions.T @ slope) / np.maximum(np.abs(sizes), 1e-6 * np.abs(sizes).max() + 1e-12))
+        ascent *= min(1.0, 2.0 / max(np.abs(ascent).max(), 1e-300))
+        steps = np.clip(at + strides[:, None] * ascent, -15, 15)
+        tried = evaluate(np.exp(steps))
+        best = int(np.argmax(tried))
+        if tried[best] > here:
+            at = steps[best]
+        if tried[best] - here <= tol * (1 + abs(here)):
+            return np.exp(at)
+    raise ArithmeticError(f"no maximum of the likelihood within {max_passes} passes")
 
 
 # ---------------------------------------------------------------- Spark side
 def buyer_summaries(enriched_orders: DataFrame, anchor: dt.date | Column) -> DataFrame:
     """Per buyer: x (distinct purchase days - 1), t_x, T and mean order value."""
     return enriched_orders.groupBy("customer_unique_id").agg(
-        (F.count_distinct("order_date") - 1).cast("int").alias("x"),
+        F.nullif(F.count_distinct("order_date") - 1, F.lit(-1)).cast("int").alias("x"),
         F.datediff(F.max("order_date"), F.min("order_date")).alias("tx"),
         F.datediff(value_col(anchor), F.min("order_date")).alias("T"),
         F.avg(F.col("total_payment_value").cast("double")).alias("m"),
     )
 
 
-def _weighted(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("w"))
-
-
-def _neg_loglik_fn(stats: DataFrame, cols: list[str], local_ll, spark_ll):
-    """Negative log-likelihood over weighted statistics, in memory when their
-    row count is within :data:`MAX_IN_MEMORY_ROWS`, else as Spark aggregates."""
-    n = stats.count()
-    if n <= MAX_IN_MEMORY_ROWS:
-        pdf = stats.toPandas()
-        arrays = [pdf[c].to_numpy(dtype=float) for c in cols] + [pdf["w"].to_numpy(dtype=float)]
-        return lambda params: -local_ll(params, *arrays)
-    stored = checkpointed(stats)
+def _fit(summaries: DataFrame, cols: list[str], loglik, start: list[float]) -> np.ndarray | None:
+    """The parameters that maximise ``loglik`` over ``summaries``; None without any."""
+    stats = checkpointed(summaries.groupBy(*cols).agg(F.count(F.lit(1)).alias("w")))
+    if stats.isEmpty():
+        return None
+    return maximise(lambda points: total_logliks(stats, cols, loglik, points), start)
 
-    def distributed(params):
-        total = stored.agg(F.sum(spark_ll(params) * F.col("w"))).first()[0]
-        return float("inf") if total is None else -float(total)
 
-    return distributed
+def fit_bgnbd(summaries: DataFrame) -> np.ndarray | None:
+    """r, alpha, a and b over the buyers with a dated order."""
+    return _fit(summaries.where("x >= 0 AND T IS NOT NULL"), ["x", "tx", "T"], bgnbd_loglik, [1.0, 10.0, 1.0, 1.0])
 
 
-def fit_bgnbd(summaries: DataFrame) -> np.ndarray:
-    stats = _weighted(summaries.select("x", "tx", "T"), ["x", "tx", "T"])
-    f = _neg_loglik_fn(stats, ["x", "tx", "T"], bgnbd_loglik, bgnbd_loglik_col)
-    return _fit(f, np.array([1.0, 10.0, 1.0, 1.0]))
-
-
-def fit_gamma_gamma(summaries: DataFrame) -> np.ndarray:
-    repeat = summaries.filter((F.col("x") > 0) & (F.col("m") > 0)).select("x", "m")
-    stats = _weighted(repeat, ["x", "m"])
-    f = _neg_loglik_fn(stats, ["x", "m"], gamma_gamma_loglik, gamma_gamma_loglik_col)
-    return _fit(f, np.array([1.0, 2.0, 10.0]))
+def fit_gamma_gamma(summaries: DataFrame) -> np.ndarray | None:
+    """p, q and gamma over the repeat buyers with a positive mean order value."""
+    return _fit(summaries.where("x > 0 AND m > 0"), ["x", "m"], gamma_gamma_loglik, [1.0, 2.0, 10.0])
 
 
 def expected_purchases(params, horizon: float, x, tx, T) -> np.ndarray:
@@ -226,26 +167,26 @@ def expected_purchases(params, horizon: float, x, tx, T) -> np.ndarray:
 
 def bgnbd_clv(enriched_orders: DataFrame, anchor: dt.date | Column, horizon_days: int = 365) -> DataFrame:
     """Per buyer: frequency, recency and age in days, expected purchases over
-    ``horizon_days``, expected mean order value and their product."""
+    ``horizon_days``, expected mean order value and their product.
+
+    Buyers without a dated order keep a row with NULLs."""
     summaries = checkpointed(buyer_summaries(enriched_orders, anchor))
-    bg = fit_bgnbd(summaries)
-    p, q, gamma = fit_gamma_gamma(summaries)
-    params = [float(v) for v in bg]
+    purchase_model, spend_model = fit_bgnbd(summaries), fit_gamma_gamma(summaries)
     horizon = float(horizon_days)
 
     @pandas_udf("double")
     def purchases(x: pd.Series, tx: pd.Series, t: pd.Series) -> pd.Series:
-        return pd.Series(expected_purchases(params, horizon, x.to_numpy(), tx.to_numpy(), t.to_numpy()))
-
-    triples = summaries.select("x", "tx", "T").distinct()
-    scored = triples.withColumn("expected_purchases", purchases("x", "tx", "T"))
-    population_mean = p * gamma / (q - 1) if q > 1 else None
-    spend = F.when(
-        F.col("x") > 0, (F.col("m") * F.col("x") + gamma) * p / (F.col("x") * p + q - 1)
-    ).otherwise(F.lit(population_mean).cast("double"))
-    if triples.count() <= MAX_IN_MEMORY_ROWS:
-        scored = F.broadcast(scored)
-    return summaries.join(scored, ["x", "tx", "T"]).select(
+        return pd.Series(expected_purchases(purchase_model, horizon, x.to_numpy(), tx.to_numpy(), t.to_numpy()))
+
+    dated = summaries.where("T IS NOT NULL").select("x", "tx", "T").distinct()
+    scored = dated.withColumn("expected_purchases", purchases("x", "tx", "T"))
+    spend = F.lit(None).cast("double")
+    if spend_model is not None:
+        p, q, gamma = map(float, spend_model)
+        population_mean = p * gamma / (q - 1) if q > 1 else None
+        repeat = (F.col("m") * F.col("x") + gamma) * p / (F.col("x") * p + q - 1)
+        spend = F.when(F.col("x") > 0, repeat).when(F.col("x") == 0, F.lit(population_mean).cast("double"))
+    return summaries.join(scored, ["x", "tx", "T"], "left").select(
         "customer_unique_id",
         F.col("x").alias("frequency"),
         F.col("tx").alias("recency_days"),

@@ -3,10 +3,11 @@ simulated data, and the forecast formula agrees with simulation."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from decimal import Decimal
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from mercato.operators import lifetime
 
@@ -52,21 +53,37 @@ def test_fit_beats_true_parameters(spark):
     assert abs(fitted[0] - truth[0]) / truth[0] < 0.5
 
 
-def test_spark_likelihood_matches_numpy(spark):
+def test_likelihood_sums_match_numpy(spark):
     rows = [(0, 0.0, 10.0, 3), (2, 30.0, 90.0, 1), (5, 200.0, 400.0, 2)]
-    df = spark.createDataFrame(rows, "x int, tx double, T double, w long")
-    params = (0.7, 25.0, 1.3, 2.2)
-    got = df.agg(F.sum(lifetime.bgnbd_loglik_col(params) * F.col("w"))).first()[0]
+    df = spark.createDataFrame(rows, "x int, tx double, T double, w long").repartition(3)
+    points = np.array([(0.7, 25.0, 1.3, 2.2), (1.0, 10.0, 1.0, 1.0)])
+    got = lifetime.total_logliks(df, ["x", "tx", "T"], lifetime.bgnbd_loglik, points)
     arr = np.array(rows, dtype=float)
-    want = lifetime.bgnbd_loglik(params, arr[:, 0], arr[:, 1], arr[:, 2], arr[:, 3])
-    assert abs(got - want) < 1e-8
-
-
-def test_spark_log_gamma_matches_numpy(spark):
-    values = [0.05, 0.7, 1.0, 3.3, 7.99, 8.0, 120.5]
-    df = spark.createDataFrame([(v,) for v in values], "z double")
-    got = [r[0] for r in df.select(lifetime.log_gamma_col(F.col("z"))).collect()]
-    assert np.allclose(got, [math.lgamma(v) for v in values], atol=1e-10)
+    assert np.allclose(got, [lifetime.bgnbd_loglik(p, *arr.T) for p in points], atol=1e-9)
+
+
+def test_maximum_of_a_curved_ridge():
+    def value(points):
+        u, v = np.log(points).T
+        return -((1 - u) ** 2) - 20 * (v - u**2) ** 2
+
+    assert np.allclose(np.log(lifetime.maximise(value, [0.3, 2.0])), [1, 1], atol=0.02)
+
+
+def test_buyers_without_dates_keep_a_row_without_forecast(spark):
+    day = lambda d: dt.date(2018, 1, 1) + dt.timedelta(days=d)
+    rng = np.random.default_rng(5)
+    rows = []
+    for i, bought in enumerate(rng.gamma(0.7, 4.0, 300)):  # buyers differ in how often they buy
+        value = rng.gamma(5, 10)
+        rows += [(f"c{i}", day(int(d)), Decimal(round(value * rng.uniform(0.6, 1.4)) + 1)) for d in rng.uniform(0, 300, int(bought) + 1)]
+    rows += [("no date", None, Decimal(5)), ("no date", None, None), ("part", None, Decimal(7)), ("part", day(9), Decimal(7))]
+    orders = spark.createDataFrame(rows, "customer_unique_id string, order_date date, total_payment_value decimal(20,2)")
+    found = {r.customer_unique_id: r for r in lifetime.bgnbd_clv(orders, day(320)).collect()}
+    assert len(found) == 302
+    assert tuple(found.pop("no date"))[1:] == (None,) * 6
+    assert all(math.isfinite(v) for r in found.values() for v in tuple(r)[1:])
+    assert (found["part"].frequency, found["part"].age_days) == (0, 311)
 
 
 def test_expected_purchases_matches_simulation():
