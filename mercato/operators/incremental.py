@@ -29,37 +29,41 @@ def incremental_cutoff(stored: DataFrame, date_col: str, lookback_days: int) ->
     return None if latest is None else latest - dt.timedelta(days=lookback_days)
 
 
-def incremental_slice(source: DataFrame, date_col: str, cutoff: dt.date | None) -> DataFrame:
-    """Rows strictly after ``cutoff`` (all rows when there is no cutoff).
-
-    The cutoff is a literal, so the filter reaches the scan of the source.
-    """
-    return source if cutoff is None else source.filter(F.col(date_col) > F.lit(cutoff))
+def incremental_slice(
+    source: DataFrame, date_col: str, cutoff: dt.date | None, latest: dt.date | None = None, date_keys: list[str] = ()
+) -> DataFrame:
+    """Rows dated strictly after ``cutoff`` (all rows when there is none), and
+    rows with one of ``date_keys`` after ``latest``: the calendar of the stored
+    table ended there, so it holds NULL for those keys."""
+    if cutoff is None:
+        return source
+    due = F.col(date_col) > F.lit(cutoff)
+    for key in date_keys:
+        due = due | (F.col(key) > int(latest.strftime("%Y%m%d")))
+    return source.filter(due)
+
+
+def replace_rows(store: TableStore, name: str, partition: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Replace the stored rows that match ``keys`` by ``rows``, whose keys are
+    among them. Only partitions that lose or gain a row are read in full and
+    rewritten."""
+    stored, key = store.read(name), keys.columns
+    old = stored.join(keys, key, "left_semi").select(partition)
+    touched = [r[0] for r in old.union(rows.select(partition)).distinct().collect()]
+    # A list of values reaches the scan as a partition filter.
+    in_touched = F.col(partition).isin([v for v in touched if v is not None])
+    if None in touched:
+        in_touched = in_touched | F.col(partition).isNull()
+    kept = stored.filter(in_touched).join(keys, key, "left_anti")
+    staging = f"{name}__staging"
+    store.replace(staging, kept.unionByName(rows.select(*kept.columns)), partition_by=[partition])
+    return store.replace_partitions(name, store.read(staging).select(*stored.columns), partition, touched)
 
 
-def merge_upsert(
-    store: TableStore, name: str, updates: DataFrame, key: str, date_col: str
-) -> DataFrame:
+def merge_upsert(store: TableStore, name: str, updates: DataFrame, key: str, date_col: str) -> DataFrame:
     """Replace every stored row whose key is in ``updates`` by the update rows
-    of that key and insert new keys; never delete. Only month partitions that
-    hold an update, or an old row of an updated key, are rewritten."""
-    updates = with_month(updates, date_col)
-    stored = store.read(name)
-    keys = updates.select(key).distinct()
-    old_months = stored.join(keys, key, "left_semi").select(PARTITION)
-    touched = updates.select(PARTITION).union(old_months).distinct()
-    # Null-safe: rows without a date live in the NULL partition.
-    kept = stored.join(touched, stored[PARTITION].eqNullSafe(touched[PARTITION]), "left_semi").join(
-        keys, key, "left_anti"
-    )
-    merged = kept.unionByName(updates.select(*stored.columns))
-    staging = f"{name}__staging"
-    store.replace(staging, merged, partition_by=[PARTITION])
-    staged = store.read(staging)
-    # Months that lost all their rows are still rewritten (to empty) only if
-    # they received rows; a month whose every key moved away keeps its old
-    # rows, so moved keys are also removed from their old months here.
-    return store.replace_partitions(name, staged.select(*stored.columns), [PARTITION])
+    of that key, in whichever month they now lie, and insert new keys."""
+    return replace_rows(store, name, PARTITION, updates.select(key).distinct(), with_month(updates, date_col))
 
 
 def incremental_load(
@@ -69,14 +73,17 @@ def incremental_load(
     key: str,
     date_col: str = "order_date",
     lookback_days: int = 3,
+    date_keys: list[str] = (),
 ) -> DataFrame:
     """First run (no table): store every row, partitioned by order month.
     Later runs: upsert rows after the stored maximum date less
-    ``lookback_days``; an existing but empty table loads every row."""
+    ``lookback_days``, and those whose ``date_keys`` the calendar now reaches;
+    an existing but empty table loads every row."""
     if not store.exists(name):
         return store.replace(name, with_month(source, date_col), partition_by=[PARTITION])
     cutoff = incremental_cutoff(store.read(name), date_col, lookback_days)
-    return merge_upsert(store, name, incremental_slice(source, date_col, cutoff), key, date_col)
+    latest = cutoff and cutoff + dt.timedelta(days=lookback_days)
+    return merge_upsert(store, name, incremental_slice(source, date_col, cutoff, latest, date_keys), key, date_col)
 
 
 def backfill(
@@ -93,7 +100,7 @@ def backfill(
     merged = kept.unionByName(fresh.select(*stored.columns))
     staging = f"{name}__backfill"
     store.replace(staging, merged, partition_by=[PARTITION])
-    return store.replace_partitions(name, store.read(staging).select(*stored.columns), [PARTITION])
+    return store.replace_partitions(name, store.read(staging).select(*stored.columns), PARTITION, months)
 
 
 def _month_starts(start: dt.date, end: dt.date):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import changes
+from mercato.operators.incremental import replace_rows
 from mercato.plans.warehouse import Warehouse
 from mercato.sources.store import TableStore
 
@@ -22,19 +23,9 @@ def apply_order_log(snapshot: DataFrame, feed: DataFrame, store: TableStore) ->
     """Store the snapshot by purchase month, apply the log and rewrite only
     the months the log touches (old and new months of changed orders)."""
     store.replace(SNAPSHOT, _month(snapshot), partition_by=[MONTH])
-    stored = store.read(SNAPSHOT)
     winners = changes.winning_records(changes.typed_feed(feed))
-    touched_orders = winners.select("order_id")
-    old_months = stored.join(touched_orders, "order_id", "left_semi").select(MONTH)
-    new_rows = _month(winners.filter(F.col("op") != "D").select(*changes.ORDER_COLUMNS))
-    touched = old_months.union(new_rows.select(MONTH)).distinct()
-    # Null-safe: orders without a purchase time live in the NULL partition.
-    kept = stored.join(touched, stored[MONTH].eqNullSafe(touched[MONTH]), "left_semi").join(
-        touched_orders, "order_id", "left_anti"
-    )
-    merged = kept.unionByName(new_rows.select(*stored.columns))
-    store.replace(f"{SNAPSHOT}__staging", merged, partition_by=[MONTH])
-    result = store.replace_partitions(SNAPSHOT, store.read(f"{SNAPSHOT}__staging"), [MONTH])
+    remaining = _month(winners.filter(F.col("op") != "D").select(*changes.ORDER_COLUMNS))
+    result = replace_rows(store, SNAPSHOT, MONTH, winners.select("order_id"), remaining)
     return result.select(*changes.ORDER_COLUMNS)
 
 

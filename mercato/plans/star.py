@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.functions.columns import strip_ws, ts_ntz
 from mercato.operators import incremental, quality
 from mercato.plans.warehouse import Warehouse
 from mercato.sources.store import TableStore
@@ -124,13 +125,43 @@ ITEM_FACT_COLUMNS = ["order_item_key", "order_id", "order_item_id", "order_date"
                      "item_freight", "item_total"]
 
 
+def affected_orders(w: Warehouse, store: TableStore, name: str, lookback_days: int) -> Warehouse:
+    """``w`` cut to the orders that the next load of ``name`` may change: new
+    ones, and those with a date after the last calendar's end. Their items and
+    payments are cut with them, before anything is aggregated."""
+    latest = store.read(name).agg(F.max("order_date")).first()[0] if store.exists(name) else None
+    if latest is None:
+        return w
+
+    def after(column: str, day: dt.date):
+        return F.to_date(ts_ntz(column)) > F.lit(day)
+
+    due = after("order_purchase_timestamp", latest - dt.timedelta(days=lookback_days))
+    for column in ("order_approved_at", "order_delivered_customer_date", "order_estimated_delivery_date"):
+        due = due | after(column, latest)
+    headers = w.raw.order_headers.where(due)
+    ids = headers.select(strip_ws("order_id").alias("due_id"))
+    children = {
+        child: w.raw[child].join(ids, strip_ws("order_id") == F.col("due_id"), "left_semi")
+        for child in ("order_items", "order_payments")
+    }
+    part = Warehouse(w.spark, w.data_dir, w.params, {**w.raw._cache, "order_headers": headers, **children})
+    return part.pin(calendar_bounds=w.calendar_bounds)
+
+
 def load_order_facts(w: Warehouse, store: TableStore, lookback_days: int = 3) -> DataFrame:
     """One incremental load of the order facts from ``w``'s inputs."""
-    return incremental.incremental_load(store, "order_facts", w.order_facts, "order_key", "order_date", lookback_days)
+    due = affected_orders(w, store, "order_facts", lookback_days)
+    return incremental.incremental_load(
+        store, "order_facts", due.order_facts, "order_key", "order_date", lookback_days,
+        ["approval_date_key", "delivery_date_key", "estimated_delivery_date_key"],
+    )
 
 
 def load_order_item_facts(w: Warehouse, store: TableStore, lookback_days: int = 3) -> DataFrame:
     """One incremental load of the order-item facts from ``w``'s inputs."""
+    due = affected_orders(w, store, "order_item_facts", lookback_days)
     return incremental.incremental_load(
-        store, "order_item_facts", w.order_item_facts, "order_item_key", "order_date", lookback_days
+        store, "order_item_facts", due.order_item_facts, "order_item_key", "order_date", lookback_days,
+        ["delivery_date_key"],
     )

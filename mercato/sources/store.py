@@ -23,6 +23,10 @@ from pyspark.sql.types import StructType
 from mercato.session import shared_dir
 
 
+# The folder name of rows whose partition column is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 @dataclass
 class TableStore:
     spark: SparkSession
@@ -67,15 +71,22 @@ class TableStore:
         fields += [df.schema[p] for p in parts]
         return StructType(fields)
 
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
-        """Rewrite only the partitions that ``df`` has rows for."""
+    def replace_partitions(self, name: str, df: DataFrame, partition: str, touched: list) -> DataFrame:
+        """Rewrite the partitions ``touched`` (values of the column
+        ``partition``, few enough to list), also those that ``df`` has no rows for."""
         self._check_replace(name)
+        filled = {r[0] for r in df.select(partition).distinct().collect()}
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
+            .partitionBy(partition)
             .parquet(self.path(name))
         )
+        # Dynamic overwriting skips partitions without rows; each gets an empty file.
+        for value in set(touched) - filled:
+            folder = f"{partition}={NULL_PARTITION if value is None else value}"
+            empty = df.drop(partition).limit(0).coalesce(1).write.mode("overwrite")
+            empty.option("partitionOverwriteMode", "static").parquet(f"{self.path(name)}/{folder}")
         return self.read(name)
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:

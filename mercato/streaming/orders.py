@@ -3,15 +3,15 @@
 Landed files are read as a stream with a declared schema; the checkpoint
 records which files were processed, so a restart resumes where the last run
 stopped. Each micro-batch is reduced to one winning record per order and
-merged into the stored table, which is partitioned by a hash bucket of the
-order id: only the buckets a batch touches are read, merged and rewritten.
-The table keeps deleted orders as tombstones, so a late, older record can
-never bring a deleted order back; readers see only live orders.
-
-The merge keeps, per order, the record with the greatest
-(``changed_at``, ``change_id``), which is associative, commutative and
-idempotent, so the result does not depend on file order, batch boundaries or
-a batch being replayed after a failure.
+appended to the stored table as a partition of its own, so a small batch
+writes little; readers pick the latest record of each order. Now and then the
+partitions are folded into one. The table keeps deleted orders as tombstones,
+so a late, older record can never bring a deleted order back.
+
+The winner is, per order, the record with the greatest (``changed_at``,
+``change_id``). That choice is associative, commutative and idempotent, so the
+result does not depend on file order, batch boundaries, folding or a batch
+being replayed after a failure.
 """
 
 from __future__ import annotations
@@ -25,32 +25,32 @@ from mercato.sources.schemas import RAW_SCHEMAS, ORDER_TIME_COLUMNS
 from mercato.sources.store import TableStore
 
 TABLE = "current_orders"
-BUCKET = "order_bucket"
+BATCH = "batch_id"
+BATCHES_TO_FOLD = 50
 
 STATE_COLUMNS = ["op", *ORDER_COLUMNS, "changed_at", "change_id"]
 
 
-def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int"))
+def append_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+    """Add the winners of one micro-batch of raw feed records. A replayed
+    batch replaces its own partition."""
+    winners = winning_records(typed_feed(batch)).select(*STATE_COLUMNS, F.lit(batch_id).cast("long").alias(BATCH))
+    if store.exists(TABLE):
+        store.replace_partitions(TABLE, winners, BATCH, [batch_id])
+    else:
+        store.replace(TABLE, winners, partition_by=[BATCH])
 
 
-def merge_batch(store: TableStore, batch: DataFrame, batch_id: int, buckets: int) -> None:
-    """Merge one micro-batch of raw feed records into the current table."""
-    winners = _bucketed(winning_records(typed_feed(batch)).select(*STATE_COLUMNS), buckets)
-    if not store.exists(TABLE):
-        store.replace(TABLE, winners, partition_by=[BUCKET])
-        return
-    touched = [r[0] for r in winners.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    current = store.read(TABLE).filter(F.col(BUCKET).isin(touched))
-    merged = _bucketed(
-        winning_records(current.select(*STATE_COLUMNS).unionByName(winners.select(*STATE_COLUMNS))),
-        buckets,
-    )
-    staging = f"{TABLE}__batch_{batch_id}"
-    store.replace(staging, merged.select(*STATE_COLUMNS, BUCKET), partition_by=[BUCKET])
-    store.replace_partitions(TABLE, store.read(staging), [BUCKET])
+def fold_batches(store: TableStore) -> None:
+    """Fold all partitions into the latest one. The others are emptied after it
+    is written, so a failure in between leaves copies, which change nothing."""
+    table = store.read(TABLE)
+    batches = [r[0] for r in table.select(BATCH).distinct().collect()]
+    if len(batches) > 1:
+        staging = f"{TABLE}__folded"
+        folded = winning_records(table).withColumn(BATCH, F.lit(max(batches)).cast("long"))
+        store.replace(staging, folded, partition_by=[BATCH])
+        store.replace_partitions(TABLE, store.read(staging), BATCH, batches)
 
 
 def feed_schema() -> T.StructType:
@@ -62,7 +62,6 @@ def ingest_order_feed(
     landing_dir: str,
     store: TableStore,
     checkpoint_dir: str,
-    buckets: int = 64,
     max_files_per_trigger: int | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
@@ -76,8 +75,14 @@ def ingest_order_feed(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(landing_dir)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        append_batch(store, batch, batch_id)
+        if (batch_id + 1) % BATCHES_TO_FOLD == 0:
+            fold_batches(store)
+
     query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: merge_batch(store, df, batch_id, buckets))
+        stream.writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -87,9 +92,9 @@ def ingest_order_feed(
 
 
 def current_orders(store: TableStore) -> DataFrame:
-    """Live orders of the current table: winning records that are not deletes."""
+    """Live orders: the latest record of each, unless it is a delete."""
     return (
-        store.read(TABLE)
+        winning_records(store.read(TABLE))
         .filter(F.col("op") != "D")
         .select(
             "order_id", "customer_id", "order_status", *ORDER_TIME_COLUMNS, "changed_at",

@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from mercato.operators import changes
+from mercato.plans.changes import apply_order_log
 from mercato.sources.schemas import RAW_SCHEMAS
 from mercato.sources.store import TableStore
-from mercato.streaming.orders import ingest_order_feed
+from mercato.streaming.orders import current_orders, fold_batches, ingest_order_feed
 
 FEED_SCHEMA = RAW_SCHEMAS["order_status_feed"]
 STATUSES = ["created", "approved", "shipped", "delivered", "canceled "]
@@ -104,13 +107,28 @@ def test_stream_result_does_not_depend_on_batching(spark, scratch):
         store = TableStore.create(spark, "stream", base=scratch)
         landing = store.path("landing")
         feed.repartition(files).write.parquet(landing)
-        out = ingest_order_feed(spark, landing, store, store.path("checkpoint"), buckets=3,
-                                max_files_per_trigger=per_trigger)
+        out = ingest_order_feed(spark, landing, store, store.path("checkpoint"), max_files_per_trigger=per_trigger)
         got = {r.order_id: (r.order_status, r.change_id) for r in out.collect()}
         assert got == expected, (files, per_trigger)
         # A restart with nothing new changes nothing.
-        again = ingest_order_feed(spark, landing, store, store.path("checkpoint"), buckets=3)
+        again = ingest_order_feed(spark, landing, store, store.path("checkpoint"))
         assert {r.order_id: (r.order_status, r.change_id) for r in again.collect()} == expected
+        fold_batches(store)
+        assert {r.order_id: (r.order_status, r.change_id) for r in current_orders(store).collect()} == expected
+        assert store.read("current_orders").select("batch_id").distinct().count() == 1
+
+
+def test_a_deleted_order_leaves_its_month(spark, scratch):
+    day = dt.datetime(2018, 5, 1)
+    snapshot = spark.createDataFrame(
+        [("o1", "c1", "created", dt.datetime(2018, 1, 1)), ("o2", "c2", "created", dt.datetime(2018, 2, 1))],
+        "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz",
+    )
+    for column in changes.ORDER_COLUMNS[4:]:
+        snapshot = snapshot.withColumn(column, F.lit(None).cast("timestamp_ntz"))
+    feed = spark.createDataFrame([(1, "D", "o1", "c1", "created", "2018-01-01 00:00:00", None, None, None, None, day, day, "f")], FEED_SCHEMA)
+    left = apply_order_log(snapshot, feed, TableStore.create(spark, "log", base=scratch))
+    assert [r.order_id for r in left.collect()] == ["o2"]
 
 
 def test_conform_batches(spark):

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import types as T
 
 from mercato.operators import incremental
+from mercato.plans import star
+from mercato.plans.warehouse import Warehouse
 from mercato.sources import load
 from mercato.sources.landing import read_landing_csv, write_landing_csv
 from mercato.sources.store import TableStore
@@ -95,6 +97,30 @@ def test_backfill_rewrites_only_the_range(spark, scratch):
     assert {r.order_key: r.value for r in again.collect()} == got
 
 
+def test_a_month_that_loses_its_only_row_is_emptied(spark, scratch):
+    d = dt.date
+    old = _facts(spark, [("k1", d(2018, 1, 5), 1), ("k2", d(2018, 2, 27), 1), ("k3", None, 1)])
+    moved = _facts(spark, [("k1", d(2018, 3, 1), 2), ("k3", d(2018, 3, 2), 2)])
+    store = TableStore.create(spark, "moved", base=scratch)
+    store.replace("facts", incremental.with_month(old, "order_date"), partition_by=["order_month"])
+    after = incremental.merge_upsert(store, "facts", moved, "order_key", "order_date")
+    assert sorted((r.order_key, r.value) for r in after.collect()) == [("k1", 2), ("k2", 1), ("k3", 2)]
+    after = incremental.backfill(store, "facts", old.limit(0), "order_date", d(2018, 2, 1), d(2018, 2, 28))
+    assert sorted(r.order_key for r in after.collect()) == ["k1", "k3"]
+
+
+def test_incremental_facts_equal_a_full_build(spark, scratch, sf0001):
+    headers = spark.read.parquet(os.path.join(sf0001, "order_headers.parquet"))
+    earlier = Warehouse(spark, sf0001, raw_overrides={"order_headers": headers.where("order_purchase_timestamp < '2018-04'")})
+    for load_facts, model in ((star.load_order_facts, "order_facts"), (star.load_order_item_facts, "order_item_facts")):
+        store = TableStore.create(spark, "facts", base=scratch)
+        load_facts(earlier, store)
+        now = Warehouse(spark, sf0001)
+        stored = load_facts(now, store)
+        full = getattr(now, model)
+        assert_same_rows(rows(stored.select(*full.columns).collect()), rows(full.collect()), model)
+
+
 def test_ingest_dataset_from_csv_round_trip(spark, scratch, sf0001):
     store = TableStore.create(spark, "csv-load", base=scratch)
     folder = store.path("files")
