@@ -24,6 +24,17 @@ def keyed_date(c, bounds):
     return F.when(d.between(value_col(lo), value_col(hi)), date_key(d))
 
 
+def delivery_days():
+    """Calendar days from order to customer delivery."""
+    return F.datediff(F.to_date("delivered_customer_date"), "order_date")
+
+
+def is_on_time():
+    """Delivered by midnight at the start of the estimated day; false if undelivered."""
+    estimated = F.col("estimated_delivery_date").cast("timestamp_ntz")
+    return F.coalesce(F.col("delivered_customer_date") <= estimated, F.lit(False))
+
+
 def order_facts(enriched_orders: DataFrame, bounds, with_buyer: bool = False) -> DataFrame:
     """One row per enriched order; ``bounds`` is the calendar's (first, last) day.
 
@@ -42,13 +53,10 @@ def order_facts(enriched_orders: DataFrame, bounds, with_buyer: bool = False) ->
         keyed_date("estimated_delivery_date", b).alias("estimated_delivery_date_key"),
         "order_date",
         "order_status",
-        F.datediff(delivered_on, "order_date").alias("delivery_days"),
+        delivery_days().alias("delivery_days"),
         F.datediff(delivered_on, F.to_date("order_approved_at")).alias("fulfillment_days"),
         F.datediff(delivered_on, F.to_date("delivered_carrier_date")).alias("shipping_transit_days"),
-        F.coalesce(
-            F.col("delivered_customer_date") <= F.col("estimated_delivery_date").cast("timestamp_ntz"),
-            F.lit(False),
-        ).alias("is_on_time_delivery"),
+        is_on_time().alias("is_on_time_delivery"),
         "total_price",
         "total_freight_value",
         (F.col("total_price") + F.col("total_freight_value")).alias("gross_order_value"),

@@ -25,29 +25,85 @@ def _share_of_total(df: DataFrame, col: str, out: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- sales
+def _sales_aggregates() -> list:
+    delivered = F.col("order_status") == "delivered"
+    return [
+        F.sum("total_payment_value").cast(MONEY_SUM).alias("total_revenue"),
+        F.count(F.lit(1)).alias("total_orders"),
+        F.count_distinct("customer_unique_id").alias("total_customers"),
+        F.avg("review_score").alias("average_review_score"),
+        F.sum("total_freight_value").cast(MONEY_SUM).alias("total_freight"),
+        F.count_if(delivered).alias("_delivered"),
+        F.count_if(delivered & F.col("is_on_time_delivery")).alias("_on_time"),
+    ]
+
+
+def _sales_measures(totals: DataFrame, *groups: str) -> DataFrame:
+    return totals.select(
+        *groups, "total_revenue", "total_orders", "total_customers",
+        _fraction_or_zero("total_revenue", "total_orders").alias("average_order_value"),
+        "average_review_score", "total_freight",
+        safe_div("_delivered", "total_orders").alias("delivery_rate"),
+        safe_div("_on_time", "_delivered").alias("on_time_delivery_rate"),
+    )
+
+
+def sales_kpis(facts_with_buyer: DataFrame, by: list[str], where=None) -> DataFrame:
+    """Executive sales measures per value of the columns ``by``, over the
+    orders that satisfy ``where``. No columns give one row for all."""
+    facts = facts_with_buyer if where is None else facts_with_buyer.where(where)
+    return _sales_measures(facts.groupBy(*by).agg(*_sales_aggregates()), *by)
+
+
 def monthly_sales_kpis(facts_with_buyer: DataFrame) -> DataFrame:
     """Executive sales measures per order month."""
-    delivered = F.col("order_status") == "delivered"
-    return (
-        facts_with_buyer.withColumn("year_month", year_month("order_date"))
-        .groupBy("year_month")
-        .agg(
-            F.sum("total_payment_value").cast(MONEY_SUM).alias("total_revenue"),
-            F.count(F.lit(1)).alias("total_orders"),
-            F.count_distinct("customer_unique_id").alias("total_customers"),
-            F.avg("review_score").alias("average_review_score"),
-            F.sum("total_freight_value").cast(MONEY_SUM).alias("total_freight"),
-            F.count_if(delivered).alias("_delivered"),
-            F.count_if(delivered & F.col("is_on_time_delivery")).alias("_on_time"),
-        )
-        .select(
-            "year_month", "total_revenue", "total_orders", "total_customers",
-            _fraction_or_zero("total_revenue", "total_orders").alias("average_order_value"),
-            "average_review_score", "total_freight",
-            safe_div("_delivered", "total_orders").alias("delivery_rate"),
-            safe_div("_on_time", "_delivered").alias("on_time_delivery_rate"),
-        )
+    return sales_kpis(facts_with_buyer.withColumn("year_month", year_month("order_date")), ["year_month"])
+
+
+CUBE = ["year_month", "state", "customer_segment", "cohort_month"]
+
+
+def sales_cube(facts_with_buyer: DataFrame, customer_dim: DataFrame) -> DataFrame:
+    """Executive sales measures for every combination of month and the buyer's
+    state, segment and cohort, with all subtotals; ``grouped_by`` names the
+    columns of a row's grouping."""
+    buyers = customer_dim.select(
+        "customer_unique_id", "state", "customer_segment", F.trunc("first_order_date", "month").alias("cohort_month")
+    )
+    facts = facts_with_buyer.withColumn("year_month", year_month("order_date")).join(buyers, "customer_unique_id", "left")
+    totals = facts.cube(*CUBE).agg(*_sales_aggregates(), *[F.grouping(c).alias(f"_{c}") for c in CUBE])
+    grouped_by = F.concat_ws(",", *[F.when(F.col(f"_{c}") == 0, F.lit(c)) for c in CUBE])
+    totals = totals.fillna(0, ["total_revenue", "total_freight"]).withColumn("grouped_by", grouped_by)
+    return _sales_measures(totals, "grouped_by", *CUBE)
+
+
+def report_cards(pareto_products: DataFrame, geo_performance: DataFrame, daily_revenue: DataFrame) -> DataFrame:
+    """One row of whole-report figures: catalogue size and concentration,
+    states and cities reached, and revenue of the last week and year to date."""
+    money = "decimal(30,2)"
+    top = F.col("cumulative_product_pct") <= 20
+
+    def total(c, when=None):
+        return F.coalesce(F.sum(c if when is None else F.when(when, F.col(c))), F.lit(0))
+
+    def distinct_with_null(c):
+        return F.count_distinct(c) + F.coalesce(F.max(F.col(c).isNull().cast("int")), F.lit(0))
+
+    products = pareto_products.agg(
+        F.count(F.lit(1)).alias("total_products"), distinct_with_null("product_category").alias("total_categories"),
+        F.count_if(top).alias("top_20_products"), total("total_revenue", top).cast(money).alias("top_20_revenue"),
+        _fraction_or_zero(total("total_revenue", top), total("total_revenue")).alias("top_20_revenue_share"),
+    )
+    places = geo_performance.agg(
+        distinct_with_null("state").alias("total_states"), total("unique_cities").cast("bigint").alias("total_cities")
+    )
+    last = daily_revenue.agg(F.max("date").alias("last_date"))
+    recent = daily_revenue.crossJoin(F.broadcast(last)).agg(
+        F.max("last_date").alias("last_date"),
+        total("total_revenue", F.col("date") >= F.date_trunc("week", "last_date").cast("date")).cast(money).alias("wtd_revenue"),
+        total("total_revenue", F.col("date") >= F.trunc("last_date", "year")).cast(money).alias("ytd_revenue"),
     )
+    return products.crossJoin(places).crossJoin(recent)
 
 
 def _arrow(c):

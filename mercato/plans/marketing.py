@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import marketing, measures
+from mercato.operators import loyalty, marketing, measures, regions
 from mercato.plans.warehouse import Warehouse
 
 
@@ -65,3 +65,21 @@ def category_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category-by-category co-purchase counts and shares, both directions."""
     w = Warehouse(spark, data_dir)
     return measures.category_heatmap(marketing.category_basket(w.enriched_items), w.enriched_items)
+
+
+def customer_state_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers who moved to another state, per (from state, to state)."""
+    w = Warehouse(spark, data_dir)
+    return regions.customer_state_migration(w.raw.order_headers, w.customers)
+
+
+def untapped_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories that sell less in a state than the market's mix suggests."""
+    w = Warehouse(spark, data_dir)
+    return regions.untapped_markets(w.enriched_items, w.enriched_orders)
+
+
+def cohort_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each cohort paid at first, and how many of those buyers returned."""
+    w = Warehouse(spark, data_dir)
+    return loyalty.cohort_payment_mix(w.customer_dim, w.enriched_orders, w.payments)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators import delivery, finance, measures, trends
+from mercato.operators import delivery, finance, loyalty, measures, regions, trends
 from mercato.plans.warehouse import Warehouse
 
 
@@ -189,3 +189,27 @@ def seller_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.seller_leaderboard(
         w.seller_dim, delivery.seller_scorecard(w.seller_dim, w.enriched_items, w.order_facts), 100
     )
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales measures by month, state, segment and cohort with all subtotals."""
+    w = Warehouse(spark, data_dir)
+    return measures.sales_cube(w.facts_with_buyer, w.customer_dim)
+
+
+def report_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-report figures of the product, geography and trend pages."""
+    w = Warehouse(spark, data_dir)
+    return measures.report_cards(w.pareto_products, w.geo_performance, w.daily_revenue)
+
+
+def delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed, lateness, distance and freight per lane between states."""
+    w = Warehouse(spark, data_dir)
+    return regions.delivery_lanes(w.enriched_items, w.enriched_orders, w.geolocation)
+
+
+def seller_rating_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating and returning buyers per seller, with their correlation."""
+    w = Warehouse(spark, data_dir)
+    return loyalty.seller_rating_loyalty(w.enriched_items, w.enriched_orders)
