@@ -202,14 +202,15 @@ def product_dimension(
     )
 
 
-def seller_primary_category(enriched_items: DataFrame) -> DataFrame:
+def seller_primary_category(sold_items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Most-sold English category per seller; ties go to the latest order date,
     then the smallest name. ``max_by`` over a struct ordering key picks the
     winner in a partial aggregation (no per-seller sort of the hot seller)."""
     per_cat = (
-        enriched_items.filter(F.col("product_category_english").isNotNull())
+        sold_items.filter(F.col("product_category_english").isNotNull())
         .groupBy("seller_id", "product_category_english")
         .agg(F.count(F.lit(1)).alias("items_sold"), F.max("order_date").alias("latest"))
+        .join(sellers, "seller_id", "left_semi")
     )
     # Ordering key: more items, later date, then smaller name (negated via rank).
     w = Window.partitionBy("seller_id").orderBy(
@@ -223,7 +224,7 @@ def seller_primary_category(enriched_items: DataFrame) -> DataFrame:
 
 
 def seller_dimension(
-    sellers: DataFrame, geolocation: DataFrame, enriched_items: DataFrame, params: Params
+    sellers: DataFrame, geolocation: DataFrame, sold_items: DataFrame, params: Params
 ) -> DataFrame:
     today = as_of_col(params.as_of)
     delivered = F.col("order_status") == "delivered"
@@ -232,7 +233,7 @@ def seller_dimension(
     # through a first aggregation per (seller, order); distinct order counts
     # then become plain counts, and the marketplace seller's many rows are
     # combined map-side.
-    per_order = enriched_items.groupBy("seller_id", "order_id").agg(
+    per_order = sold_items.groupBy("seller_id", "order_id").agg(
         F.first("order_date").alias("order_date"),
         F.count(F.lit(1)).alias("_items"),
         F.sum(F.col("price") + F.col("freight_value")).alias("_revenue"),
@@ -261,7 +262,7 @@ def seller_dimension(
         safe_div(F.sum("_transit_sum"), F.sum("_transit_n")).alias("average_shipping_transit_days"),
         safe_div(F.sum("_fulfillment_sum"), F.sum("_fulfillment_n")).alias("average_fulfillment_days"),
     )
-    primary = seller_primary_category(enriched_items).drop("items_sold")
+    primary = seller_primary_category(sold_items, sellers).drop("items_sold")
     geo = geolocation.select("zip_code", "latitude", "longitude")
     revenue = F.col("total_revenue")
     return (

@@ -56,20 +56,27 @@ def enrich_orders(
     )
 
 
-def enrich_order_items(
-    items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame
-) -> DataFrame:
-    """One row per item whose order, product and seller exist.
+def sold_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per item whose order and product exist.
 
-    The seller table is small but grows with the marketplace, so no broadcast
-    is forced; adaptive execution broadcasts it when its runtime size allows
-    and splits the hot marketplace seller if the join stays sort-merge.
+    Seller totals start here: a join with the sellers first would bring all
+    items of the largest seller into one task.
     """
     o = orders.select(
         "order_id", "order_status", "order_date", "order_approved_at",
         "delivered_carrier_date", "delivered_customer_date",
     )
     p = products.select("product_id", "product_category", "product_category_english")
+    return items.join(o, "order_id", "inner").join(p, "product_id", "inner")
+
+
+def enrich_order_items(sold: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The sold items whose seller exists, with the seller's location.
+
+    The seller table is small but grows with the marketplace, so no broadcast
+    is forced; adaptive execution broadcasts it when its runtime size allows
+    and splits the hot marketplace seller if the join stays sort-merge.
+    """
     s = sellers.select(
         "seller_id",
         F.col("zip_code").alias("seller_zip_code"),
@@ -77,9 +84,7 @@ def enrich_order_items(
         F.col("state").alias("seller_state"),
     )
     return (
-        items.join(o, "order_id", "inner")
-        .join(p, "product_id", "inner")
-        .join(s, "seller_id", "inner")
+        sold.join(s, "seller_id", "inner")
         .select(
             "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value",
             "order_status", "order_date", "order_approved_at", "delivered_carrier_date",

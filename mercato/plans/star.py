@@ -4,11 +4,12 @@ and incremental fact loads."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import strip_ws, ts_ntz
+from mercato.functions.columns import strip_ws, surrogate_key, ts_ntz
 from mercato.operators import incremental, quality
 from mercato.plans.warehouse import Warehouse
 from mercato.sources.store import TableStore
@@ -97,6 +98,78 @@ def warehouse_full_build(spark: SparkSession, data_dir: str, store: TableStore |
     return out
 
 
+# Each dimension's key column, and what its rows are about.
+DIMENSION_KEYS = {
+    "customer_dimension": ("customer_key", "customer_unique_id"),
+    "cohort_dimension": ("cohort_key", "cohort_month"),
+    "product_dimension": ("product_key", "product_id"),
+    "seller_dimension": ("seller_key", "seller_id"),
+    "calendar_dimension": ("date_key", None),
+}
+# (from table, from column, to table, to column)
+RELATIONSHIPS = [
+    ("customer_dimension", "cohort_key", "cohort_dimension", "cohort_key"),
+    ("order_facts", "customer_key", "customer_dimension", "customer_key"),
+    ("order_facts", "order_date_key", "calendar_dimension", "date_key"),
+    ("order_facts", "delivery_date_key", "calendar_dimension", "date_key"),
+    ("order_item_facts", "customer_key", "customer_dimension", "customer_key"),
+    ("order_item_facts", "product_key", "product_dimension", "product_key"),
+    ("order_item_facts", "seller_key", "seller_dimension", "seller_key"),
+    ("order_item_facts", "order_date_key", "calendar_dimension", "date_key"),
+    ("order_item_facts", "order_id", "order_facts", "order_id"),
+]
+
+
+def store_star_schema(w: Warehouse, store: TableStore) -> dict[str, DataFrame]:
+    """Store the dimensions and facts with the keys that join them and, but for
+    the calendar, the times when their rows were written. Raises an error if a
+    dimension key is missing or repeated."""
+    month = F.trunc("first_order_date", "month")
+    tables = {
+        "customer_dimension": w.customer_dim.where("customer_unique_id IS NOT NULL").withColumn(
+            "cohort_key", F.when(month.isNotNull(), surrogate_key(month))
+        ),
+        "cohort_dimension": w.cohort_dim.where("cohort_month IS NOT NULL"),
+        "product_dimension": w.product_dim,
+        "seller_dimension": w.seller_dim,
+        "calendar_dimension": w.calendar,
+        "order_facts": w.order_facts,
+        "order_item_facts": w.order_item_facts,
+    }
+    stored = {}
+    for name, table in tables.items():
+        key, subject = DIMENSION_KEYS.get(name, (None, None))
+        if subject is not None:
+            table = table.withColumn(key, surrogate_key(subject))
+        if name != "calendar_dimension":
+            table = table.withColumns({"created_at": F.current_timestamp(), "updated_at": F.current_timestamp()})
+        stored[name] = store.replace(name, table)
+    for name, (key, _) in DIMENSION_KEYS.items():
+        wrong = stored[name].groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
+        if not wrong.isEmpty():
+            raise ValueError(f"{name}.{key} is missing or repeated")
+    return stored
+
+
+def keyed_star_schema(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store the star schema with its keys; per relationship, the rows that
+    find their partner and those that do not."""
+    stored = store_star_schema(Warehouse(spark, data_dir), store or TableStore.create(spark, "star"))
+
+    def joined(source: str, column: str, target: str, key: str) -> DataFrame:
+        # Values are counted first, so a value that many rows share is one row of the join.
+        values = stored[source].groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        keys = stored[target].select(F.col(key).alias("value")).distinct().withColumn("found", F.lit(True))
+        matched = F.coalesce(F.sum(F.when(F.col("found"), F.col("n"))), F.lit(0))
+        rows = F.coalesce(F.sum("n"), F.lit(0))
+        return values.join(keys, "value", "left").agg(rows.alias("from_rows"), matched.alias("matched_rows")).select(
+            F.lit(source).alias("from_table"), F.lit(column).alias("from_column"), F.lit(target).alias("to_table"),
+            "from_rows", "matched_rows", (F.col("from_rows") - F.col("matched_rows")).alias("unmatched_rows"),
+        )
+
+    return reduce(DataFrame.unionByName, [joined(*r) for r in RELATIONSHIPS])
+
+
 BACKFILL_START = dt.date(2017, 11, 1)
 BACKFILL_END = dt.date(2017, 11, 30)
 BACKFILL_COLUMNS = ["order_key", "order_id", "order_date", "order_status", "total_price", "total_payment_value"]

@@ -92,7 +92,11 @@ class Warehouse:
 
     @cached_property
     def enriched_items(self) -> DataFrame:
-        return enrich.enrich_order_items(self.order_items, self.orders, self.products, self.sellers)
+        return enrich.enrich_order_items(self.sold_items, self.sellers)
+
+    @cached_property
+    def sold_items(self) -> DataFrame:
+        return enrich.sold_items(self.order_items, self.orders, self.products)
 
     # ---- scalars -------------------------------------------------------
     @cached_property
@@ -129,12 +133,12 @@ class Warehouse:
 
     @cached_property
     def seller_primary_category(self) -> DataFrame:
-        return dimensions.seller_primary_category(self.enriched_items)
+        return dimensions.seller_primary_category(self.sold_items, self.sellers)
 
     @cached_property
     def seller_dim(self) -> DataFrame:
         return dimensions.seller_dimension(
-            self.sellers, self.geolocation, self.enriched_items, self.params
+            self.sellers, self.geolocation, self.sold_items, self.params
         )
 
     # ---- facts ---------------------------------------------------------

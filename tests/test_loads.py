@@ -121,6 +121,21 @@ def test_incremental_facts_equal_a_full_build(spark, scratch, sf0001):
         assert_same_rows(rows(stored.select(*full.columns).collect()), rows(full.collect()), model)
 
 
+def test_stored_star_schema_joins_by_key(spark, scratch, sf0001):
+    store = TableStore.create(spark, "star", base=scratch)
+    found = {(r.from_table, r.from_column): r for r in star.keyed_star_schema(spark, sf0001, store).collect()}
+    assert len(found) == 9
+    for table, column in found:
+        row = found[table, column]
+        assert row.from_rows == store.read(table).count()
+        if column in ("order_date_key", "product_key", "seller_key", "cohort_key"):
+            assert row.unmatched_rows == store.read(table).where(f"{column} IS NULL").count()
+    facts, people = store.read("order_facts"), store.read("customer_dimension")
+    known = facts.join(people, "customer_key").count()
+    assert known == found["order_facts", "customer_key"].matched_rows > 0
+    assert {"created_at", "updated_at"} <= set(facts.columns) & set(people.columns)
+
+
 def test_ingest_dataset_from_csv_round_trip(spark, scratch, sf0001):
     store = TableStore.create(spark, "csv-load", base=scratch)
     folder = store.path("files")

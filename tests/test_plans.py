@@ -60,3 +60,21 @@ def test_results_do_not_depend_on_partition_count(spark, sf001, name):
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert_same_rows(many, one, name)
+
+
+@pytest.mark.parametrize("name", ["seller_dimension", "seller_primary_category"])
+def test_items_are_summed_before_they_meet_their_seller(spark, sf0001, name):
+    """One seller may hold a tenth of all items; only sums of them may be
+    brought together by seller."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(getattr(star, name)(spark, sf0001)).split("\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = [i for i, line in enumerate(plan) if re.search(r"Exchange hashpartitioning\(seller_id#\d+, \d+\)", line)]
+    assert exchanges
+    for i in exchanges:
+        source = "\n".join(plan[i + 1 :]).split("FileScan")[0]
+        # Sums of items, or the table of sellers alone.
+        assert "Aggregate" in "".join(plan[i + 1 : i + 3]) or "price#" not in source, source
