@@ -69,8 +69,10 @@ def title_case(c) -> Column:
 
 
 def padded_zip(c) -> Column:
-    """Zip prefix stored as a number (leading zeros lost) back to 5 characters."""
-    return F.lpad(col_(c).cast("string"), 5, "0")
+    """Zip prefix stored as a number (leading zeros lost) back to 5 characters;
+    longer ones stay whole."""
+    text = col_(c).cast("string")
+    return F.when(F.length(text) < 5, F.lpad(text, 5, "0")).otherwise(text)
 
 
 def surrogate_key(*cols) -> Column:

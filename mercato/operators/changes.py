@@ -100,18 +100,22 @@ def snapshot_changes(old: DataFrame, new: DataFrame, key: str = "order_id") -> D
 def status_history(feed: DataFrame) -> DataFrame:
     """Validity intervals of each order's status (slowly changing history).
 
-    Records are ordered per order by changed_at then change_id; a record
-    whose status equals the previous record's adds nothing, and a delete
-    closes the open interval without opening one. An order has a handful of
-    records, so the per-order window is small whatever the feed's size.
+    Of records with equal times the one with the greatest (change_id, op,
+    status) counts. A record whose status is that of the open interval adds
+    nothing; a delete closes the open interval, and the next record opens one
+    whatever its status. An order has a handful of records, so the per-order
+    window is small whatever the feed's size.
     """
-    records = unique_changes(typed_feed(feed)).select("order_id", "op", "order_status", "changed_at", "change_id")
-    w = Window.partitionBy("order_id").orderBy("changed_at", "change_id")
-    marked = records.withColumn("_prev_status", F.lag("order_status").over(w))
+    latest = F.max(F.struct("change_id", "op", "order_status")).alias("r")
+    records = typed_feed(feed).groupBy("order_id", "changed_at").agg(latest).select("order_id", "changed_at", "r.*")
+    w = Window.partitionBy("order_id").orderBy("changed_at")
+    previous = F.lag(F.struct("op", "order_status")).over(w)
+    marked = records.withColumn("_previous", previous)
     kept = marked.filter(
         (F.col("op") == "D")
-        | F.col("_prev_status").isNull()
-        | (F.col("order_status") != F.col("_prev_status"))
+        | F.col("_previous").isNull()
+        | (F.col("_previous.op") == "D")
+        | ~F.col("order_status").eqNullSafe(F.col("_previous.order_status"))
     )
     versions = kept.withColumn("valid_to", F.lead("changed_at").over(w)).filter(F.col("op") != "D")
     return versions.select(

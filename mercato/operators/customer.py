@@ -299,10 +299,11 @@ def churn_transitions(prior: DataFrame, current: DataFrame) -> DataFrame:
 
 def engagement_decline(enriched_orders: DataFrame, anchor: dt.date | Column, window_days: int = 90) -> DataFrame:
     """Recent (the ``window_days`` days ending on the anchor) against earlier
-    purchase rate and mean order value per buyer."""
+    purchase rate and mean order value per known buyer with a dated order."""
     start = F.date_sub(value_col(anchor), window_days - 1)
     recent = F.col("order_date") >= start
-    per = enriched_orders.groupBy("customer_unique_id").agg(
+    known = enriched_orders.where("customer_unique_id IS NOT NULL AND order_date IS NOT NULL")
+    per = known.groupBy("customer_unique_id").agg(
         F.min("order_date").alias("_first"),
         F.count_if(recent).alias("recent_orders"),
         F.count_if(~recent).alias("historical_orders"),

@@ -187,8 +187,9 @@ def delivery_date_revenue(order_facts: DataFrame) -> DataFrame:
 
 
 def repeat_purchase_kpis(facts_with_buyer: DataFrame) -> DataFrame:
-    """Single and repeat buyers per order year, orders counted inside the year."""
-    per_buyer = facts_with_buyer.groupBy(F.year("order_date").alias("year"), "customer_unique_id").agg(
+    """Single and repeat buyers per order year, orders counted inside the year.
+    Orders of unknown people are left out."""
+    per_buyer = facts_with_buyer.where("customer_unique_id IS NOT NULL").groupBy(F.year("order_date").alias("year"), "customer_unique_id").agg(
         F.count(F.lit(1)).alias("_orders"), F.sum("total_payment_value").alias("_revenue")
     )
     return per_buyer.groupBy("year").agg(

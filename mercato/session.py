@@ -44,12 +44,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and stored tables.
 
     It is ``spark.checkpoint.dir`` when the cluster names one; otherwise the
-    session's SQL warehouse folder, which is where managed tables live.
+    session's SQL warehouse folder, which is where managed tables live. On a
+    cluster that folder must not be local to the machine.
     """
     conf = spark.sparkContext.getConf()
     path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.conf.get("spark.sql.warehouse.dir")
+        if path.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return path.rstrip("/")
 
 

@@ -96,8 +96,10 @@ class TableStore:
         writer.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
+        """Whether a write of the table has completed; one that failed halfway
+        leaves no success marker."""
         jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        jpath = jvm.org.apache.hadoop.fs.Path(self.path(name), "_SUCCESS")
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(jpath)
 

@@ -77,25 +77,21 @@ def test_status_history_brute_force(spark):
     recs = make_feed(seed=11)
     got = sorted(((r.order_id, r.order_status, r.valid_from, r.valid_to, r.is_current)
                   for r in changes.status_history(spark.createDataFrame(recs, FEED_SCHEMA)).collect()), key=str)
-    by_id = {}
+    at_time = {}
     for r in recs:
-        by_id[r[0]] = r
+        rank = (r[0], r[1], r[4].strip())
+        at_time[r[2], r[10]] = max(at_time.get((r[2], r[10]), rank), rank)
     want = []
-    per_order = {}
-    for r in by_id.values():
-        per_order.setdefault(r[2], []).append(r)
-    for o, rs in per_order.items():
-        rs.sort(key=lambda r: (r[10], r[0]))
-        kept, prev = [], None
-        for r in rs:
-            status = r[4].strip()
-            if r[1] == "D" or prev is None or status != prev:
-                kept.append((r[1], status, r[10]))
-            prev = status
-        for i, (op, status, t) in enumerate(kept):
-            if op != "D":
-                end = kept[i + 1][2] if i + 1 < len(kept) else None
-                want.append((o, status, t, end, end is None))
+    for order in {o for o, _ in at_time}:
+        opened = None  # (status, since)
+        for (_, time), (_, op, status) in sorted((k, v) for k, v in at_time.items() if k[0] == order):
+            if opened and (op == "D" or status != opened[0]):
+                want.append((order, *opened, time, False))
+                opened = None
+            if op != "D" and not opened:
+                opened = (status, time)
+        if opened:
+            want.append((order, *opened, None, True))
     assert got == sorted(want, key=str)
 
 
