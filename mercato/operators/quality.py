@@ -2,14 +2,14 @@
 
 Each check returns the violating rows (and passes when there are none);
 :func:`run_rules` evaluates many checks and reports one row per rule with its
-failure count, severity and status. Checks of one table are independent
-aggregations, so Spark scans each table once per rule group rather than once
-per row.
+failure count, severity and status. All row-level rules of a table are one
+aggregate, so they read the table once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,41 +68,48 @@ class Rule:
     name: str | None = None
 
 
-def failures(rule: Rule, tables: dict[str, DataFrame]) -> DataFrame:
-    """One-row DataFrame with the failure count of ``rule``."""
-    df = tables[rule.model]
+def row_violation(rule: Rule) -> Column | None:
+    """The condition of a violating row, for rules that judge each row alone."""
+    column = F.col(rule.column) if rule.kind in ("not_null", "accepted_values") else None
     if rule.kind == "not_null":
-        return df.agg(F.count_if(F.col(rule.column).isNull()).alias("failures"))
-    if rule.kind in ("unique", "unique_combination"):
-        cols = [c.strip() for c in rule.column.split(",")]
-        return check_unique(df, *cols).agg(F.count(F.lit(1)).alias("failures"))
+        return column.isNull()
     if rule.kind == "accepted_values":
-        return check_accepted_values(df, rule.column, rule.values).agg(F.count(F.lit(1)).alias("failures"))
-    if rule.kind == "relationship":
-        bad = check_relationship(df, rule.column, tables[rule.parent], rule.parent_field)
-        return bad.agg(F.count(F.lit(1)).alias("failures"))
+        return column.isNotNull() & ~column.isin(list(rule.values))
     if rule.kind == "expression":
-        return df.agg(F.count_if(~F.coalesce(rule.expression, F.lit(True))).alias("failures"))
+        return ~F.coalesce(rule.expression, F.lit(True))
+    return None
+
+
+def _violations(rule: Rule, tables: dict[str, DataFrame]) -> DataFrame:
+    """Violating keys or rows of a rule that compares rows."""
+    df = tables[rule.model]
+    if rule.kind in ("unique", "unique_combination"):
+        return check_unique(df, *[c.strip() for c in rule.column.split(",")])
+    if rule.kind == "relationship":
+        return check_relationship(df, rule.column, tables[rule.parent], rule.parent_field)
     raise ValueError(f"unknown test kind {rule.kind}")
 
 
+def _result(rule: Rule, count: Column) -> Column:
+    return F.struct(
+        F.lit(rule.model).alias("model"), F.lit(rule.column).alias("column_name"), F.lit(rule.name or rule.kind).alias("test"),
+        F.coalesce(count, F.lit(0)).cast("bigint").alias("failures"), F.lit(rule.severity).alias("severity"),
+    )
+
+
 def run_rules(rules: list[Rule], tables: dict[str, DataFrame]) -> DataFrame:
     """Failure count, severity and status (pass, fail or warn) per rule."""
+    alone: dict[str, list[Rule]] = {}
     parts = []
-    for r in rules:
-        parts.append(
-            failures(r, tables).select(
-                F.lit(r.model).alias("model"),
-                F.lit(r.column).alias("column_name"),
-                F.lit(r.name or r.kind).alias("test"),
-                F.col("failures").cast("bigint").alias("failures"),
-                F.lit(r.severity).alias("severity"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn(
+    for rule in rules:
+        if row_violation(rule) is not None:
+            alone.setdefault(rule.model, []).append(rule)
+        else:
+            parts.append(_violations(rule, tables).agg(_result(rule, F.count(F.lit(1))).alias("r")).select("r.*"))
+    for model, own in alone.items():
+        results = F.array(*[_result(rule, F.count_if(row_violation(rule))) for rule in own])
+        parts.append(tables[model].agg(results.alias("results")).select(F.inline("results")))
+    return reduce(DataFrame.unionByName, parts).withColumn(
         "status",
         F.when(F.col("failures") == 0, "pass").when(F.col("severity") == "warn", "warn").otherwise("fail"),
     )

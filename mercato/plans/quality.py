@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import quality
+from mercato.plans.star import build_warehouse
 from mercato.plans.warehouse import Warehouse
 from mercato.sources.schemas import RAW_SCHEMAS
+from mercato.sources.store import TableStore
 
 
 def source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,13 +41,15 @@ def mart_expression_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def full_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_test_suite(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Every declared test on sources, staging tables, dimensions and marts,
-    with severity and status per test."""
+    with severity and status per test. The models are built and stored once,
+    and the tests read the stored tables."""
     w = Warehouse(spark, data_dir)
+    stored, _ = build_warehouse(w, store or TableStore.create(spark, "tests"))
     raw = {f"raw_{name}": w.raw[name] for name in RAW_SCHEMAS if name != "order_status_feed"}
     source = [
         quality.Rule(f"raw_{r.model}", r.column, r.kind) for r in quality.source_rules()
     ]
-    tables = {**raw, **w.staging(), **w.marts()}
+    tables = {**raw, **w.staging(), **stored}
     return quality.run_rules(source + quality.staging_rules() + quality.model_rules(), tables)
