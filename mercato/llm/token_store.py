@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from mercato.session import shared_dir
 
 BLOCK_TOKENS = 1 << 18
-CACHED_WORDS = 1 << 18
+# Words a worker remembers, about 100 MB.
+KNOWN_WORDS = 400_000
 BLOCK_SCHEMA = (
     "part int, block int, width int, n_tokens long, doc_ids array<long>, starts array<long>, payload binary"
 )
@@ -51,11 +53,12 @@ def unpack_ids(payload: bytes, width: int, start: int, count: int) -> np.ndarray
     return bits @ (np.uint32(1) << np.arange(width - 1, -1, -1, dtype=np.uint32))
 
 
-class WordEncoder:
-    """Token ids of texts for tokenizers that never join across white space.
+class TextEncoder:
+    """Token ids of texts, as ``tokenizer.encode`` gives them.
 
-    Spaces and line feeds cut a text into pieces, each encoded once by the
-    tokenizer and then remembered, at most ``CACHED_WORDS`` at a time.
+    Where a tokenizer drops white space and letter case, a text's ids are those
+    of its words in turn. Most words then come from memory, and plain ones that
+    are new go straight to the tokenizer's model.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -63,17 +66,39 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.width = id_width(self.tokenizer.get_vocab_size())
+        parts = [i for word in ("ab", "c", ".,", "d") for i in self._ids(word)]
+        self.by_word = self._ids("Ab c.,\nd") == parts and self._ids(" ") == []
         self.known = {"": b""}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list({p for text in pieces for p in text if p not in self.known})
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {"": b""}
-            new = list({p for text in pieces for p in text if p})
-        for piece, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[piece] = np.array(encoded.ids, np.uint32).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, text)), np.uint32) for text in pieces]
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _word(self, word: str) -> bytes:
+        letters = word.rstrip(".,")
+        if letters.isascii() and letters.isalpha():
+            ids = [t.id for t in self.tokenizer.model.tokenize(letters.lower())]
+            ids += self._ids(word[len(letters) :]) if len(letters) < len(word) else []
+        else:
+            ids = self._ids(word)
+        encoded = np.array(ids, np.uint32).tobytes()
+        if len(self.known) < KNOWN_WORDS:
+            self.known[word] = encoded
+        return encoded
+
+    def encode(self, text: str | None) -> np.ndarray:
+        if not self.by_word:
+            return np.array(self._ids(text or ""), np.uint32)
+        found, known, new = [], self.known.get, self._word
+        for word in (text or "").replace("\n", " ").split(" "):
+            ids = known(word)
+            found.append(new(word) if ids is None else ids)
+        return np.frombuffer(b"".join(found), np.uint32)
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder of this worker process, kept from task to task."""
+    return TextEncoder(tokenizer_file)
 
 
 def write_token_store(
@@ -89,7 +114,7 @@ def write_token_store(
     path = path or f"{shared_dir(documents.sparkSession)}/mercato/tokens-{uuid.uuid4().hex[:12]}"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file)
         part, block, held, doc_ids, starts, size = TaskContext.get().partitionId(), 0, [], [], [], 0
 
         def full() -> pa.RecordBatch:
@@ -100,16 +125,15 @@ def write_token_store(
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names)
 
         for batch in batches:
-            ids, texts = batch.column("doc_id").to_pylist(), batch.column("text")
-            for at in range(0, len(ids), 256):
-                for doc_id, tokens in zip(ids[at : at + 256], encoder.encode(texts[at : at + 256].to_pylist())):
-                    doc_ids.append(doc_id)
-                    starts.append(size)
-                    held += [tokens, np.array([end_id], np.uint32)]
-                    size += len(tokens) + 1
-                    if size >= block_tokens:
-                        yield full()
-                        block, held, doc_ids, starts, size = block + 1, [], [], [], 0
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                tokens = encoder.encode(text.as_py())
+                doc_ids.append(doc_id)
+                starts.append(size)
+                held += [tokens, np.array([end_id], np.uint32)]
+                size += len(tokens) + 1
+                if size >= block_tokens:
+                    yield full()
+                    block, held, doc_ids, starts, size = block + 1, [], [], [], 0
         if held:
             yield full()
 
