@@ -90,26 +90,28 @@ def _violations(rule: Rule, tables: dict[str, DataFrame]) -> DataFrame:
     raise ValueError(f"unknown test kind {rule.kind}")
 
 
-def _result(rule: Rule, count: Column) -> Column:
+def _result(position: int, rule: Rule, count: Column) -> Column:
     return F.struct(
+        F.lit(position).alias("position"),
         F.lit(rule.model).alias("model"), F.lit(rule.column).alias("column_name"), F.lit(rule.name or rule.kind).alias("test"),
         F.coalesce(count, F.lit(0)).cast("bigint").alias("failures"), F.lit(rule.severity).alias("severity"),
     )
 
 
 def run_rules(rules: list[Rule], tables: dict[str, DataFrame]) -> DataFrame:
-    """Failure count, severity and status (pass, fail or warn) per rule."""
-    alone: dict[str, list[Rule]] = {}
+    """Failure count, severity and status (pass, fail or warn) per rule, in
+    the order of the rules."""
+    alone: dict[str, list[tuple[int, Rule]]] = {}
     parts = []
-    for rule in rules:
+    for i, rule in enumerate(rules):
         if row_violation(rule) is not None:
-            alone.setdefault(rule.model, []).append(rule)
+            alone.setdefault(rule.model, []).append((i, rule))
         else:
-            parts.append(_violations(rule, tables).agg(_result(rule, F.count(F.lit(1))).alias("r")).select("r.*"))
+            parts.append(_violations(rule, tables).agg(_result(i, rule, F.count(F.lit(1))).alias("r")).select("r.*"))
     for model, own in alone.items():
-        results = F.array(*[_result(rule, F.count_if(row_violation(rule))) for rule in own])
+        results = F.array(*[_result(i, rule, F.count_if(row_violation(rule))) for i, rule in own])
         parts.append(tables[model].agg(results.alias("results")).select(F.inline("results")))
-    return reduce(DataFrame.unionByName, parts).withColumn(
+    return reduce(DataFrame.unionByName, parts).orderBy("position").drop("position").withColumn(
         "status",
         F.when(F.col("failures") == 0, "pass").when(F.col("severity") == "warn", "warn").otherwise("fail"),
     )
