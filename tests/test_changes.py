@@ -11,6 +11,7 @@ from mercato.operators import changes
 from mercato.plans.changes import apply_order_log
 from mercato.sources.schemas import RAW_SCHEMAS
 from mercato.sources.store import TableStore
+from mercato.streaming.monitor import monitor_landing_feed
 from mercato.streaming.orders import current_orders, fold_batches, ingest_order_feed
 
 FEED_SCHEMA = RAW_SCHEMAS["order_status_feed"]
@@ -136,3 +137,19 @@ def test_conform_batches(spark):
     assert got.schema == schema
     rows = sorted(((r.change_id, r.order_id, r.order_status) for r in got.collect()), key=lambda r: r[1])
     assert rows == [(1, "o1", "a"), (2, "o2", "b"), (None, "o3", None)]
+
+
+def test_landing_monitor(spark, scratch):
+    def record(change_id, changed, received):
+        at = [dt.datetime(2018, 1, 1) + dt.timedelta(hours=h) for h in (changed, received)]
+        return (change_id, "U", "o", "c", "created", None, None, None, None, None, *at, "f")
+
+    # Change 1 comes again the next day, change 2 is four days late, change 3 just in time.
+    recs = [record(1, 0, 1), record(1, 0, 25), record(2, 2, 98), record(3, 26, 98), record(1, 0, 1)]
+    store = TableStore.create(spark, "monitor", base=scratch)
+    for part in (recs[3:], recs[:3]):
+        spark.createDataFrame(part, FEED_SCHEMA).write.mode("append").parquet(store.path("landing"))
+        report = monitor_landing_feed(spark, store.path("landing"), store, store.path("checkpoint"), 1)
+    assert {(r.arrival_date.day, *tuple(r)[1:]) for r in report.collect()} == {
+        (1, 2, 1, 1, 0, 3600), (2, 1, 0, 1, 0, None), (5, 2, 2, 0, 1, 96 * 3600),
+    }
