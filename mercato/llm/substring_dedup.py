@@ -33,6 +33,12 @@ SEGMENT = "key long, digest long, doc long, first int, runs int"
 FIELDS = ["key", "digest", "doc", "first", "runs"]
 
 
+def _texts(documents: DataFrame) -> DataFrame:
+    """Texts by document. Both joins read them in this form, so that they are
+    shuffled once."""
+    return documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc"), "text")
+
+
 def _words(text: bytes | None) -> list[bytes]:
     return (text or b"").split()
 
@@ -95,8 +101,7 @@ def _anchored_segments(documents: DataFrame, length: int, anchor: int) -> DataFr
     def _batch_of_none():
         return [np.empty(0, np.int64)] * 5
 
-    rows = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc"), "text")
-    return rows.mapInArrow(cut, SEGMENT)
+    return _texts(documents).mapInArrow(cut, SEGMENT)
 
 
 def _settle(anchored: DataFrame) -> DataFrame:
@@ -153,8 +158,9 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, anchor: int = ANC
     found = checkpointed(_settle(_anchored_segments(documents, length, anchor)))
     open_segments = found.where("digest <> 0")
     shards = max(1, -(-2 * open_segments.count() // SEGMENTS_PER_SHARD))
-    wanted = open_segments.groupBy("doc").agg(F.collect_list(F.struct("key", "first", "runs")).alias("wanted"))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc"), "text")
+    sharded = open_segments.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).withColumn("one", F.lit(1))
+    units = in_bounded_units(sharded, "shard", "doc", "one", SEGMENTS_PER_SHARD)
+    wanted = units.groupBy("doc").agg(F.collect_list(F.struct("unit", "first", "runs")).alias("wanted"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
@@ -164,11 +170,11 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, anchor: int = ANC
                 hashes = known.of(_words((text.as_py() or "").encode()))
                 for w in wanted.as_py():
                     words = hashes[w["first"] : w["first"] + w["runs"] + length - 1]
-                    rows.append((w["key"], doc.as_py(), w["first"], words.tobytes()))
+                    rows.append((w["unit"], doc.as_py(), w["first"], words.tobytes()))
             columns = list(zip(*rows)) or [()] * 4
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], ["key", "doc", "first", "words"]
+                [pa.array(c, k) for c, k in zip(columns, kinds)], ["unit", "doc", "first", "words"]
             )
 
     def match(table: pa.Table) -> pa.RecordBatch | None:
@@ -184,10 +190,8 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, anchor: int = ANC
             waiting.append(words)
         return _batch([np.array(c) for c in zip(*out)], ["doc", "first", "runs"]) if out else None
 
-    fetched = wanted.join(texts, "doc").mapInArrow(fetch, "key long, doc long, first int, words binary")
-    sharded = fetched.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).withColumn("one", F.lit(1))
-    units = in_bounded_units(sharded, "shard", "doc", "one", SEGMENTS_PER_SHARD)
-    matched = map_units(units.select("unit", "doc", "first", "words"), ["doc", "first"], match, "doc long, first int, runs int")
+    fetched = _texts(documents).join(wanted, "doc").mapInArrow(fetch, "unit long, doc long, first int, words binary")
+    matched = map_units(fetched, ["doc", "first"], match, "doc long, first int, runs int")
     return found.where("digest = 0").select("doc", "first", "runs").union(matched)
 
 
@@ -201,7 +205,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH) -> Data
     unique: rows that share one lose words at the same positions.
     """
     spans = repeated_spans(documents, length).groupBy("doc").agg(F.collect_list(F.struct("first", "runs")).alias("spans"))
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc"), "text").join(spans, "doc", "left")
+    nameless = documents.where("doc_id IS NULL").select(F.lit(None).cast("long").alias("doc"), "text")
+    rows = _texts(documents).join(spans, "doc", "left").unionByName(nameless, allowMissingColumns=True)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
