@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from mercato.session import shared_dir
 
 BLOCK_TOKENS = 1 << 18
-# Words a worker remembers, about 100 MB.
-KNOWN_WORDS = 400_000
+# Words a worker remembers, about 200 MB.
+KNOWN_WORDS = 800_000
 BLOCK_SCHEMA = (
     "part int, block int, width int, n_tokens long, doc_ids array<long>, starts array<long>, payload binary"
 )
@@ -53,6 +53,12 @@ def unpack_ids(payload: bytes, width: int, start: int, count: int) -> np.ndarray
     return bits @ (np.uint32(1) << np.arange(width - 1, -1, -1, dtype=np.uint32))
 
 
+# Byte-level vocabularies write printable bytes as themselves and the others,
+# in order, as the characters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
 class TextEncoder:
     """Token ids of texts, as ``tokenizer.encode`` gives them.
 
@@ -68,20 +74,29 @@ class TextEncoder:
         self.width = id_width(self.tokenizer.get_vocab_size())
         parts = [i for word in ("ab", "c", ".,", "d") for i in self._ids(word)]
         self.by_word = self._ids("Ab c.,\nd") == parts and self._ids(" ") == []
+        self.by_word &= all(self._letters(word) == self._ids(word) for word in ("Ab", "Élan", "größe"))
         self.known = {"": b""}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _letters(self, word: str) -> list[int]:
+        """Ids of a word of Latin letters, straight from the model."""
+        letters = word.lower().encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return [token.id for token in self.tokenizer.model.tokenize(letters)]
+
     def _word(self, word: str) -> bytes:
         letters = word.rstrip(".,")
-        if letters.isascii() and letters.isalpha():
-            ids = [t.id for t in self.tokenizer.model.tokenize(letters.lower())]
-            ids += self._ids(word[len(letters) :]) if len(letters) < len(word) else []
+        if len(letters) < len(word) and letters.isalpha():  # the tokenizer cuts here too
+            common = letters in self.known
+            parts = (letters, word[len(letters) :])
+            encoded = b"".join([self.known.get(part) or self._word(part) for part in parts])
         else:
-            ids = self._ids(word)
-        encoded = np.array(ids, np.uint32).tobytes()
-        if len(self.known) < KNOWN_WORDS:
+            common = True
+            # From U+0130 on, lower case may depend on the language or the position.
+            plain = word.isalpha() and max(word) < "\u0130"
+            encoded = np.array(self._letters(word) if plain else self._ids(word), np.uint32).tobytes()
+        if common and len(self.known) < KNOWN_WORDS:
             self.known[word] = encoded
         return encoded
 
