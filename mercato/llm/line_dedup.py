@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.text import ASCII_SPACES, ascii_lower, join_row_facts
+from mercato.session import checkpointed
 
 MIN_LINE_CHARS = 20
 MIN_DOCUMENTS = 3
@@ -49,7 +50,8 @@ def dropped_lines(
     are left out. Rows without an id take no part. Rows sharing an id count as
     one document; ``text_key`` tells their bitmaps apart.
     """
-    index = _line_index(documents.where(F.col("doc_id").isNotNull()), min_chars)
+    # Stored, as it is read twice and costs far more to compute than to keep.
+    index = checkpointed(_line_index(documents.where(F.col("doc_id").isNotNull()), min_chars))
     keepers = (
         index.groupBy("key", "doc_id").agg(F.lit(1).alias("one"))
         .groupBy("key").agg(F.count("one").alias("n_documents"), F.max("doc_id").alias("keeper"))
