@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.functions.ranking import asc, global_rank
 from mercato.llm.grouping import connected_components, in_bounded_units, map_units
 from mercato.llm.shingles import WordHashes, mix, shingle_set
 from mercato.session import checkpointed
@@ -204,9 +205,13 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
 def keep_first(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The document with the smallest id of each group of near duplicates,
-    with all its columns. Rows without an id stay; of rows sharing an id and
-    text all stay or none."""
-    copies = near_duplicates(documents.select("doc_id", "text"), words, percent).where("doc_id > component_id")
-    copies = copies.select(F.col("doc_id").alias("copy")).distinct()
-    rows = documents.select(F.struct("*").alias("row"))
-    return rows.join(copies, F.col("row.doc_id") == F.col("copy"), "left_anti").select("row.*")
+    with all its columns. Rows without an id stay. Rows that share an id are
+    documents of their own, so one of equal rows stays."""
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("number"))
+    shared = rows.where("number IS NOT NULL").groupBy("number").count().where("count > 1")
+    if not shared.isEmpty():  # places in the order of ids tell all rows apart
+        placed = global_rank(rows.withColumn("key", F.xxhash64("row.text")), [asc("number"), asc("key")], "place", None)
+        rows = placed.select("row", F.when(F.col("number").isNotNull(), F.col("place")).alias("number"))
+    copies = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"), words, percent)
+    copies = copies.where("doc_id > component_id").select(F.col("doc_id").alias("copy"))
+    return rows.join(copies, F.col("number") == F.col("copy"), "left_anti").select("row.*")
