@@ -122,7 +122,7 @@ def write_token_store(
     """Tokenise every document and write the store; returns its path.
 
     ``end_id`` closes each document. NULL and empty texts hold only
-    that id; rows without a ``doc_id`` are left out, and rows that share one
+    that id; rows without a ``doc_id`` come first, and rows that share one
     stand side by side. The default path is a new folder in the cluster's
     shared folder. ``tokenizer_file`` must exist on every executor.
     """
@@ -152,8 +152,10 @@ def write_token_store(
         if held:
             yield full()
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Rows without an id are dealt by their text, so that many fill several parts.
+    spread = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    ordered = rows.repartitionByRange("doc_id", spread).sortWithinPartitions("doc_id")
     ordered.mapInArrow(pack, BLOCK_SCHEMA).write.option("compression", "zstd").parquet(path)
     return path
 
