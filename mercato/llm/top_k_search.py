@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 BLOCK_VECTORS = 4096
 QUERIES_PER_BLOCK = 1024
 SCALE = 256
-# Shares of each list read before the bounds are looked at again.
-STRETCHES = (0.25, 0.5)
+# Shares of each list read before the bounds are looked at again, to the end
+# where they do not decide earlier.
+STRETCHES = (0.25, 0.5, 0.75, 0.9, 1.0)
 
 
 def integer_vectors(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
