@@ -12,11 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import decontamination, line_dedup, near_dedup, quality, secret_scan, source_mixing, substring_dedup, token_store, top_k_search, url_filter
+from mercato.llm import (
+    decontamination, line_dedup, near_dedup, packing, quality, secret_scan, source_mixing, substring_dedup, token_store,
+    top_k_search, url_filter,
+)
 from mercato.llm.text import read_corpus_table
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+BYTE_END_OF_DOCUMENT = 1
 # Wanted shares of all tokens per language.
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
 
@@ -114,3 +119,17 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host, path, deciding site rule and verdict."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages).drop("url")
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into training sequences and read back where each
+    piece of each document lies."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    path = packing.pack_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer, BYTE_END_OF_DOCUMENT)
+    sequences = spark.read.schema(packing.SEQUENCE_SCHEMA).parquet(path)
+    pieces = packing.with_step_groups(packing.packed_pieces(sequences), sequences)
+    return pieces.select(
+        "doc_id", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "doc_tokens",
+        packing.sequence_id().alias("sequence_id"), F.col("offset").cast("long").alias("offset"),
+        F.col("size").alias("sequence_length"), "step_group",
+    )

@@ -59,6 +59,16 @@ _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
+def is_plain(word: str) -> bool:
+    """Whether ``word`` has only letters that stay single letters in lower case.
+
+    From U+0130 on, some letters come apart into a letter and a mark, which
+    the tokenizer joins to the punctuation after it, and lower case may depend
+    on the language or the position.
+    """
+    return word.isalpha() and max(word) < "\u0130"
+
+
 class TextEncoder:
     """Token ids of texts, as ``tokenizer.encode`` gives them.
 
@@ -87,15 +97,13 @@ class TextEncoder:
 
     def _word(self, word: str) -> bytes:
         letters = word.rstrip(".,")
-        if len(letters) < len(word) and letters.isalpha():  # the tokenizer cuts here too
+        if len(letters) < len(word) and is_plain(letters):  # the tokenizer cuts here too
             common = letters in self.known
             parts = (letters, word[len(letters) :])
             encoded = b"".join([self.known.get(part) or self._word(part) for part in parts])
         else:
             common = True
-            # From U+0130 on, lower case may depend on the language or the position.
-            plain = word.isalpha() and max(word) < "\u0130"
-            encoded = np.array(self._letters(word) if plain else self._ids(word), np.uint32).tobytes()
+            encoded = np.array(self._letters(word) if is_plain(word) else self._ids(word), np.uint32).tobytes()
         if common and len(self.known) < KNOWN_WORDS:
             self.known[word] = encoded
         return encoded

@@ -24,14 +24,18 @@ SCALE = 256
 STRETCHES = (0.25, 0.5, 0.75, 0.9, 1.0)
 
 
-def integer_vectors(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
-    """``vec_id`` and ``vector``: ``floor(scale * x)`` of each component x.
-    Vectors that are NULL or hold a NULL or non-finite component are left out."""
+def integer_vectors(embeddings: DataFrame, *others: str, scale: int = SCALE) -> DataFrame:
+    """``vec_id``, the columns ``others`` and ``vector``: ``floor(scale * x)`` of
+    each component x. Vectors that are NULL or hold a NULL or non-finite
+    component are left out; shorter ones are filled up with zeros."""
     usable = F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
     )
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
+    longest = embeddings.agg(F.max(F.size("embedding"))).scalar()
+    missing = F.array_repeat(F.lit(0.0), longest - F.size("embedding"))
     return embeddings.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("vector")
+        "vec_id", *others, F.concat(whole, missing).alias("vector")
     )
 
 
