@@ -14,6 +14,7 @@ that all workers of a training step have the same work.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 import zlib
@@ -27,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.llm.token_store import BYTE_CHARACTERS
 from mercato.session import shared_dir
 
 WINDOW = 2048
@@ -50,7 +52,9 @@ class ChunkEncoder:
 
     Byte-level tokenizers always cut before a space that a word follows, so a
     text's ids are those of its chunks in turn, and most chunks come from
-    memory. Where the tokenizer does not work this way, texts go to it whole.
+    memory. New plain words are merged by a faster library with the tokenizer's
+    own vocabulary. Where the tokenizer does not work this way, texts go to it
+    whole.
     """
 
     # Between white space on both sides a space may belong to a longer run.
@@ -65,13 +69,37 @@ class ChunkEncoder:
         parts = ("Ab", " c.,", " 12", "\n", " d's", " é")
         self.in_chunks = self._ids("".join(parts)) == [i for part in parts for i in self._ids(part)]
         self.in_chunks &= self._ids(" c") != self._ids("c")
+        self.merge_word = self._merger() if self.in_chunks else None
         self.known: dict[str, bytes] = {}
+        self.marks = lru_cache(maxsize=1000)(lambda marks: np.array(self._ids(marks), np.uint32).tobytes())
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _merger(self):
+        """A function that gives the ids of one word, if the vocabulary is
+        numbered in the order of its merges."""
+        from tiktoken import Encoding
+
+        model = json.loads(self.tokenizer.to_str())["model"]
+        merged = [model["vocab"]["".join(pair)] for pair in model["merges"]]
+        if merged != sorted(merged):
+            return self._ids
+        byte_of = {character: byte for byte, character in BYTE_CHARACTERS.items()}
+        ranks = {
+            bytes(byte_of.get(ord(c), ord(c)) for c in token): i
+            for token, i in model["vocab"].items() if token not in self.special
+        }
+        return Encoding("words", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
     def _new(self, chunk: str) -> bytes:
-        ids = np.array(self._ids(chunk), np.uint32).tobytes()
+        """Ids of ``chunk`` after a space."""
+        word = chunk.rstrip(".,")
+        plain = word.isalpha() and max(word) < "\u0250"
+        if plain and len(word) < len(chunk):  # the tokenizer cuts here too
+            ids = (self.known.get(word) or self._new(word)) + self.marks(chunk[len(word) :])
+        else:
+            ids = np.array((self.merge_word if plain else self._ids)(" " + chunk), np.uint32).tobytes()
         if len(chunk) <= CHUNK_LENGTH and len(self.known) < KNOWN_CHUNKS:
             self.known[chunk] = ids
         return ids
@@ -81,12 +109,14 @@ class ChunkEncoder:
         if not self.in_chunks or any(token in text for token in self.special):
             return np.array(self._ids(text), np.uint32)
         if self.WIDE_SPACE.search(text):
-            chunks = self.BEFORE_WORD.split(text)
+            first, *rest = self.BEFORE_WORD.split(text)
+            rest = [chunk[1:] for chunk in rest]
         else:
             first, *rest = text.split(" ")
-            chunks = [first, *[" " + chunk for chunk in rest]]
-        known, new = self.known.get, self._new
-        return np.frombuffer(b"".join([known(chunk) or new(chunk) for chunk in chunks]), np.uint32)
+        ids = list(map(self.known.get, rest))
+        if None in ids:
+            ids = [self._new(chunk) if found is None else found for chunk, found in zip(rest, ids)]
+        return np.frombuffer(b"".join([np.array(self._ids(first), np.uint32).tobytes(), *ids]), np.uint32)
 
 
 @lru_cache(maxsize=1)
