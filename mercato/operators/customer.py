@@ -311,7 +311,8 @@ def engagement_decline(enriched_orders: DataFrame, anchor: dt.date | Column, win
         F.sum(F.when(~recent, F.col("total_payment_value"))).alias("_historical_value"),
     )
     recent_rate = F.col("recent_orders") / F.lit(float(window_days))
-    historical_rate = safe_div("historical_orders", F.datediff(start, "_first"))
+    # A first order inside the window leaves no earlier orders: the rate is 0, not -0.
+    historical_rate = safe_div("historical_orders", F.abs(F.datediff(start, "_first")))
     recent_aov = F.when(F.col("recent_orders") > 0, safe_div("_recent_value", "recent_orders"))
     historical_aov = F.when(F.col("historical_orders") > 0, safe_div("_historical_value", "historical_orders"))
     return per.select(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import changes
+from mercato.operators.asof import join_as_of
 from mercato.operators.incremental import replace_rows
 from mercato.plans.warehouse import Warehouse
 from mercato.sources.store import TableStore
@@ -48,3 +49,13 @@ def order_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity intervals of each order's status, with a current flag."""
     return changes.status_history(Warehouse(spark, data_dir).raw.order_status_feed)
+
+
+def review_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review with the status that its order had when it was answered."""
+    w = Warehouse(spark, data_dir)
+    reviews = w.reviews.select("review_id", "order_id", "score", "answer_date")
+    history = changes.status_history(w.raw.order_status_feed)
+    return join_as_of(reviews, "answer_date", history, "order_id").select(
+        *reviews.columns, "version.order_status", F.col("version.valid_from").alias("status_since")
+    )

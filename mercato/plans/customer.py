@@ -8,8 +8,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators import cohorts, customer, lifetime, measures
+from mercato.operators import cohorts, customer, drivers, lifetime, measures
+from mercato.operators import active_buyers as activity
 from mercato.plans.warehouse import Warehouse
+from mercato.sources.store import TableStore
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,3 +170,16 @@ def repeat_purchase_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention cards: cohorts, sizes, overall and period 1, 3 and 6 retention."""
     return measures.retention_kpis(Warehouse(spark, data_dir).cohort_retention)
+
+
+def repeat_purchase_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How features of a buyer's first order change the odds that they return."""
+    w = Warehouse(spark, data_dir)
+    return drivers.purchase_drivers(drivers.first_orders(w.facts_with_buyer, w.payments, w.anchor))
+
+
+def active_buyers(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """About how many buyers ordered in the 7, 28, 90 and 365 days up to each day."""
+    w = Warehouse(spark, data_dir)
+    summaries = activity.store_summaries(store or TableStore.create(spark, "active-buyers"), w.enriched_orders)
+    return activity.active_buyers(summaries, w.calendar)

@@ -5,8 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import loyalty, marketing, measures, regions
+from mercato.operators import loyalty, marketing, measures, regions, visits
 from mercato.plans.warehouse import Warehouse
+from mercato.sources.tables import table_path
+
+EVENT_SCHEMA = "event_id long, ts timestamp_ntz, user_id long, event_type string, value double"
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +86,9 @@ def cohort_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each cohort paid at first, and how many of those buyers returned."""
     w = Warehouse(spark, data_dir)
     return loyalty.cohort_payment_mix(w.customer_dim, w.enriched_orders, w.payments)
+
+
+def site_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits to the site and what they did there."""
+    events = spark.read.schema(EVENT_SCHEMA).parquet(table_path(data_dir, "events"))
+    return visits.site_visits(events)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mercato.operators import quality
+from mercato.operators import quality, quarantine
 from mercato.plans.star import build_warehouse
 from mercato.plans.warehouse import Warehouse
 from mercato.sources.schemas import RAW_SCHEMAS
@@ -53,3 +54,25 @@ def full_test_suite(spark: SparkSession, data_dir: str, store: TableStore | None
     ]
     tables = {**raw, **w.staging(), **stored}
     return quality.run_rules(source + quality.staging_rules() + quality.model_rules(), tables)
+
+
+def load_with_quarantine(w: Warehouse, store: TableStore) -> DataFrame:
+    """Load the orders, items and payments of ``w`` that meet the data contract
+    as ``loaded_<table>`` and store the others, with reasons, as ``quarantine``,
+    which is returned. A rerun on the same store replaces all of them."""
+
+    def load(table: str, judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+        judged = store.replace(f"judged_{table}", judged)
+        loaded = store.replace(f"loaded_{table}", judged.where(F.size("reasons") == 0).drop("reasons"))
+        return loaded, quarantine.quarantined(table, judged)
+
+    orders, kept_apart = load("order_headers", quarantine.judge_orders(w.orders, w.customers))
+    _, items = load("order_items", quarantine.judge_items(w.order_items, orders, w.products, w.sellers))
+    _, payments = load("order_payments", quarantine.judge_payments(w.payments, orders))
+    return store.replace("quarantine", kept_apart.unionByName(items).unionByName(payments))
+
+
+def quarantine_load(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Rows of orders, items and payments that break the data contract, after
+    loading the others."""
+    return load_with_quarantine(Warehouse(spark, data_dir), store or TableStore.create(spark, "quarantine"))

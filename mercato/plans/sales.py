@@ -3,10 +3,12 @@ analyses, delivery analyses and the sales measures and reports."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators import delivery, finance, loyalty, measures, regions, trends
+from mercato.operators import delivery, finance, forecast, loyalty, measures, regions, trends
 from mercato.plans.warehouse import Warehouse
 
 
@@ -213,3 +215,11 @@ def seller_rating_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating and returning buyers per seller, with their correlation."""
     w = Warehouse(spark, data_dir)
     return loyalty.seller_rating_loyalty(w.enriched_items, w.enriched_orders)
+
+
+FORECAST_ORIGIN = dt.date(2018, 7, 31)
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str, origin: dt.date = FORECAST_ORIGIN) -> DataFrame:
+    """Daily revenue expected in the four weeks after ``origin``, next to what was sold."""
+    return forecast.revenue_forecast(Warehouse(spark, data_dir).daily_revenue, origin)

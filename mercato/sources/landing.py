@@ -19,6 +19,14 @@ def as_text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
 
 
+def has_broken_lines(spark: SparkSession, path: str) -> bool:
+    """Whether quoted fields of the CSV files under ``path`` span lines: some
+    line then holds an odd number of quotes. Other files can be read in parts,
+    by several tasks each."""
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_landing_csv(
     spark: SparkSession, path: str, schema: T.StructType, null_spellings=NULL_SPELLINGS
 ) -> DataFrame:
@@ -34,7 +42,7 @@ def read_landing_csv(
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", has_broken_lines(spark, path))
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -5,7 +5,7 @@ records which files were processed, so a restart resumes where the last run
 stopped. Each micro-batch is reduced to one winning record per order and
 appended to the stored table as a partition of its own, so a small batch
 writes little; readers pick the latest record of each order. Now and then the
-partitions are folded into one. The table keeps deleted orders as tombstones,
+partitions are folded into one of their own. The table keeps deleted orders as tombstones,
 so a late, older record can never bring a deleted order back.
 
 The winner is, per order, the record with the greatest (``changed_at``,
@@ -42,13 +42,14 @@ def append_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
 
 
 def fold_batches(store: TableStore) -> None:
-    """Fold all partitions into the latest one. The others are emptied after it
-    is written, so a failure in between leaves copies, which change nothing."""
+    """Fold all partitions into a new one below zero, which no batch ever
+    writes, so a replayed batch cannot replace it. The others are emptied after
+    it is written: a failure in between leaves copies, which change nothing."""
     table = store.read(TABLE)
     batches = [r[0] for r in table.select(BATCH).distinct().collect()]
     if len(batches) > 1:
         staging = f"{TABLE}__folded"
-        folded = winning_records(table).withColumn(BATCH, F.lit(max(batches)).cast("long"))
+        folded = winning_records(table).withColumn(BATCH, F.lit(min(0, *batches) - 1).cast("long"))
         store.replace(staging, folded, partition_by=[BATCH])
         store.replace_partitions(TABLE, store.read(staging), BATCH, batches)
 

@@ -12,7 +12,7 @@ from mercato.plans.changes import apply_order_log
 from mercato.sources.schemas import RAW_SCHEMAS
 from mercato.sources.store import TableStore
 from mercato.streaming.monitor import monitor_landing_feed
-from mercato.streaming.orders import current_orders, fold_batches, ingest_order_feed
+from mercato.streaming.orders import append_batch, current_orders, fold_batches, ingest_order_feed
 
 FEED_SCHEMA = RAW_SCHEMAS["order_status_feed"]
 STATUSES = ["created", "approved", "shipped", "delivered", "canceled "]
@@ -115,6 +115,23 @@ def test_stream_result_does_not_depend_on_batching(spark, scratch):
         assert store.read("current_orders").select("batch_id").distinct().count() == 1
 
 
+def test_a_batch_replayed_after_folding_loses_nothing(spark, scratch):
+    recs = make_feed(seed=23)
+    expected = {o: r[0] for o, r in brute_winners(recs).items() if r[1] != "D"}
+    store = TableStore.create(spark, "replay", base=scratch)
+    batches = [spark.createDataFrame(recs[i::3], FEED_SCHEMA) for i in range(3)]
+    live = lambda: {r.order_id: r.change_id for r in current_orders(store).collect()}
+    for number, batch in enumerate(batches):
+        append_batch(store, batch, number)
+    for _ in range(2):
+        fold_batches(store)
+        append_batch(store, batches[2], 2)
+        assert live() == expected
+    append_batch(store, batches[0], 3)
+    fold_batches(store)
+    assert live() == expected
+
+
 def test_a_deleted_order_leaves_its_month(spark, scratch):
     day = dt.datetime(2018, 5, 1)
     snapshot = spark.createDataFrame(
