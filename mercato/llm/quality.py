@@ -49,14 +49,17 @@ def signs_in(words: list[bytes]) -> set[bytes]:
     return own | {word[:4] + b"*" for word in own}
 
 
-def measures(text: bytes, signs: frozenset[bytes]) -> list[float]:
-    """Symbols, capitals, immediate repeats, sign words and length."""
+def measures(text: bytes, signs: dict[bytes, float]) -> list[float]:
+    """Symbols, capitals, immediate repeats, the number of sign words and the
+    strongest of them, and length."""
     words, size = words_of(text), len(text) + 1
+    found = signs.keys() & signs_in(words)
     return [
         math.sqrt(len(text.translate(None, _NOT_SYMBOLS)) / size),
         len(text.translate(None, _NOT_UPPER)) / size,
         math.sqrt(sum(map(eq, words, words[1:])) / (len(words) + 1)),
-        math.log1p(len(signs & signs_in(words))),
+        math.log1p(len(found)),
+        max(map(signs.get, found), default=0.0),
         math.log1p(len(words)),
     ]
 
@@ -75,8 +78,9 @@ def _map_texts(rows: DataFrame, work, schema: str) -> DataFrame:
     return rows.mapInArrow(run, ", ".join([*kept, schema]))
 
 
-def _sign_words(training: DataFrame) -> frozenset[bytes]:
-    """Words that bad documents hold and good ones do not."""
+def _sign_words(training: DataFrame) -> dict[bytes, float]:
+    """Words that bad documents hold and good ones do not, with what their
+    log-odds are at least."""
 
     def sketch(texts) -> dict:
         known, firsts, words = WordHashes(), [], []
@@ -97,7 +101,7 @@ def _sign_words(training: DataFrame) -> frozenset[bytes]:
     gain = F.log((F.col("b") + 0.5) / (n_bad + 1)) - F.log((F.col("g") + 0.5) / (n - n_bad + 1))
     margin = gain - SIGN_MARGIN * F.sqrt(1 / (F.col("b") + 0.5) + 1 / (F.col("g") + 0.5))
     best = uses.select("word", margin.alias("margin")).where("margin > 0").orderBy(F.desc("margin"), "word")
-    return frozenset(r["word"].encode("latin-1") for r in best.limit(SIGN_WORDS).collect())
+    return {r["word"].encode("latin-1"): r["margin"] for r in best.limit(SIGN_WORDS).collect()}
 
 
 def _fit(x: np.ndarray, bad: np.ndarray) -> np.ndarray:
