@@ -40,6 +40,12 @@ def hourly_flow(changes: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("changes"), F.max("received_at").alias("settled_at"))
 
 
+def by_month(rows: DataFrame) -> DataFrame:
+    """``rows`` with each month in one task, or in a few if it is large, so that
+    its folder gets few files."""
+    return rows.hint("rebalance", F.col(MONTH))
+
+
 def publish_batch(store: TableStore, batch: DataFrame) -> None:
     """Rewrite the months that a batch of :func:`counted_changes` touches."""
     batch = store.replace("latest_batch", batch)
@@ -49,11 +55,11 @@ def publish_batch(store: TableStore, batch: DataFrame) -> None:
     fresh = batch.select("change_id", "counted.*", year_month("counted.changed_at").alias(MONTH))
     if store.exists(CHANGES):
         kept = store.read(CHANGES).where(F.col(MONTH).isin(months)).join(batch, "change_id", "left_anti")
-        fresh = store.replace("rewritten_months", fresh.unionByName(kept.select(*fresh.columns)), partition_by=[MONTH])
-        changes = store.replace_partitions(CHANGES, fresh, MONTH, months)
+        fresh = store.replace("rewritten_months", by_month(fresh.unionByName(kept.select(*fresh.columns))), partition_by=[MONTH])
+        changes = store.replace_partitions(CHANGES, by_month(fresh), MONTH, months)
     else:
-        changes = store.replace(CHANGES, fresh, partition_by=[MONTH])
-    flow = hourly_flow(changes.where(F.col(MONTH).isin(months)))
+        changes = store.replace(CHANGES, by_month(fresh), partition_by=[MONTH])
+    flow = by_month(hourly_flow(changes.where(F.col(MONTH).isin(months))))
     if store.exists(FLOW):
         store.replace_partitions(FLOW, flow, MONTH, months)
     else:
