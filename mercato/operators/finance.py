@@ -335,3 +335,35 @@ def pareto_cross(
         .groupBy("product_id")
         .agg(F.count_distinct("order_id").alias("orders"), F.sum("item_total").alias("revenue"))
     )
+
+
+def revenue_bridge(payments: DataFrame, orders: DataFrame, enriched_orders: DataFrame) -> DataFrame:
+    """The three revenue figures per order month and what lies between them.
+
+    ``payments`` less ``outside_reports`` (orders that the reports leave out)
+    less ``overpaid`` plus ``underpaid`` is ``gross_order_value``, which is
+    ``price`` plus ``freight``. Missing money counts as 0; payments of unknown
+    and undated orders share a month of NULL.
+    """
+    nothing = F.lit(0).cast("decimal(20,2)")
+    money = lambda c: F.coalesce(F.col(c).cast("decimal(20,2)"), nothing)
+    paid = payments.groupBy("order_id").agg(F.sum(money("payment_value")).alias("payments"))
+    reported = enriched_orders.select("order_id", F.lit(True).alias("reported"))
+    received = paid.join(orders.select("order_id", "order_date"), "order_id", "left").join(reported, "order_id", "left").select(
+        year_month("order_date").alias("year_month"), "payments",
+        F.when(F.col("reported").isNull(), F.col("payments")).alias("outside_reports"),
+    )
+    difference = money("total_payment_value") - money("total_price") - money("total_freight_value")
+    sold = enriched_orders.select(
+        year_month("order_date").alias("year_month"),
+        F.greatest(difference, nothing).alias("overpaid"), F.greatest(-difference, nothing).alias("underpaid"),
+        (money("total_price") + money("total_freight_value")).alias("gross_order_value"),
+        money("total_freight_value").alias("freight"), money("total_price").alias("price"),
+        (difference != 0).cast("long").alias("mismatched_orders"),
+        F.col("payment_count").isNull().cast("long").alias("unpaid_orders"),
+    )
+    amounts = ["payments", "outside_reports", "overpaid", "underpaid", "gross_order_value", "freight", "price"]
+    return received.unionByName(sold, allowMissingColumns=True).groupBy("year_month").agg(
+        *[F.coalesce(F.sum(c).cast("decimal(20,2)"), nothing).alias(c) for c in amounts],
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("mismatched_orders", "unpaid_orders")],
+    )

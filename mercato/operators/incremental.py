@@ -32,12 +32,13 @@ def incremental_cutoff(stored: DataFrame, date_col: str, lookback_days: int) ->
 def incremental_slice(
     source: DataFrame, date_col: str, cutoff: dt.date | None, latest: dt.date | None = None, date_keys: list[str] = ()
 ) -> DataFrame:
-    """Rows dated strictly after ``cutoff`` (all rows when there is none), and
-    rows with one of ``date_keys`` after ``latest``: the calendar of the stored
-    table ended there, so it holds NULL for those keys."""
+    """Rows dated strictly after ``cutoff`` (all rows when there is none), rows
+    without a date, which no cutoff can tell from new ones, and rows with one
+    of ``date_keys`` after ``latest``: the calendar of the stored table ended
+    there, so it holds NULL for those keys."""
     if cutoff is None:
         return source
-    due = F.col(date_col) > F.lit(cutoff)
+    due = F.col(date_col).isNull() | (F.col(date_col) > F.lit(cutoff))
     for key in date_keys:
         due = due | (F.col(key) > int(latest.strftime("%Y%m%d")))
     return source.filter(due)

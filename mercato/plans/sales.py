@@ -223,3 +223,9 @@ FORECAST_ORIGIN = dt.date(2018, 7, 31)
 def revenue_forecast(spark: SparkSession, data_dir: str, origin: dt.date = FORECAST_ORIGIN) -> DataFrame:
     """Daily revenue expected in the four weeks after ``origin``, next to what was sold."""
     return forecast.revenue_forecast(Warehouse(spark, data_dir).daily_revenue, origin)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments, order value and item prices per month, reconciled."""
+    w = Warehouse(spark, data_dir)
+    return finance.revenue_bridge(w.payments, w.orders, w.enriched_orders)

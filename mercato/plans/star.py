@@ -200,7 +200,7 @@ ITEM_FACT_COLUMNS = ["order_item_key", "order_id", "order_item_id", "order_date"
 
 def affected_orders(w: Warehouse, store: TableStore, name: str, lookback_days: int) -> Warehouse:
     """``w`` cut to the orders that the next load of ``name`` may change: new
-    ones, and those with a date after the last calendar's end. Their items and
+    and undated ones, and those with a date after the last calendar's end. Their items and
     payments are cut with them, before anything is aggregated."""
     latest = store.read(name).agg(F.max("order_date")).first()[0] if store.exists(name) else None
     if latest is None:
@@ -209,7 +209,7 @@ def affected_orders(w: Warehouse, store: TableStore, name: str, lookback_days: i
     def after(column: str, day: dt.date):
         return F.to_date(ts_ntz(column)) > F.lit(day)
 
-    due = after("order_purchase_timestamp", latest - dt.timedelta(days=lookback_days))
+    due = ts_ntz("order_purchase_timestamp").isNull() | after("order_purchase_timestamp", latest - dt.timedelta(days=lookback_days))
     for column in ("order_approved_at", "order_delivered_customer_date", "order_estimated_delivery_date"):
         due = due | after(column, latest)
     headers = w.raw.order_headers.where(due)
