@@ -239,19 +239,28 @@ def with_ntiles(
     ranges: int | None = None,
 ) -> DataFrame:
     """Several exact ``ntile(buckets)`` columns, each over one sort key with
-    ``id_col`` ascending as the tie-break.
+    ``id_col`` ascending as the tie-break. ``id_col`` must be unique and filled.
 
-    The input is stored once; every ranking then reads the stored rows, and
-    the scores are joined back by id.
+    Every row is repeated once per score and holds that score's sort value
+    alone. All repeats are ranked together, score after score, so there is one
+    range partitioning and one stored table, and one grouped step brings the
+    row and its scores back together.
     """
-    stored = checkpointed(df)
-    out = stored
-    for out_col, key in specs:
-        ranked = global_rank(
-            stored.select(id_col, key.column), [key, asc(id_col)], "_nt_rank", "_nt_total", ranges=ranges
-        )
-        scores = ranked.select(
-            F.col(id_col).alias("_nt_id"), exact_ntile("_nt_rank", "_nt_total", buckets).alias(out_col)
-        )
-        out = out.join(scores, out[id_col] == scores["_nt_id"]).drop("_nt_id")
-    return out
+    own = [F.col("_score") == i for i in range(len(specs))]
+    values = [F.when(own[i], F.col(key.column)).alias(f"_value{i}") for i, (_, key) in enumerate(specs)]
+    # A sort column comes back from its values; others travel with the first score.
+    sorted_by = {key.column: i for i, (_, key) in reversed(list(enumerate(specs)))}
+    others = [c for c in df.columns if c != id_col and c not in sorted_by]
+    repeats = df.withColumn("_score", F.explode(F.lit(list(range(len(specs))))))
+    ranked = global_rank(
+        repeats.select(id_col, "_score", *values, *[F.when(own[0], F.col(c)).alias(c) for c in others]),
+        [asc("_score"), *[SortKey(f"_value{i}", key.descending) for i, (_, key) in enumerate(specs)], asc(id_col)],
+        "_nt_rank", "_nt_total", ranges=ranges,
+    )
+    rows = (F.col("_nt_total") / len(specs)).cast("bigint")
+    bucket = exact_ntile(F.col("_nt_rank") - F.col("_score") * rows, rows, buckets)
+    columns = [c for c in df.columns if c != id_col]
+    return ranked.withColumn("_bucket", bucket).groupBy(id_col).agg(
+        *[F.max(f"_value{sorted_by[c]}" if c in sorted_by else c).alias(c) for c in columns],
+        *[F.max(F.when(own[i], F.col("_bucket"))).alias(out_col) for i, (out_col, _) in enumerate(specs)],
+    )
