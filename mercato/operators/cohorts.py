@@ -107,3 +107,34 @@ def segmented_retention(customer_dim: DataFrame, enriched_orders: DataFrame, as_
         active[by].alias(by), active["cohort_month"], "period_number", "active_customers", "cohort_size",
         pct("active_customers", "cohort_size").alias("retention_rate"),
     )
+
+
+def seller_onboarding_curve(enriched_items: DataFrame) -> DataFrame:
+    """Sellers, orders and revenue per joining quarter and months since the
+    first sale. A seller counts in every month up to the last month with sales
+    of any seller, also while idle."""
+    value = F.coalesce("price", F.lit(0)) + F.coalesce("freight_value", F.lit(0))
+    months = enriched_items.where("order_date IS NOT NULL").groupBy(
+        "seller_id", F.trunc("order_date", "month").alias("month")
+    ).agg(F.count_distinct("order_id").alias("orders"), F.sum(value).alias("revenue"))
+    joined = F.min("month").over(Window.partitionBy("seller_id"))  # one row per seller and month
+    cells = months.withColumn("joined", joined).groupBy("joined", "month").agg(
+        F.count(F.lit(1)).alias("active_sellers"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
+    )
+    # All sellers sell in their first month. From here on there is one row per pair of months.
+    last = F.max("month").over(Window.partitionBy())
+    reach = cells.withColumn("last", last).where("month = joined").select(
+        "joined", F.col("active_sellers").alias("sellers"),
+        F.explode(F.sequence("joined", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"),
+    )
+    totals = reach.join(cells, ["joined", "month"], "left").groupBy(
+        F.concat(F.year("joined"), F.lit("-Q"), F.quarter("joined")).alias("joining_quarter"),
+        months_between_calendar("month", "joined").alias("month_number"),
+    ).agg(
+        F.sum("sellers").alias("sellers"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in (("active_sellers", "bigint"), ("orders", "bigint"), ("revenue", "decimal(21,2)"))],
+    )
+    return totals.withColumns({
+        "orders_per_seller": F.col("orders") / F.col("sellers"),
+        "revenue_per_seller": F.col("revenue").cast("double") / F.col("sellers"),
+    })

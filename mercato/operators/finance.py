@@ -367,3 +367,43 @@ def revenue_bridge(payments: DataFrame, orders: DataFrame, enriched_orders: Data
         *[F.coalesce(F.sum(c).cast("decimal(20,2)"), nothing).alias(c) for c in amounts],
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("mismatched_orders", "unpaid_orders")],
     )
+
+
+def freight_free_threshold(enriched_orders: DataFrame, limits: list[int]) -> DataFrame:
+    """Orders and their value on either side of each candidate limit for free
+    freight, the freight that the offer would waive, and the orders just below
+    a limit whose buyers could take more goods instead of paying freight."""
+    price, freight = (F.coalesce(c, F.lit(0)).alias(c) for c in ("total_price", "total_freight_value"))
+    orders = enriched_orders.select(price, freight)
+
+    def reached(value):
+        return F.size(F.filter(F.lit(sorted(limits)), lambda limit: limit <= value))
+
+    # Orders that reach the same limits, without and with freight, count alike
+    # at every limit: a few rows stand for all orders.
+    alike = orders.groupBy(
+        reached(F.col("total_price")).alias("alone"), reached(F.col("total_price") + F.col("total_freight_value")).alias("with_freight")
+    ).agg(F.count(F.lit(1)).alias("orders"), F.sum("total_price").alias("price"), F.sum("total_freight_value").alias("freight"))
+    candidates = orders.sparkSession.createDataFrame(list(enumerate(sorted(limits), 1)), "position int, free_from int")
+    above = F.col("alone") >= F.col("position")
+    near = ~above & (F.col("with_freight") >= F.col("position"))
+
+    def total(column, when):
+        return F.coalesce(F.sum(F.when(when, column)), F.lit(0))
+
+    return (
+        candidates.join(alike, F.lit(True), "left").groupBy("free_from").agg(
+            total(F.col("orders"), above).alias("orders_above"), total(F.col("orders"), ~above).alias("orders_below"),
+            total(F.col("price"), above).cast("decimal(20,2)").alias("price_above"),
+            total(F.col("price"), ~above).cast("decimal(20,2)").alias("price_below"),
+            total(F.col("freight"), above).cast("decimal(20,2)").alias("freight_waived"),
+            total(F.col("orders"), near).alias("near_orders"),
+            total(F.col("free_from") * F.col("orders") - F.col("price"), near).cast("decimal(20,2)").alias("near_gap"),
+        )
+        .select(
+            "free_from", "orders_above", "orders_below", "price_above", "price_below",
+            safe_div(F.col("price_above").cast("double"), "orders_above").alias("average_above"),
+            safe_div(F.col("price_below").cast("double"), "orders_below").alias("average_below"),
+            "freight_waived", "near_orders", "near_gap",
+        )
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.columns import date_key, scalar, year_month
 from mercato.functions.ranking import asc, desc, rank_within
+from mercato.session import checkpointed
 
 
 def category_performance(enriched_items: DataFrame) -> DataFrame:
@@ -236,3 +237,46 @@ def monthly_product_rank_change(enriched_items: DataFrame) -> DataFrame:
         "product_id", "month", "revenue", "revenue_rank", "previous_rank",
         (F.col("previous_rank") - F.col("revenue_rank")).cast("int").alias("rank_change"),
     )
+
+
+def segment_baskets(enriched_items: DataFrame, enriched_orders: DataFrame, rfm: DataFrame) -> DataFrame:
+    """Category pairs in the orders of each RFM segment, with support,
+    confidences and lift, next to the lift over all segments."""
+    orders = enriched_orders.select("order_id", "customer_unique_id").join(
+        rfm.select("customer_unique_id", "rfm_segment"), "customer_unique_id"
+    )
+    category = F.col("product_category_english")
+    baskets = enriched_items.where(category.isNotNull()).groupBy("order_id").agg(F.collect_set(category).alias("held"))
+
+    def found(a, b):
+        text = "string"
+        return F.struct(a.cast(text).alias("category_a"), b.cast(text).alias("category_b"))
+
+    # Each basket counts for itself, for its categories and for their pairs, so
+    # one aggregate gives all counts; a basket holds a few categories.
+    none, held = F.lit(None), F.col("held")
+    pairs = F.flatten(F.transform(held, lambda a: F.transform(F.filter(held, lambda b: a < b), lambda b: found(a, b))))
+    counted = F.concat(F.array(found(none, none)), F.transform(held, lambda a: found(a, none)), pairs)
+    counts = checkpointed(
+        baskets.join(orders, "order_id").select("rfm_segment", F.inline(counted))
+        .groupBy("rfm_segment", "category_a", "category_b").agg(F.count(F.lit(1)).alias("n"))
+    )
+
+    def with_lift(counts: DataFrame) -> DataFrame:
+        single = counts.where("category_a IS NOT NULL AND category_b IS NULL")
+        pairs = (
+            counts.where("category_b IS NOT NULL").withColumnRenamed("n", "pair_orders")
+            .join(single.select("rfm_segment", "category_a", F.col("n").alias("n_a")), ["rfm_segment", "category_a"])
+            .join(single.select("rfm_segment", F.col("category_a").alias("category_b"), F.col("n").alias("n_b")), ["rfm_segment", "category_b"])
+            .join(counts.where("category_a IS NULL").select("rfm_segment", F.col("n").alias("n_all")), "rfm_segment")
+        )
+        return pairs.withColumn("lift", F.col("pair_orders") * F.col("n_all") / (F.col("n_a").cast("double") * F.col("n_b")))
+
+    market = counts.groupBy("category_a", "category_b").agg(F.sum("n").alias("n")).withColumn("rfm_segment", F.lit("all"))
+    market = with_lift(market).select("category_a", "category_b", F.col("lift").alias("market_lift"))
+    hundred = F.col("pair_orders") * 100.0
+    return with_lift(counts).join(market, ["category_a", "category_b"]).select(
+        "rfm_segment", "category_a", "category_b", "pair_orders", (hundred / F.col("n_all")).alias("support_pct"),
+        (hundred / F.col("n_a")).alias("confidence_a_to_b_pct"), (hundred / F.col("n_b")).alias("confidence_b_to_a_pct"),
+        "lift", "market_lift",
+    )

@@ -506,3 +506,61 @@ def seller_leaderboard(seller_dim: DataFrame, scorecard: DataFrame, k: int = 100
         F.row_number().over(w).cast("int").alias("rank"), "seller_id", "state", "total_revenue", "total_orders",
         (F.lit(1.0) - F.col("late_delivery_rate")).alias("on_time_rate"), "avg_review",
     )
+
+
+PRODUCT_CUBE = ["year_month", "product_category", "seller_state", "customer_state"]
+ORDER_STAGES = ("orders", "approved", "shipped", "delivered", "reviewed", "canceled")
+
+
+def product_funnel_cube(enriched_items: DataFrame, enriched_orders: DataFrame) -> DataFrame:
+    """Product and funnel measures for every combination of month, category,
+    seller state and customer state, with all subtotals; ``grouped_by`` names
+    the columns of a row's grouping.
+
+    An order can span categories and seller states, so distinct orders don't
+    add up. Each order is therefore marked on one of its rows per category,
+    per seller state, per both and overall. Marks do add up, so the cube runs
+    over a few summed cells and not over the items.
+    """
+    orders = enriched_orders.select(
+        "order_id", F.col("state").alias("customer_state"), F.lit(1).alias("orders"),
+        *[F.when(F.col(c).isNotNull(), 1).otherwise(0).alias(stage) for stage, c in (
+            ("approved", "order_approved_at"), ("shipped", "delivered_carrier_date"), ("delivered", "delivered_customer_date"))],
+        F.when(F.col("review_count") > 0, 1).otherwise(0).alias("reviewed"),
+        F.when(F.col("order_status") == "canceled", 1).otherwise(0).alias("canceled"),
+    )
+    items = enriched_items.select(
+        "order_id", "order_item_id", "product_id", year_month("order_date").alias("year_month"),
+        F.col("product_category_english").alias("product_category"), "seller_state",
+        (F.coalesce("price", F.lit(0)) + F.coalesce("freight_value", F.lit(0))).alias("value"),
+    ).join(orders, "order_id")
+    spans = {"": [], "c": ["product_category"], "s": ["seller_state"], "cs": ["product_category", "seller_state"]}
+    marks = {
+        f"mark_{k}": F.row_number().over(Window.partitionBy("order_id", *by).orderBy("order_item_id", "product_id")) == 1
+        for k, by in spans.items()
+    }
+    cells = items.withColumns(marks).groupBy(*PRODUCT_CUBE).agg(
+        F.count(F.lit(1)).alias("units"), F.sum("value").alias("revenue"),
+        *[F.sum(F.when(F.col(f"mark_{k}"), F.col(stage)).otherwise(0)).alias(f"{stage}_{k}") for k in spans for stage in ORDER_STAGES],
+    )
+    grouped = [F.grouping(c).alias(f"_{c}") for c in PRODUCT_CUBE]
+    grouped_by = F.concat_ws(",", *[F.when(F.col(f"_{c}") == 0, F.lit(c)) for c in PRODUCT_CUBE])
+
+    def distinct_orders(stage: str):
+        by_category, by_seller = F.col("_product_category") == 0, F.col("_seller_state") == 0
+        return (
+            F.when(by_category & by_seller, F.col(f"{stage}_cs")).when(by_category, F.col(f"{stage}_c"))
+            .when(by_seller, F.col(f"{stage}_s")).otherwise(F.col(f"{stage}_")).alias(stage)
+        )
+
+    sums = cells.cube(*PRODUCT_CUBE).agg(
+        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), *grouped,
+        *[F.sum(f"{stage}_{k}").alias(f"{stage}_{k}") for k in spans for stage in ORDER_STAGES],
+    ).select(grouped_by.alias("grouped_by"), *PRODUCT_CUBE, "units", "revenue", *[distinct_orders(s) for s in ORDER_STAGES])
+    products = items.select(*PRODUCT_CUBE, "product_id").distinct().cube(*PRODUCT_CUBE).agg(
+        F.count_distinct("product_id").alias("products"), *grouped
+    ).select(grouped_by.alias("grouped_by"), *PRODUCT_CUBE, "products")
+    # Joined by grouping, as NULL is a value of its own here.
+    measures = ["units", "revenue", "products", *ORDER_STAGES]
+    both = sums.unionByName(products, allowMissingColumns=True).groupBy("grouped_by", *PRODUCT_CUBE)
+    return both.agg(*[F.max(m).cast("decimal(21,2)" if m == "revenue" else "bigint").alias(m) for m in measures]).where("units > 0")

@@ -3,7 +3,7 @@ which categories a state buys less of than the market suggests."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import safe_div, ts_ntz
@@ -95,3 +95,34 @@ def untapped_markets(enriched_items: DataFrame, enriched_orders: DataFrame) -> D
         (expected - F.coalesce("revenue", F.lit(0)).cast("double")).alias("gap"),
         F.coalesce("buyers", F.lit(0)).alias("buyers"),
     )
+
+
+def delivery_promise(enriched_items: DataFrame, enriched_orders: DataFrame, kept_percent: int = 95) -> DataFrame:
+    """The shortest promise per lane, in days from the order, that
+    ``kept_percent`` percent of its shipments would have kept, next to the mean
+    promise and the share that kept it. A delivery counts by midnight at the
+    start of the promised day."""
+    shipments = enriched_items.select("order_id", "seller_id", "seller_state").distinct()
+    delivered_at = F.col("delivered_customer_date")
+    delivered = enriched_orders.where(
+        "order_status = 'delivered' AND delivered_customer_date IS NOT NULL AND order_date IS NOT NULL"
+    ).select(
+        "order_id", F.col("state").alias("customer_state"), is_on_time().alias("on_time"),
+        F.datediff("estimated_delivery_date", "order_date").alias("promised"),
+        F.greatest(F.lit(0), delivery_days() + (delivered_at > F.to_date(delivered_at).cast("timestamp_ntz")).cast("int")).alias("needed"),
+    )
+    # One row per lane and number of days, so the window below orders few rows.
+    lane = ["seller_state", "customer_state"]
+    by_days = shipments.join(delivered, "order_id").groupBy(*lane, "needed").agg(
+        F.count(F.lit(1)).alias("shipments"), F.count_if("on_time").alias("kept"),
+        F.sum("promised").alias("promised"), F.count("promised").alias("promises"),
+    )
+    whole = Window.partitionBy(*lane)
+    kept_by_then = F.sum("shipments").over(whole.orderBy("needed")) * 100
+    enough = kept_by_then >= F.sum("shipments").over(whole) * kept_percent
+    return by_days.withColumn("enough", enough).groupBy(*lane).agg(
+        F.sum("shipments").alias("shipments"),
+        safe_div(F.sum("promised"), F.sum("promises")).cast("double").alias("promised_days"),
+        (F.sum("kept") / F.sum("shipments")).alias("kept_rate"),
+        F.min(F.when(F.col("enough"), F.col("needed"))).alias("proposed_days"),
+    )

@@ -8,9 +8,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators import cohorts, customer, drivers, lifetime, measures
+from mercato.operators import backtest, cohorts, customer, drivers, lifetime, measures
 from mercato.operators import active_buyers as activity
 from mercato.plans.warehouse import Warehouse
+from mercato.session import checkpointed
 from mercato.sources.store import TableStore
 
 
@@ -183,3 +184,13 @@ def active_buyers(spark: SparkSession, data_dir: str, store: TableStore | None =
     w = Warehouse(spark, data_dir)
     summaries = activity.store_summaries(store or TableStore.create(spark, "active-buyers"), w.enriched_orders)
     return activity.active_buyers(summaries, w.calendar)
+
+
+def score_backtest(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
+    """The customer scores of ``days`` days before the last order, next to what buyers did since."""
+    w = Warehouse(spark, data_dir)
+    orders = checkpointed(w.enriched_orders.where("customer_unique_id IS NOT NULL AND order_date IS NOT NULL"))
+    origin = F.date_sub(customer.analysis_anchor(orders), days)
+    past = Warehouse(spark, data_dir).pin(enriched_orders=orders.where(F.col("order_date") <= origin))
+    past.pin(customer_dim=checkpointed(past.customer_dim))
+    return backtest.score_backtest(past.rfm, past.churn, past.clv, orders, origin)

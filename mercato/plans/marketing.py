@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import loyalty, marketing, measures, regions, visits
+from mercato.operators import complaints, loyalty, marketing, measures, regions, visits
 from mercato.plans.warehouse import Warehouse
 from mercato.sources.tables import table_path
 
@@ -92,3 +92,14 @@ def site_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits to the site and what they did there."""
     events = spark.read.schema(EVENT_SCHEMA).parquet(table_path(data_dir, "events"))
     return visits.site_visits(events)
+
+
+def segment_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category pairs that buyers of each RFM segment combine, against the whole market."""
+    w = Warehouse(spark, data_dir)
+    return marketing.segment_baskets(w.enriched_items, w.enriched_orders, w.rfm)
+
+
+def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that set bad reviews apart from the others."""
+    return complaints.complaint_terms(Warehouse(spark, data_dir).reviews)

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators import delivery, finance, forecast, loyalty, measures, regions, trends
+from mercato.operators import cohorts, delivery, finance, forecast, loyalty, measures, regions, trends
 from mercato.plans.warehouse import Warehouse
 
 
@@ -229,3 +229,28 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments, order value and item prices per month, reconciled."""
     w = Warehouse(spark, data_dir)
     return finance.revenue_bridge(w.payments, w.orders, w.enriched_orders)
+
+
+FREE_FREIGHT_LIMITS = list(range(50, 501, 50))
+
+
+def freight_free_threshold(spark: SparkSession, data_dir: str, limits: list[int] = FREE_FREIGHT_LIMITS) -> DataFrame:
+    """Orders and order value on either side of candidate limits for free freight."""
+    return finance.freight_free_threshold(Warehouse(spark, data_dir).enriched_orders, limits)
+
+
+def seller_onboarding_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and orders of sellers by months since their first sale, per joining quarter."""
+    return cohorts.seller_onboarding_curve(Warehouse(spark, data_dir).enriched_items)
+
+
+def delivery_promise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest delivery promise per lane that 95 percent of shipments would have kept."""
+    w = Warehouse(spark, data_dir)
+    return regions.delivery_promise(w.enriched_items, w.enriched_orders)
+
+
+def product_funnel_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product and funnel measures by month, category and both states, with all subtotals."""
+    w = Warehouse(spark, data_dir)
+    return measures.product_funnel_cube(w.enriched_items, w.enriched_orders)

@@ -198,10 +198,20 @@ ITEM_FACT_COLUMNS = ["order_item_key", "order_id", "order_item_id", "order_date"
                      "item_freight", "item_total"]
 
 
+def only_orders(w: Warehouse, headers: DataFrame) -> Warehouse:
+    """``w`` with ``headers`` as its only orders. Their items and payments are
+    cut with them, before anything is aggregated."""
+    ids = headers.select(strip_ws("order_id").alias("due_id"))
+    children = {
+        child: w.raw[child].join(ids, strip_ws("order_id") == F.col("due_id"), "left_semi")
+        for child in ("order_items", "order_payments")
+    }
+    return Warehouse(w.spark, w.data_dir, w.params, {**w.raw._cache, "order_headers": headers, **children})
+
+
 def affected_orders(w: Warehouse, store: TableStore, name: str, lookback_days: int) -> Warehouse:
     """``w`` cut to the orders that the next load of ``name`` may change: new
-    and undated ones, and those with a date after the last calendar's end. Their items and
-    payments are cut with them, before anything is aggregated."""
+    and undated ones, and those with a date after the last calendar's end."""
     latest = store.read(name).agg(F.max("order_date")).first()[0] if store.exists(name) else None
     if latest is None:
         return w
@@ -212,13 +222,7 @@ def affected_orders(w: Warehouse, store: TableStore, name: str, lookback_days: i
     due = ts_ntz("order_purchase_timestamp").isNull() | after("order_purchase_timestamp", latest - dt.timedelta(days=lookback_days))
     for column in ("order_approved_at", "order_delivered_customer_date", "order_estimated_delivery_date"):
         due = due | after(column, latest)
-    headers = w.raw.order_headers.where(due)
-    ids = headers.select(strip_ws("order_id").alias("due_id"))
-    children = {
-        child: w.raw[child].join(ids, strip_ws("order_id") == F.col("due_id"), "left_semi")
-        for child in ("order_items", "order_payments")
-    }
-    part = Warehouse(w.spark, w.data_dir, w.params, {**w.raw._cache, "order_headers": headers, **children})
+    part = only_orders(w, w.raw.order_headers.where(due))
     return part.pin(calendar_bounds=w.calendar_bounds)
 
 
