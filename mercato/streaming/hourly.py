@@ -21,6 +21,7 @@ from mercato.sources.store import TableStore
 from mercato.streaming.orders import feed_schema
 
 CHANGES, FLOW, MONTH = "counted_changes", "hourly_flow", "month"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def counted_changes(records: DataFrame) -> DataFrame:
@@ -67,23 +68,32 @@ def publish_batch(store: TableStore, batch: DataFrame) -> None:
 
 
 def count_order_changes(
-    spark: SparkSession, landing_dir: str, store: TableStore, checkpoint_dir: str, max_files_per_trigger: int = 1000
+    spark: SparkSession, landing_dir: str, store: TableStore, checkpoint_dir: str, max_files_per_trigger: int = 1000,
+    state_partitions: int = 32,
 ) -> DataFrame:
     """Take in every file landed since the last run and return all hours so far.
 
     To go on in a new process, open ``store`` on the same root with
     ``allow_replace=True``. The state holds one row per change; on large feeds
-    keep it in the RocksDB state store.
+    keep it in the RocksDB state store. Every micro-batch opens and saves each of
+    the ``state_partitions``, whose number is fixed when the checkpoint is first
+    used: choose it by the size of the state, not of the cluster's largest shuffle.
     """
     stream = spark.readStream.schema(feed_schema()).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
-    query = (
+    writer = (
         counted_changes(stream)
         .writeStream.outputMode("update")
         .foreachBatch(lambda batch, _: publish_batch(store, batch))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
     )
+    # A stream copies the session's settings when it starts.
+    shuffle_partitions = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions)
     query.awaitTermination()
     schema = "hour_start timestamp_ntz, order_status string, changes bigint, settled_at timestamp_ntz"
     if not store.exists(FLOW):
