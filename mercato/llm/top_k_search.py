@@ -1,6 +1,6 @@
 """Exact top-k search by inner product without random access.
 
-Candidates are stored in blocks, and each block keeps one sorted list per
+Candidates are dealt into blocks, and each block keeps one sorted list per
 dimension. A search reads all lists from both ends, a stretch at a time. What
 has been read bounds every score from below and above; once no vector outside
 a query's best k can still reach them, reading stops and only the vectors
@@ -13,11 +13,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 BLOCK_VECTORS = 4096
+# Queries that meet a block of candidates together, and those scored at once.
+QUERIES_PER_VISIT = 32768
 QUERIES_PER_BLOCK = 1024
+# The most tasks of one search; with more visits, each gets several.
+MOST_TASKS = 2000
 SCALE = 256
 # Shares of each list read before the bounds are looked at again, to the end
 # where they do not decide earlier.
@@ -39,13 +43,6 @@ def integer_vectors(embeddings: DataFrame, *others: str, scale: int = SCALE) ->
     )
 
 
-def _blocks(vectors: DataFrame, size: int, name: str) -> DataFrame:
-    """Vectors packed into rows of about ``size``, by a hash of their id."""
-    n = max(1, -(-vectors.count() // size))
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int").alias(name)
-    return vectors.groupBy(block).agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias(f"{name}_rows"))
-
-
 class SortedLists:
     """A block of vectors (n x d) with one ascending list per dimension."""
 
@@ -72,7 +69,7 @@ def search_block(
     queries: np.ndarray, query_ids: np.ndarray, lists: SortedLists, ids: np.ndarray, k: int
 ) -> Iterator[tuple[int, int, int]]:
     """``(query id, vector id, score)`` of each query's k best vectors of one
-    block, ties to the smaller id, the query itself left out. ``ids`` ascends."""
+    block, ties to the smaller id, the query itself left out."""
     own = query_ids[:, None] == ids[None, :]
     possible = ~own
     for share in STRETCHES:
@@ -92,6 +89,11 @@ def search_block(
             yield int(query_ids[q]), int(ids[left[i]]), int(scores[i])
 
 
+def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    vectors = rows.column("vector").combine_chunks()
+    return rows.column("vec_id").to_numpy(), vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the k
     vectors with the greatest inner product with each query.
@@ -101,30 +103,36 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     go to the smaller id. With fewer than k other vectors all are returned;
     without any the query has no row.
     """
-    candidates = _blocks(vectors, BLOCK_VECTORS, "block")
-    asked = _blocks(queries, QUERIES_PER_BLOCK, "query")
-    # Every block of queries visits every block of candidates.
-    n_blocks = candidates.agg(F.max("block")).first()[0]
-    visits = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks or 0))))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def unpack(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            ids, vectors = rows.field("vec_id"), rows.field("vector")
-            return ids.to_numpy(), vectors.flatten().to_numpy().reshape(len(ids), -1)
-
-        for batch in batches:
-            for i in range(batch.num_rows):
-                ids, matrix = unpack(batch.column("block_rows")[i].values)
-                query_ids, asked = unpack(batch.column("query_rows")[i].values)
-                found = list(search_block(asked, query_ids, SortedLists(matrix), ids, k))
-                columns = zip(*found) if found else ([], [], [])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"]
-                )
-
-    found = visits.join(candidates, "block").select("block_rows", "query_rows").mapInArrow(
-        search, "query_id long, vec_id long, score long"
-    )
+    blocks = max(1, -(-vectors.count() // BLOCK_VECTORS))
+    parts = max(1, -(-queries.count() // QUERIES_PER_VISIT))
+
+    def dealt(n: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+
+    def everywhere(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def visits(rows: DataFrame, block: Column, part: Column) -> GroupedData:
+        # One vector a row, so that no row grows with the blocks.
+        rows = rows.select("vec_id", "vector", block.alias("block")).withColumn("part", part)
+        return rows.repartition(min(2 * blocks * parts, MOST_TASKS), "block", "part").groupBy("block", "part")
+
+    def search(candidates: pa.Table, asked: pa.Table) -> pa.Table:
+        found = []
+        if len(candidates) and len(asked):
+            ids, matrix = _unpacked(candidates)
+            query_ids, wanted = _unpacked(asked)
+            lists = SortedLists(matrix)
+            for start in range(0, len(query_ids), QUERIES_PER_BLOCK):
+                some = slice(start, start + QUERIES_PER_BLOCK)
+                found.extend(search_block(wanted[some], query_ids[some], lists, ids, k))
+        columns = zip(*found) if found else ([], [], [])
+        return pa.table([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
+
+    # Every part of the queries visits every block of candidates.
+    found = visits(vectors, dealt(blocks), everywhere(parts)).cogroup(
+        visits(queries, everywhere(blocks), dealt(parts))
+    ).applyInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"
