@@ -25,6 +25,8 @@ from mercato.session import shared_dir
 
 # The folder name of rows whose partition column is NULL.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Keys are random hexadecimal text, which Parquet's default codec keeps at full size.
+COMPRESSION = "zstd"
 
 
 @dataclass
@@ -56,7 +58,7 @@ class TableStore:
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as table ``name``, replacing all of it, and return the stored table."""
         self._check_replace(name)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", COMPRESSION)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
@@ -79,6 +81,7 @@ class TableStore:
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", COMPRESSION)
             .partitionBy(partition)
             .parquet(self.path(name))
         )

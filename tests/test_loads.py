@@ -13,6 +13,7 @@ from mercato.plans import star
 from mercato.plans.warehouse import Warehouse
 from mercato.sources import load
 from mercato.sources.landing import read_landing_csv, write_landing_csv
+from mercato.sources.schemas import RAW_SCHEMAS
 from mercato.sources.store import TableStore
 from tests.compare import assert_same_rows, rows
 
@@ -121,6 +122,17 @@ def test_incremental_facts_equal_a_full_build(spark, scratch, sf0001):
         assert_same_rows(rows(stored.select(*full.columns).collect()), rows(full.collect()), model)
 
 
+def test_star_schema_reads_shared_models_from_the_store(spark, tmp_path):
+    raw = {
+        name: spark.createDataFrame([], ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields))
+        for name, schema in RAW_SCHEMAS.items()
+    }
+    w = Warehouse(spark, "", raw_overrides=raw)
+    star.store_models(w, TableStore(spark, str(tmp_path / "star")), star.STAR_MODELS)
+    for table, model in ((w.order_facts, "enriched_orders"), (w.order_item_facts, "enriched_items"), (w.seller_dim, "sold_items")):
+        assert any(f"model_{model}/" in file for file in table.inputFiles()), model
+
+
 def test_stored_star_schema_joins_by_key(spark, scratch, sf0001):
     store = TableStore.create(spark, "star", base=scratch)
     found = {(r.from_table, r.from_column): r for r in star.keyed_star_schema(spark, sf0001, store).collect()}
