@@ -98,3 +98,13 @@ def test_several_ntiles_share_one_stored_input(spark, skewed, ranges):
         F.ntile(5).over(Window.orderBy(F.col("v").asc(), "id")).alias("c"),
     )
     assert sorted(got.select("id", "a", "b", "c").collect()) == sorted(want.collect())
+
+
+def test_ranked_rows_are_shuffled_once(spark):
+    rows = [(i, i * 7 % 10) for i in range(40)]
+    ranked = global_rank(spark.createDataFrame(rows, "id int, v int"), [asc("v"), asc("id")], "place", None, ranges=4)
+    # The rows were brought into order before they were stored.
+    assert "Window [row_number" not in ranked._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.id: r.place for r in ranked.collect()} == {
+        i: place for place, (_, i) in enumerate(sorted((v, i) for i, v in rows), 1)
+    }
