@@ -122,17 +122,29 @@ def test_incremental_facts_equal_a_full_build(spark, scratch, sf0001):
         assert_same_rows(rows(stored.select(*full.columns).collect()), rows(full.collect()), model)
 
 
-def test_star_schema_reads_shared_models_from_the_store(spark, tmp_path):
+def empty_warehouse(spark) -> Warehouse:
     raw = {
         name: spark.createDataFrame([], ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields))
         for name, schema in RAW_SCHEMAS.items()
     }
-    w = Warehouse(spark, "", raw_overrides=raw)
+    return Warehouse(spark, "", raw_overrides=raw)
+
+
+def test_star_schema_reads_shared_models_from_the_store(spark, tmp_path):
+    w = empty_warehouse(spark)
     star.store_models(w, TableStore(spark, str(tmp_path / "star")), star.STAR_MODELS)
     for table, model in ((w.order_facts, "enriched_orders"), (w.order_item_facts, "enriched_items"), (w.seller_dim, "sold_items")):
         assert any(f"model_{model}/" in file for file in table.inputFiles()), model
 
 
+def test_full_build_stores_each_table_once_and_reads_it_later(spark, tmp_path):
+    w, store = empty_warehouse(spark), TableStore(spark, str(tmp_path / "build"))
+    star.build_warehouse(w, store)
+    assert not store.exists("model_customer_dim")
+    for model, table in (("cohort_dim", "cohort_dimension"), ("product_dim", "product_dimension"), ("buyers", "customer_dimension")):
+        assert all(f"/{table}/" in file for file in getattr(w, model).inputFiles()), model
+
+
 def test_stored_star_schema_joins_by_key(spark, scratch, sf0001):
     store = TableStore.create(spark, "star", base=scratch)
     found = {(r.from_table, r.from_column): r for r in star.keyed_star_schema(spark, sf0001, store).collect()}
